@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlens.plans import reports, screens
-from factorlens.sources.tables import Tables
+from factorlens.plans import ingest, load, maintenance, reports, screens
+from factorlens.session import folder_key, work_dir
+from factorlens.sources.store import Store
+from factorlens.sources.tables import Feeds, Tables
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -159,3 +161,128 @@ def top_bounded_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_latest_surprise(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_latest_surprise(_tables(spark, folder))
+
+
+# Landed batch: normalising and checking (pure, nothing written).
+
+
+def _feeds(spark: SparkSession, folder: str) -> Feeds:
+    return Feeds.load(spark, folder)
+
+
+def normalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.normalize_profiles(_feeds(spark, folder).profiles)
+
+
+def normalize_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.normalize_price_bars(_feeds(spark, folder).price_bars)
+
+
+def pivot_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.pivot_statements(_feeds(spark, folder).statements)
+
+
+def align_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.align_statements(_feeds(spark, folder).statements)
+
+
+def normalize_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.normalize_earnings(_feeds(spark, folder).earnings)
+
+
+def select_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars of the universe; by default every stored ticker of sector 2."""
+    universe = ingest.sector_tickers(_tables(spark, folder).securities, 2)
+    return ingest.select_universe(_feeds(spark, folder).price_bars, universe)
+
+
+def limit_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.limit_price_history(_feeds(spark, folder).price_bars)
+
+
+def ignored_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ingest.ignored_price_revisions(_feeds(spark, folder).price_bars, t.securities, t.daily_prices)
+
+
+def ignored_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ingest.ignored_restatements(_feeds(spark, folder).statements, t.securities, t.fundamentals)
+
+
+def validate_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.validate_landed_batch(_feeds(spark, folder), _tables(spark, folder).securities)
+
+
+def validate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.validate_stored_tables(_tables(spark, folder))
+
+
+# Landed batch: loading into a versioned store.
+
+
+def batch_store(spark: SparkSession, folder: str) -> Store:
+    """The versioned store that batches landed in ``folder`` load into.
+
+    Its base is the tables in ``folder``; its own folder sits under the shared
+    work folder, keyed by the input folder.
+    """
+    return Store(spark, work_dir(spark, "store", folder_key(folder)), folder)
+
+
+def _loaded(spark: SparkSession, folder: str) -> tuple[Store, str]:
+    store = batch_store(spark, folder)
+    batch_id = load.batch_id_for(ingest.BATCH_AS_OF)
+    load.load_market_batch(_feeds(spark, folder), store, ingest.BATCH_AS_OF, batch_id)
+    return store, batch_id
+
+
+def load_market_batch(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return store.read_batch("load_status", batch_id, load.STATUS_SCHEMA)
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = batch_store(spark, folder)
+    return load.resume_interrupted_load(_feeds(spark, folder), store, ingest.BATCH_AS_OF)
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return load.batch_quarantine_report(store, batch_id)
+
+
+def upsert_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return store.table("sectors", upto=batch_id)
+
+
+def upsert_securities(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return store.table("securities", upto=batch_id)
+
+
+def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return store.table("daily_prices", upto=batch_id)
+
+
+def load_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return store.table("fundamentals", upto=batch_id)
+
+
+def load_analyst_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    store, batch_id = _loaded(spark, folder)
+    return store.table("analyst_estimates", upto=batch_id)
+
+
+# Maintenance.
+
+
+def write_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.write_fact_layout(_tables(spark, folder), work_dir(spark, "layout", folder_key(folder)))
+
+
+def refresh_all_screens(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.refresh_all_screens(_tables(spark, folder), work_dir(spark, "screens", folder_key(folder)))

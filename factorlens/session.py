@@ -7,6 +7,10 @@ whatever session the caller built and read shared settings (such as
 
 from __future__ import annotations
 
+import hashlib
+import os
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC so dates never shift, adaptive execution for
@@ -39,3 +43,24 @@ def get_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for tables the jobs write, under the shared checkpoint folder.
+
+    On a cluster this is ``spark.checkpoint.dir``, which the cluster names and
+    every executor can reach. Only a local session without the setting gets
+    its own folder, made once per session.
+    """
+    root = checkpoint_dir(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables the jobs write")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="factorlens-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return os.path.join(root, "factorlens", *parts)
+
+
+def folder_key(folder: str) -> str:
+    """A short stable name for an input folder, to keep its outputs apart."""
+    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
