@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorlens.plans import ingest, load, maintenance, reports, screens
+from factorlens.streaming import loaders
 from factorlens.session import folder_key, work_dir
 from factorlens.sources.store import Store
 from factorlens.sources.tables import Feeds, Tables
@@ -286,3 +287,35 @@ def write_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_all_screens(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.refresh_all_screens(_tables(spark, folder), work_dir(spark, "screens", folder_key(folder)))
+
+
+# Streams: each reads its feed from ``folder`` as a stream and keeps its
+# progress in a checkpoint, so running the job again resumes, never repeats.
+
+
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    base = work_dir(spark, "streams", folder_key(folder), name)
+    return base + "/out", base + "/checkpoint"
+
+
+def stream_load_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out, checkpoint = _stream_dirs(spark, folder, "price_bars")
+    return loaders.stream_load_price_bars(spark, folder, t.securities, t.daily_prices, out, checkpoint)
+
+
+def stream_load_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out, checkpoint = _stream_dirs(spark, folder, "earnings")
+    return loaders.stream_load_earnings(spark, folder, t.securities, t.analyst_estimates, out, checkpoint)
+
+
+def stream_load_statements(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    out, checkpoint = _stream_dirs(spark, folder, "statements")
+    return loaders.stream_load_statements(spark, folder, t.securities, t.fundamentals, out, checkpoint)
+
+
+def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, folder, "latest_prices")
+    return loaders.stream_latest_prices(spark, folder, out, checkpoint)
