@@ -26,6 +26,7 @@ from factorlens.functions import (
     to_double,
 )
 from factorlens.operators import timeseries as ts
+from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security, with_ticker_and_sector
 from factorlens.operators.ranking import ntile_over, rank_over
 from factorlens.plans import factors
@@ -53,7 +54,9 @@ def momentum_screen(t: Tables) -> DataFrame:
     Ranks are on the unrounded momentum, descending, with NULL ranked first;
     securities without a sector are dropped before ranking.
     """
-    mom = with_ticker_and_sector(factors.latest_month_momentum(t.daily_prices), t.securities, t.sectors, "company_name")
+    mom = materialize(
+        with_ticker_and_sector(factors.latest_month_momentum(t.daily_prices), t.securities, t.sectors, "company_name")
+    )
     order = [F.col("momentum_12_1").desc_nulls_first()]
     ranked = rank_over(mom, order, "sector_rank", by=["sector_id"])
     ranked = rank_over(ranked, order, "universe_rank")
@@ -74,9 +77,11 @@ def value_screen(t: Tables) -> DataFrame:
     dropped; then ranks (ascending, NULL last) and quintiles use the rounded
     ratios, quintile ties broken by ticker.
     """
-    ratios = with_ticker_and_sector(
-        factors.valuation_ratios(t.daily_prices, t.fundamentals), t.securities, t.sectors, "company_name"
-    ).where(F.col("pe_ratio") > 0)
+    ratios = materialize(
+        with_ticker_and_sector(
+            factors.valuation_ratios(t.daily_prices, t.fundamentals), t.securities, t.sectors, "company_name"
+        ).where(F.col("pe_ratio") > 0)
+    )
     ranked = rank_over(ratios, [F.col("pe_ratio").asc_nulls_last()], "sector_pe_rank", by=["sector_id"])
     ranked = rank_over(ranked, [F.col("pb_ratio").asc_nulls_last()], "sector_pb_rank", by=["sector_id"])
     ranked = ntile_over(ranked, [F.col("pe_ratio").asc_nulls_last(), F.col("ticker").asc()], "pe_quintile", 5)
@@ -158,14 +163,14 @@ def composite_factor_score(t: Tables) -> DataFrame:
         .select("security_id", half_up(safe_ratio("current_price", "eps"), 2).alias("pe_ratio"))
     )
     earn = factors.latest_trailing_surprise(t.analyst_estimates).select("security_id", "trailing_4q_surprise")
-    joined = mom.join(pe, "security_id").join(earn, "security_id")
+    joined = materialize(mom.join(pe, "security_id").join(earn, "security_id"))
     ranked = rank_over(joined, [F.col("momentum_12_1").desc_nulls_first()], "momentum_rank")
     ranked = rank_over(ranked, [F.col("pe_ratio").asc_nulls_last()], "value_rank")
     ranked = rank_over(ranked, [F.col("trailing_4q_surprise").desc_nulls_first()], "earnings_rank")
     scored = ranked.withColumn(
         "composite_score", F.col("momentum_rank") + F.col("value_rank") + F.col("earnings_rank")
     )
-    named = with_ticker_and_sector(scored, t.securities, t.sectors, "company_name")
+    named = materialize(with_ticker_and_sector(scored, t.securities, t.sectors, "company_name"))
     final = rank_over(named, [F.col("composite_score").asc_nulls_last()], "composite_rank")
     return final.select(
         "ticker",
@@ -221,7 +226,7 @@ def band_momentum_screen(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     price gives a NULL ratio, which takes a rank and is then dropped. The
     latest month is not skipped.
     """
-    named = with_ticker_and_sector(factors.band_momentum(t.daily_prices, as_of), t.securities, t.sectors)
+    named = materialize(with_ticker_and_sector(factors.band_momentum(t.daily_prices, as_of), t.securities, t.sectors))
     order = [F.col("band_ratio").desc_nulls_first()]
     ranked = rank_over(named, order, "universe_rank")
     ranked = rank_over(ranked, order, "sector_rank", by=["sector_id"])
@@ -250,7 +255,7 @@ def bounded_value_screen(t: Tables, low: float = 0, high: float = 100) -> DataFr
     named = with_ticker_and_sector(snap, t.securities, t.sectors).withColumn(
         "pe", safe_ratio("current_price", "eps")
     )
-    kept = named.where(F.col("pe").between(F.lit(low), F.lit(high)))
+    kept = materialize(named.where(F.col("pe").between(F.lit(low), F.lit(high))))
     ranked = ntile_over(kept, [F.col("pe").asc_nulls_last(), F.col("ticker").asc()], "pe_quintile", 5)
     out = ranked.select(
         "ticker",

@@ -50,7 +50,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which the cluster names and
     every executor can reach. Only a local session without the setting gets
-    its own folder, made once per session.
+    its own folder, made once per session. Outputs are kept apart per run:
+    the ``factorlens.run`` setting names the run (set it to resume a load or a
+    stream in a later session), else the Spark application id does.
     """
     root = checkpoint_dir(spark)
     if root is None:
@@ -58,7 +60,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for the tables the jobs write")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="factorlens-"))
         root = spark.sparkContext.getCheckpointDir()
-    return os.path.join(root, "factorlens", *parts)
+    run = spark.conf.get("factorlens.run", None) or spark.sparkContext.applicationId
+    return os.path.join(root, "factorlens", run, *parts)
 
 
 def folder_key(folder: str) -> str:
