@@ -17,3 +17,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Fix ``df``'s rows and partitions for every later reader.
+
+    Needed where two branches of one plan must see the same partition ids
+    (``spark_partition_id`` after a range repartitioning): Spark does not
+    reuse that exchange across the branches, and re-sampling the range
+    bounds on input of unstable order could assign different slices. A
+    reliable checkpoint fixes the slices; without a checkpoint folder the
+    plan is cached, and a lost cached block is rebuilt from the same shuffle.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df.cache()
+    return df.checkpoint(eager=True)

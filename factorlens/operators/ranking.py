@@ -7,6 +7,8 @@ compute the same ``rank``, ``row_number`` and ``ntile`` values distributedly:
 1. ``repartitionByRange`` on the grouping columns and the sort order, so each
    task holds one contiguous slice of the sorted input. Equal sort keys always
    land in the same slice, so ties never straddle two tasks.
+   The sliced rows are checkpointed once, so both steps below read the
+   same slices even if a task is retried.
 2. A per-task window computes the local rank inside each slice.
 3. A tiny table of per-slice row counts (one row per task and group) gives
    each slice the number of rows of its group sorted before it; that offset is
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlens.operators.lineage import pin
+
 _PART = "__slice"
 _LOCAL = "__local"
 _COUNT = "__count"
@@ -32,8 +36,10 @@ _TOTAL = "__total"
 
 
 def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Range slices with their slice id, pinned so that the local ranks and
+    the slice counts read the very same slices."""
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    return df.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id())
+    return pin(df.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id()))
 
 
 def _slice_offsets(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
