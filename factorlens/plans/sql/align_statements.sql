@@ -32,13 +32,13 @@ kept AS (
 ),
 valued AS (
     SELECT symbol, period_end AS fiscal_quarter,
-           round(CAST(revenue AS DECIMAL(38, 10)), 2) AS revenue,
-           round(CAST(net_income AS DECIMAL(38, 10)), 2) AS net_income,
-           round(CAST(total_assets AS DECIMAL(38, 10)), 2) AS total_assets,
-           round(CAST(equity AS DECIMAL(38, 10)), 2) AS total_equity,
+           round(TRY_CAST(CAST(revenue AS VARCHAR) AS DECIMAL(38, 20)), 2) AS revenue,
+           round(TRY_CAST(CAST(net_income AS VARCHAR) AS DECIMAL(38, 20)), 2) AS net_income,
+           round(TRY_CAST(CAST(total_assets AS VARCHAR) AS DECIMAL(38, 20)), 2) AS total_assets,
+           round(TRY_CAST(CAST(equity AS VARCHAR) AS DECIMAL(38, 20)), 2) AS total_equity,
            shares_int AS shares_outstanding,
-           round(CAST(eps AS DECIMAL(38, 10)), 4) AS eps,
-           round(CAST(CASE WHEN equity <> 0 AND shares_int <> 0 THEN equity / shares_int END AS DECIMAL(38, 10)), 4)
+           round(TRY_CAST(CAST(eps AS VARCHAR) AS DECIMAL(38, 20)), 4) AS eps,
+           round(TRY_CAST(CAST(CASE WHEN equity <> 0 AND shares_int <> 0 THEN equity / shares_int END AS VARCHAR) AS DECIMAL(38, 20)), 4)
                AS book_value_per_share
     FROM kept
 ),

@@ -1,6 +1,6 @@
 WITH bars AS (
     SELECT DISTINCT symbol, CAST(ts AS DATE) AS date,
-           CAST(round(TRY_CAST(close AS DECIMAL(30, 10)), 4)
+           CAST(round(TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 20)), 4)
                 AS DECIMAL(12, 4)) AS batch_close
     FROM price_bars
     WHERE symbol IS NOT NULL AND ts IS NOT NULL

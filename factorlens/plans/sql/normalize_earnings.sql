@@ -7,8 +7,8 @@ WITH parsed AS (
 ),
 valued AS (
     SELECT symbol, CAST(q AS DATE) AS fiscal_quarter,
-           round(TRY_CAST(eps_estimate AS DECIMAL(38, 10)), 4) AS est,
-           round(TRY_CAST(eps_actual AS DECIMAL(38, 10)), 4) AS act
+           round(TRY_CAST(CAST(eps_estimate AS VARCHAR) AS DECIMAL(38, 20)), 4) AS est,
+           round(TRY_CAST(CAST(eps_actual AS VARCHAR) AS DECIMAL(38, 20)), 4) AS act
     FROM parsed
     WHERE q IS NOT NULL
 ),
