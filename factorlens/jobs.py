@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlens.plans import ingest, load, maintenance, reports, screens
+from factorlens.plans import ingest, load, maintenance, reports, research, screens
 from factorlens.streaming import loaders
 from factorlens.session import folder_key, work_dir
 from factorlens.sources.store import Store
@@ -319,3 +319,14 @@ def stream_load_statements(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, folder, "latest_prices")
     return loaders.stream_latest_prices(spark, folder, out, checkpoint)
+
+
+# Data quality and factor research.
+
+
+def price_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return research.price_history_gaps(_tables(spark, folder))
+
+
+def momentum_information_coefficient(spark: SparkSession, folder: str) -> DataFrame:
+    return research.momentum_information_coefficient(_tables(spark, folder))
