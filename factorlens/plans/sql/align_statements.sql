@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT symbol, period_end, statement, line_item,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+           CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS v
     FROM statements
     WHERE symbol IS NOT NULL AND period_end IS NOT NULL
 ),
