@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlens.sources import schemas
 
@@ -86,3 +87,27 @@ class Feeds:
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schemas.FEEDS}
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Select a stored table's declared columns, in order, with its types.
+
+    Decimals round to their scale; a value that does not fit its type
+    becomes NULL rather than failing the job (``try_cast``); rows that break
+    the table's rules are listed by
+    :func:`factorlens.plans.maintenance.validate_stored_tables`.
+    """
+    fields = schemas.STORED[name].fields
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+
+
+def export_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a screen's rows for delivery, keeping its sort order.
+
+    ``fmt`` is ``parquet``, ``csv`` (with a header row) or ``json``. A sorted
+    DataFrame is written as ordered part files.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
