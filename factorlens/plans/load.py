@@ -129,9 +129,12 @@ def new_price_rows(
 ) -> DataFrame:
     """Normalised bars of the history window whose (security_id, date) is not stored."""
     lo = months_before(as_of, ingest.HISTORY_MONTHS)
-    rows = _with_security_id(ingest.normalize_price_bars(ingest.limit_price_history(bars, as_of)), securities)
+    rows = ingest.normalize_price_bars(ingest.limit_price_history(bars, as_of))
     values = [f.name for f in schemas.DAILY_PRICES.fields if f.name not in ("security_id", "date")]
-    candidates = _one_per_key(rows, ["security_id", "date"], values)
+    # Collapse re-sent copies per (symbol, date) map-side first, so a symbol
+    # sent many times is small before it meets the securities join; tickers
+    # are unique, so this is the same as one row per (security_id, date).
+    candidates = _with_security_id(_one_per_key(rows, ["symbol", "date"], values), securities)
     # Only stored rows inside the batch's date range can collide.
     existing = stored.where(F.col("date") >= lo).select("security_id", "date")
     fresh = candidates.join(existing, ["security_id", "date"], "left_anti")
@@ -146,8 +149,10 @@ def new_fundamental_rows(statements: DataFrame, securities: DataFrame, stored: D
 
 
 def new_estimate_rows(earnings: DataFrame, securities: DataFrame, stored: DataFrame) -> DataFrame:
-    rows = _with_security_id(ingest.normalize_earnings(earnings), securities)
-    candidates = _one_per_key(rows, ["security_id", "fiscal_quarter"], ["eps_estimate", "eps_actual"])
+    rows = ingest.normalize_earnings(earnings)
+    candidates = _with_security_id(
+        _one_per_key(rows, ["symbol", "fiscal_quarter"], ["eps_estimate", "eps_actual"]), securities
+    )
     existing = stored.select("security_id", "fiscal_quarter")
     fresh = candidates.join(existing, ["security_id", "fiscal_quarter"], "left_anti")
     return fresh.select(*[f.name for f in schemas.ANALYST_ESTIMATES.fields])

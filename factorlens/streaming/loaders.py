@@ -67,15 +67,26 @@ def appended_table(spark: SparkSession, stored: DataFrame, out: str, schema: T.S
 def _append_new_keys(
     spark: SparkSession,
     candidates: DataFrame,
+    ids: DataFrame,
     stored: DataFrame,
     out: str,
     schema: T.StructType,
     keys: list[str],
     epoch: int,
 ) -> None:
+    """Append one row per new key of ``candidates`` (keyed by symbol) as this epoch's folder.
+
+    Copies collapse to one row per (symbol, key) map-side before the join
+    that maps symbols to ``security_id``, so a hot symbol stays small.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
-    one = candidates.groupBy(*keys).agg(F.max(F.struct(*values)).alias("__row")).select(
-        *keys, *[F.col(f"__row.{v}").alias(v) for v in values]
+    by_symbol = ["symbol"] + [k for k in keys if k != "security_id"]
+    one = (
+        candidates.groupBy(*by_symbol)
+        .agg(F.max(F.struct(*values)).alias("__row"))
+        .select(*by_symbol, *[F.col(f"__row.{v}").alias(v) for v in values])
+        .join(ids, "symbol")
+        .drop("symbol")
     )
     seen = stored.select(*keys)
     earlier = _epochs(spark, out, schema, before=epoch)
@@ -114,8 +125,7 @@ def stream_load_price_bars(
     def handle(batch: DataFrame, epoch: int) -> None:
         kept = batch.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & ingest.bars_fit(batch))
         rows = ingest.normalize_price_bars(kept).where(F.col("date") >= F.lit(since))
-        rows = rows.join(ids, "symbol").drop("symbol")
-        _append_new_keys(spark, rows, daily_prices, out, schemas.DAILY_PRICES, ["security_id", "date"], epoch)
+        _append_new_keys(spark, rows, ids, daily_prices, out, schemas.DAILY_PRICES, ["security_id", "date"], epoch)
 
     _run(read_feed_stream(spark, source, "price_bars", files_per_trigger), handle, checkpoint)
     return appended_table(spark, daily_prices, out, schemas.DAILY_PRICES)
@@ -146,9 +156,8 @@ def stream_load_earnings(
             ingest._to_decimal(F.col("eps_estimate"), per_share).alias("eps_estimate"),
             ingest._to_decimal(F.col("eps_actual"), per_share).alias("eps_actual"),
         )
-        rows = rows.join(ids, "symbol").drop("symbol")
         _append_new_keys(
-            spark, rows, analyst_estimates, out, schemas.ANALYST_ESTIMATES, ["security_id", "fiscal_quarter"], epoch
+            spark, rows, ids, analyst_estimates, out, schemas.ANALYST_ESTIMATES, ["security_id", "fiscal_quarter"], epoch
         )
 
     _run(read_feed_stream(spark, source, "earnings", files_per_trigger), handle, checkpoint)
