@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlens.plans import screens
 from factorlens.sources import schemas
@@ -103,7 +104,7 @@ def write_fact_layout(t: Tables, root: str) -> DataFrame:
         )
         path = os.path.join(root, name)
         laid.write.mode("overwrite").partitionBy("year").parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(_laid_schema(name)).parquet(path)
         counts.append(
             written.groupBy("year")
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -112,12 +113,16 @@ def write_fact_layout(t: Tables, root: str) -> DataFrame:
     return _union(counts).orderBy("table_name", "year")
 
 
+def _laid_schema(name: str) -> T.StructType:
+    return T.StructType(list(schemas.STORED[name].fields) + [T.StructField("year", T.IntegerType())])
+
+
 def read_fact_layout(
     spark: SparkSession, root: str, name: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
     """Read a laid-out fact table, pruned to the years of ``[start, end]``."""
     date_col = schemas.FACT_DATE_COLUMN[name]
-    df = spark.read.parquet(os.path.join(root, name))
+    df = spark.read.schema(_laid_schema(name)).parquet(os.path.join(root, name))
     if start is not None:
         df = df.where((F.col("year") >= start.year) & (F.col(date_col) >= F.lit(start)))
     if end is not None:
