@@ -330,3 +330,7 @@ def price_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def momentum_information_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     return research.momentum_information_coefficient(_tables(spark, folder))
+
+
+def composite_exposure_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return research.composite_exposure_by_tier(_tables(spark, folder))

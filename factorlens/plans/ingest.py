@@ -68,12 +68,14 @@ def _fits(value: Column, dtype: str) -> Column:
     return v.isNull() | fitted.isNotNull()
 
 
-def _to_decimal(value: Column, dtype: str) -> Column:
+def to_decimal(value: Column, dtype: str) -> Column:
+    """Round half away from zero to the type's scale and cast; NULL for NULL,
+    NaN or a value that does not fit."""
     scale = int(dtype.split(",")[1].rstrip(")"))
     return half_up(nan_to_null(value), scale).try_cast(dtype)
 
 
-def _to_bigint(value: Column) -> Column:
+def to_bigint(value: Column) -> Column:
     """Truncate toward zero; NULL for NULL, NaN or out of range."""
     return nan_to_null(value).try_cast("bigint")
 
@@ -111,15 +113,15 @@ def normalize_price_bars(bars: DataFrame) -> DataFrame:
     bars whose every measure is NULL are kept.
     """
     price = schemas.PRICE.simpleString()
-    close = _to_decimal(F.col("close"), price)
+    close = to_decimal(F.col("close"), price)
     return bars.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull()).select(
         "symbol",
         F.to_date("ts").alias("date"),
-        _to_decimal(F.col("open"), price).alias("open"),
-        _to_decimal(F.col("high"), price).alias("high"),
-        _to_decimal(F.col("low"), price).alias("low"),
+        to_decimal(F.col("open"), price).alias("open"),
+        to_decimal(F.col("high"), price).alias("high"),
+        to_decimal(F.col("low"), price).alias("low"),
         close.alias("close"),
-        _to_bigint(F.col("volume")).alias("volume"),
+        to_bigint(F.col("volume")).alias("volume"),
         close.alias("adj_close"),
     )
 
@@ -259,13 +261,13 @@ def typed_fundamentals(quarters: DataFrame) -> DataFrame:
     return quarters.select(
         "symbol",
         "fiscal_quarter",
-        _to_decimal(F.col("revenue"), _AMOUNT).alias("revenue"),
-        _to_decimal(F.col("net_income"), _AMOUNT).alias("net_income"),
-        _to_decimal(F.col("total_assets"), _AMOUNT).alias("total_assets"),
-        _to_decimal(F.col("total_equity"), _AMOUNT).alias("total_equity"),
-        _to_bigint(F.col("shares")).alias("shares_outstanding"),
-        _to_decimal(F.col("eps"), _PER_SHARE).alias("eps"),
-        _to_decimal(F.col("bvps"), _PER_SHARE).alias("book_value_per_share"),
+        to_decimal(F.col("revenue"), _AMOUNT).alias("revenue"),
+        to_decimal(F.col("net_income"), _AMOUNT).alias("net_income"),
+        to_decimal(F.col("total_assets"), _AMOUNT).alias("total_assets"),
+        to_decimal(F.col("total_equity"), _AMOUNT).alias("total_equity"),
+        to_bigint(F.col("shares")).alias("shares_outstanding"),
+        to_decimal(F.col("eps"), _PER_SHARE).alias("eps"),
+        to_decimal(F.col("bvps"), _PER_SHARE).alias("book_value_per_share"),
     )
 
 
@@ -313,8 +315,8 @@ def normalize_earnings(earnings: DataFrame) -> DataFrame:
     return _without_symbols(rows, bad).select(
         "symbol",
         "fiscal_quarter",
-        _to_decimal(F.col("eps_estimate"), _PER_SHARE).alias("eps_estimate"),
-        _to_decimal(F.col("eps_actual"), _PER_SHARE).alias("eps_actual"),
+        to_decimal(F.col("eps_estimate"), _PER_SHARE).alias("eps_estimate"),
+        to_decimal(F.col("eps_actual"), _PER_SHARE).alias("eps_actual"),
     )
 
 

@@ -11,7 +11,7 @@ from factorlens.operators import timeseries as ts
 from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security
 from factorlens.operators.ranking import rank_over
-from factorlens.plans import factors
+from factorlens.plans import factors, screens
 from factorlens.sources.tables import Tables
 
 # A Monday, from which weekdays are counted.
@@ -99,3 +99,24 @@ def momentum_information_coefficient(t: Tables) -> DataFrame:
         .select("month", "securities", "information_coefficient")
         .orderBy("month")
     )
+
+
+def composite_exposure_by_tier(t: Tables) -> DataFrame:
+    """How the composite ranking spreads over sectors and market-cap tiers.
+
+    Per sector and tier: the securities the composite screen ranks, their mean
+    and best composite rank. A screen whose best names all sit in one tier is
+    a size bet as much as a factor bet.
+    """
+    ranked = screens.composite_factor_score(t).select("ticker", "sector_name", "composite_rank")
+    tiers = t.securities.select("ticker", "market_cap_tier")
+    return (
+        ranked.join(tiers, "ticker")
+        .groupBy("sector_name", "market_cap_tier")
+        .agg(
+            F.count(F.lit(1)).alias("securities"),
+            F.avg("composite_rank").alias("mean_composite_rank"),
+            F.min("composite_rank").alias("best_composite_rank"),
+        )
+        .orderBy("sector_name", F.col("market_cap_tier").asc_nulls_last())
+    )

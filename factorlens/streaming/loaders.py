@@ -153,8 +153,8 @@ def stream_load_earnings(
         rows = parsed.where(ingest.earnings_fit(parsed)).select(
             "symbol",
             "fiscal_quarter",
-            ingest._to_decimal(F.col("eps_estimate"), per_share).alias("eps_estimate"),
-            ingest._to_decimal(F.col("eps_actual"), per_share).alias("eps_actual"),
+            ingest.to_decimal(F.col("eps_estimate"), per_share).alias("eps_estimate"),
+            ingest.to_decimal(F.col("eps_actual"), per_share).alias("eps_actual"),
         )
         _append_new_keys(
             spark, rows, ids, analyst_estimates, out, schemas.ANALYST_ESTIMATES, ["security_id", "fiscal_quarter"], epoch
