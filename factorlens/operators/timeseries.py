@@ -63,21 +63,15 @@ def month_bounds(prices: DataFrame, price: str = "adj_close") -> DataFrame:
 
     One row per (security_id, month) with at least one price row. The price is
     taken on the earliest and latest stored date of the month even when it is
-    NULL there: the struct's first field is the date, so ``min``/``max`` pick
-    by date only and never skip a NULL price.
+    NULL there (``min_by``/``max_by`` keep a NULL value). The table key makes
+    the date unique within a security, so the pick is exact; all four are
+    hash aggregates combined map-side.
     """
-    row = F.struct(F.col("date").alias("d"), F.col(price).alias("p"))
-    return (
-        prices.groupBy("security_id", month_start("date").alias("month"))
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .select(
-            "security_id",
-            "month",
-            F.col("first.d").alias("month_start_date"),
-            F.col("first.p").alias("first_price"),
-            F.col("last.d").alias("month_end_date"),
-            F.col("last.p").alias("last_price"),
-        )
+    return prices.groupBy("security_id", month_start("date").alias("month")).agg(
+        F.min("date").alias("month_start_date"),
+        F.min_by(price, "date").alias("first_price"),
+        F.max("date").alias("month_end_date"),
+        F.max_by(price, "date").alias("last_price"),
     )
 
 
@@ -145,14 +139,12 @@ def compound_monthly(daily: DataFrame, floor: float = 0.01) -> DataFrame:
     )
 
 
-def latest_row(df: DataFrame, key: str, order: str, values: list[str], name: str = "latest") -> DataFrame:
+def latest_row(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
     """The row with the greatest ``order`` per ``key``, values taken as stored.
 
-    A ``groupBy`` with ``max`` over a struct whose first field is ``order``: it
-    keeps NULL values, is deterministic on ties, and aggregates partially
-    before the shuffle, so a key with many rows never lands whole in one task.
+    ``order`` must be unique within ``key`` (it is part of the table key), so
+    every ``max_by`` picks from the same row; a NULL value there is kept, not
+    skipped. These are hash aggregates that combine map-side before the
+    shuffle, so a key with many rows never lands whole in one task.
     """
-    row = F.struct(F.col(order).alias("__o"), *[F.col(v) for v in values])
-    return df.groupBy(key).agg(F.max(row).alias(name)).select(
-        key, F.col(f"{name}.__o").alias(order), *[F.col(f"{name}.{v}").alias(v) for v in values]
-    )
+    return df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(v, order).alias(v) for v in values])
