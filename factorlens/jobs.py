@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorlens.plans import ingest, load, maintenance, reports, research, screens
 from factorlens.streaming import loaders
 from factorlens.session import folder_key, work_dir
-from factorlens.sources.store import Store
+from factorlens.sources.store import Store, new_attempt
 from factorlens.sources.tables import Feeds, Tables
 
 
@@ -282,11 +282,13 @@ def load_analyst_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
-    return maintenance.write_fact_layout(_tables(spark, folder), work_dir(spark, "layout", folder_key(folder)))
+    out = work_dir(spark, "layout", folder_key(folder), new_attempt())
+    return maintenance.write_fact_layout(_tables(spark, folder), out)
 
 
 def refresh_all_screens(spark: SparkSession, folder: str) -> DataFrame:
-    return maintenance.refresh_all_screens(_tables(spark, folder), work_dir(spark, "screens", folder_key(folder)))
+    out = work_dir(spark, "screens", folder_key(folder), new_attempt())
+    return maintenance.refresh_all_screens(_tables(spark, folder), out)
 
 
 # Streams: each reads its feed from ``folder`` as a stream and keeps its

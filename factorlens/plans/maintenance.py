@@ -84,7 +84,7 @@ def validate_stored_tables(t: Tables) -> DataFrame:
 
 
 def write_fact_layout(t: Tables, root: str) -> DataFrame:
-    """Rewrite the fact tables under ``root``, split by year and sorted.
+    """Rewrite the fact tables under a new folder ``root``, split by year and sorted.
 
     Each table is range-partitioned on (year, security_id, date) so every
     task writes one contiguous, sorted slice, and ``partitionBy("year")``
@@ -103,7 +103,7 @@ def write_fact_layout(t: Tables, root: str) -> DataFrame:
             .sortWithinPartitions("year", "security_id", date_col)
         )
         path = os.path.join(root, name)
-        laid.write.mode("overwrite").partitionBy("year").parquet(path)
+        laid.write.mode("errorifexists").partitionBy("year").parquet(path)
         written = spark.read.schema(_laid_schema(name)).parquet(path)
         counts.append(
             written.groupBy("year")
@@ -148,7 +148,8 @@ SCREENS = (
 
 
 def refresh_all_screens(t: Tables, root: str, as_of: dt.date = screens.DEFAULT_AS_OF) -> DataFrame:
-    """Run the eleven screens on one version of the tables and write each.
+    """Run the eleven screens on one version of the tables and write each
+    under a new folder ``root``.
 
     ``t`` is resolved once: its file listings (and, for a versioned store, its
     committed batch ids) are fixed when the DataFrames were created, so every
@@ -163,7 +164,7 @@ def refresh_all_screens(t: Tables, root: str, as_of: dt.date = screens.DEFAULT_A
         fn = getattr(screens, name)
         result = fn(t, as_of) if name in with_as_of else fn(t)
         path = os.path.join(root, name)
-        result.write.mode("overwrite").parquet(path)
+        result.write.mode("errorifexists").parquet(path)
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("screen"), "row_count"

@@ -1,32 +1,37 @@
-"""A versioned, append-only home for the five stored tables.
+"""A versioned, write-once home for the five stored tables.
 
 Plain Parquet has no transactions, MERGE or keys, so the loader never
-rewrites what it reads. The layout under ``root`` is::
-
-    <table>/batch_id=<id>/        dimensions (sectors, securities): the whole
-                                  new table as of that batch
-    <table>/batch_id=<id>/        facts: only the rows that batch added
-    quarantine/<feed>/batch_id=<id>/
-    load_status/batch_id=<id>/    written last: the batch's commit mark
-
-``base`` is the folder of the tables as they were before any batch (read
-only). The state *before* batch ``b`` is the base plus every committed batch
-with a smaller id: the latest committed dimension versions and the union of
-the committed fact deltas. A batch writes only folders named by its own id,
-and a rerun recomputes them from that same earlier state, so a batch that
-stopped part-way is finished by simply running it again, with identical ids
-and rows, and a reader never sees an uncommitted batch.
+rewrites what it reads and never deletes anything. Every run of a batch is an
+*attempt* with its own id, and writes only folders of that attempt::
+
+    <table>/batch_id=<b>/attempt=<a>/       dimensions (sectors, securities):
+                                            the whole new table as of batch b
+    <table>/batch_id=<b>/attempt=<a>/       facts: only the rows batch b added
+    quarantine/<feed>/batch_id=<b>/attempt=<a>/
+    violations/batch_id=<b>/attempt=<a>/
+    load_status/batch_id=<b>/attempt=<a>/   written last: the commit mark
+
+An attempt is committed once its status folder is complete (Spark's
+``_SUCCESS`` marker). ``base`` is the folder of the tables as they were
+before any batch (read only). The state *before* batch ``b`` is the base plus
+every committed batch with a smaller id: the latest committed dimension
+versions and the union of the committed fact deltas. An attempt computes
+everything from that earlier state, so an attempt that stopped part-way is
+finished by running the batch again (a new attempt yields identical ids and
+rows), the stopped attempt's folders are simply never read, and a reader
+never sees an uncommitted batch.
 
 Batch ids sort as strings; the loader uses the batch date (``YYYY-MM-DD``).
+Listing committed attempts touches one small marker per batch, never data.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorlens.sources import schemas
@@ -36,6 +41,7 @@ DIMENSIONS = ("sectors", "securities")
 FACTS = ("daily_prices", "fundamentals", "analyst_estimates")
 STATUS = "load_status"
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -48,16 +54,46 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return p, p.getFileSystem(conf)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def complete_attempts(spark: SparkSession, folder: str, key: str) -> dict[str, str]:
+    """``{key value: folder}`` of one complete attempt per key under
+    ``folder/<key>=*/attempt=*/``.
 
+    An attempt is complete when Spark wrote its ``_SUCCESS`` marker. When a
+    key has several complete attempts (a replay that also finished), they
+    hold the same rows, and the smallest attempt id is taken.
+    """
+    pattern, fs = _fs(spark, os.path.join(folder, f"{key}=*", f"{ATTEMPT}=*", "_SUCCESS"))
+    found: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt_dir = status.getPath().getParent()
+        value = attempt_dir.getParent().getName().split("=", 1)[1]
+        path = attempt_dir.toString()
+        if value not in found or path < found[value]:
+            found[value] = path
+    return found
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder that must not exist yet, and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -65,52 +101,47 @@ class Store:
     spark: SparkSession
     root: str
     base: str
+    attempt: str = field(default_factory=new_attempt)
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def batch_path(self, table: str, batch_id: str) -> str:
-        return self.path(table, f"{BATCH}={batch_id}")
-
-    def _read_batches(self, table: str, schema: T.StructType) -> DataFrame | None:
-        folder = self.path(table)
-        if not path_exists(self.spark, folder):
-            return None
-        return self.spark.read.schema(_with_batch(schema)).option("basePath", folder).parquet(folder)
-
-    def committed(self) -> DataFrame:
-        """One row per committed batch id."""
-        status = self._read_batches(STATUS, STATUS_SCHEMA)
-        if status is None:
-            return self.spark.createDataFrame([], T.StructType([T.StructField(BATCH, T.StringType())]))
-        return status.select(BATCH).distinct()
+    def committed(self) -> dict[str, str]:
+        """``{batch id: committed attempt id}`` for every committed batch."""
+        status = complete_attempts(self.spark, self.path(STATUS), BATCH)
+        return {b: p.rstrip("/").rsplit("=", 1)[1] for b, p in status.items()}
 
     def is_committed(self, batch_id: str) -> bool:
-        return path_exists(self.spark, os.path.join(self.batch_path(STATUS, batch_id), "_SUCCESS"))
+        return batch_id in self.committed()
 
     def committed_ids(self) -> list[str]:
-        """Committed batch ids, in order. One short string per batch, so the
-        list is metadata that stays small whatever the data size."""
-        return sorted(r[BATCH] for r in self.committed().collect())
+        return sorted(self.committed())
+
+    def attempt_path(self, table: str, batch_id: str, attempt: str) -> str:
+        return self.path(table, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}")
+
+    def batch_path(self, table: str, batch_id: str) -> str:
+        """This attempt's folder of ``table`` for ``batch_id``."""
+        return self.attempt_path(table, batch_id, self.attempt)
+
+    def _committed_before(self, before: str | None) -> list[tuple[str, str]]:
+        done = self.committed()
+        return [(b, done[b]) for b in sorted(done) if before is None or b < before]
 
     def _latest_dimension(self, table: str, before: str | None) -> DataFrame:
-        ids = [b for b in self.committed_ids() if before is None or b < before]
-        for batch_id in reversed(ids):
-            path = self.batch_path(table, batch_id)
+        for batch_id, attempt in reversed(self._committed_before(before)):
+            path = self.attempt_path(table, batch_id, attempt)
             if path_exists(self.spark, path):
                 return self.spark.read.schema(schemas.STORED[table]).parquet(path)
         return scan_table(self.spark, self.base, table)
 
     def _facts(self, table: str, before: str | None) -> DataFrame:
         base = scan_table(self.spark, self.base, table)
-        deltas = self._read_batches(table, schemas.STORED[table])
-        if deltas is None:
-            return base
-        ids = [b for b in self.committed_ids() if before is None or b < before]
-        if not ids:
+        paths = [self.attempt_path(table, b, a) for b, a in self._committed_before(before)]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
             return base
-        kept = deltas.where(F.col(BATCH).isin(ids)).drop(BATCH)
-        return base.unionByName(kept)
+        return base.unionByName(self.spark.read.schema(schemas.STORED[table]).parquet(*paths))
 
     def tables(self, before: str | None = None) -> Tables:
         """The stored tables after every committed batch earlier than ``before``
@@ -125,10 +156,10 @@ class Store:
         return getattr(self.tables(before), name)
 
     def write_batch(self, df: DataFrame, table: str, batch_id: str) -> DataFrame:
-        """Write (or rewrite) the batch's own folder of ``table`` and read it back."""
-        path = self.batch_path(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Write this attempt's folder of ``table`` for ``batch_id`` and read it back."""
+        return write_once(df, self.batch_path(table, batch_id))
 
     def read_batch(self, table: str, batch_id: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.batch_path(table, batch_id))
+        """``table``'s folder of the committed attempt of ``batch_id``."""
+        attempt = self.committed()[batch_id]
+        return self.spark.read.schema(schema).parquet(self.attempt_path(table, batch_id, attempt))

@@ -102,12 +102,12 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def export_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a screen's rows for delivery, keeping its sort order.
+    """Write a screen's rows for delivery to a new folder, keeping its sort order.
 
     ``fmt`` is ``parquet``, ``csv`` (with a header row) or ``json``. A sorted
     DataFrame is written as ordered part files.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)

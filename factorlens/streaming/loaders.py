@@ -7,13 +7,15 @@ results on restart come from two pieces:
 * the checkpoint folder records which files each micro-batch read, so a
   restarted query replays an unfinished micro-batch with the same files and
   the same batch id;
-* each micro-batch writes only its own output folder (``epoch=<id>``) with
-  overwrite, and decides "new key?" against the stored table plus the folders
-  of *earlier* epochs. A replay therefore rewrites exactly what it wrote
-  before, and no key is added twice.
-
-The loaded table is the stored table plus every epoch folder
-(:func:`appended_table`).
+* each micro-batch writes a new, write-once folder
+  (``epoch=<id>/attempt=<a>``) and decides "new key?" against the stored
+  table plus the complete folders of *earlier* epochs. A replayed epoch
+  therefore writes the same rows again under a new attempt; readers take one
+  complete attempt per epoch, so no key is counted twice and nothing is ever
+  deleted.
+
+The loaded table is the stored table plus one complete attempt of every
+epoch (:func:`appended_table`).
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 
 from factorlens.plans import ingest
 from factorlens.sources import schemas
-from factorlens.sources.store import path_exists
+from factorlens.sources.store import complete_attempts, new_attempt, write_once
 
 EPOCH = "epoch"
 STREAM_PRICE_FLOOR = dt.date(2024, 12, 31)
@@ -48,14 +50,21 @@ def read_feed_stream(spark: SparkSession, source: str, feed: str, files_per_trig
     return reader.parquet(source)
 
 
+def _epoch_paths(spark: SparkSession, out: str, before: int | None = None) -> list[tuple[int, str]]:
+    done = complete_attempts(spark, out, EPOCH)
+    return sorted((int(e), p) for e, p in done.items() if before is None or int(e) < before)
+
+
 def _epochs(spark: SparkSession, out: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, out):
+    """One complete attempt of every epoch below ``before``, as one DataFrame."""
+    paths = [p for _, p in _epoch_paths(spark, out, before)]
+    if not paths:
         return None
-    with_epoch = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
-    df = spark.read.schema(with_epoch).option("basePath", out).parquet(out)
-    if before is not None:
-        df = df.where(F.col(EPOCH) < before)
-    return df.drop(EPOCH)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _epoch_folder(out: str, epoch: int) -> str:
+    return os.path.join(out, f"{EPOCH}={epoch}", f"attempt={new_attempt()}")
 
 
 def appended_table(spark: SparkSession, stored: DataFrame, out: str, schema: T.StructType) -> DataFrame:
@@ -93,7 +102,7 @@ def _append_new_keys(
     if earlier is not None:
         seen = seen.unionByName(earlier.select(*keys))
     fresh = one.join(seen, keys, "left_anti").select(*[f.name for f in schema.fields])
-    fresh.write.mode("overwrite").parquet(os.path.join(out, f"{EPOCH}={epoch}"))
+    write_once(fresh, _epoch_folder(out, epoch))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -192,7 +201,7 @@ def stream_load_statements(
     added_schema = T.StructType([T.StructField("symbol", T.StringType())] + list(schemas.FUNDAMENTALS.fields))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(staged_dir, f"{EPOCH}={epoch}"))
+        write_once(batch, _epoch_folder(staged_dir, epoch))
         staged = _epochs(spark, staged_dir, schemas.STATEMENTS, before=epoch + 1)
         touched = batch.where(F.col("symbol").isNotNull()).select("symbol").distinct()
         aligned = ingest.align_statements(staged.join(touched, "symbol", "left_semi"))
@@ -202,7 +211,7 @@ def stream_load_statements(
         version = fresh.select(*[f.name for f in added_schema.fields])
         if carried is not None:
             version = carried.unionByName(version)
-        version.write.mode("overwrite").parquet(os.path.join(added_dir, f"{EPOCH}={epoch}"))
+        write_once(version, _epoch_folder(added_dir, epoch))
 
     _run(read_feed_stream(spark, source, "statements", files_per_trigger), handle, checkpoint)
     latest = _latest_version(spark, added_dir, added_schema)
@@ -212,16 +221,11 @@ def stream_load_statements(
 
 
 def _latest_version(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """The folder of the greatest epoch below ``before`` (the epoch ids are a
-    short list of numbers, read as metadata)."""
-    if not path_exists(spark, folder):
+    """The complete folder of the greatest epoch below ``before``."""
+    versions = _epoch_paths(spark, folder, before)
+    if not versions:
         return None
-    with_epoch = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
-    versions = spark.read.schema(with_epoch).option("basePath", folder).parquet(folder)
-    if before is not None:
-        versions = versions.where(F.col(EPOCH) < before)
-    top = versions.agg(F.max(EPOCH).alias(EPOCH))
-    return versions.join(F.broadcast(top), EPOCH, "left_semi").drop(EPOCH)
+    return spark.read.schema(schema).parquet(versions[-1][1])
 
 
 def stream_latest_prices(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -239,7 +243,7 @@ def stream_latest_prices(spark: SparkSession, source: str, out: str, checkpoint:
     updates_dir = os.path.join(out, "updates")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates_dir, f"{EPOCH}={epoch}"))
+        write_once(batch, _epoch_folder(updates_dir, epoch))
 
     query = (
         latest.writeStream.outputMode("update")

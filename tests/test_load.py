@@ -15,7 +15,7 @@ AS_OF = dt.date(2026, 12, 31)
 
 def write_tables(t: Tables, folder: str):
     for name, df in t.as_dict().items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def sorted_rows(df):
@@ -95,9 +95,11 @@ def test_resume_after_stop_matches_one_run(spark, scratch, data_dir):
     profiles = ingest.normalize_profiles(batch.profiles)
     stopped.write_batch(load.upsert_sectors(prior.sectors, profiles), "sectors", batch_id)
     partial = whole.read_batch("daily_prices", batch_id, prior.daily_prices.schema).where(F.col("date") < "2026-01-01")
-    partial.write.mode("overwrite").parquet(stopped.batch_path("daily_prices", batch_id))
+    partial.write.parquet(stopped.batch_path("daily_prices", batch_id))
     assert not stopped.is_committed(batch_id)
-    counts = {r[0]: r[1] for r in load.resume_interrupted_load(batch, stopped, AS_OF).collect()}
+    # The rerun is a new attempt on the same store folder.
+    rerun = Store(spark, stopped.root, folder)
+    counts = {r[0]: r[1] for r in load.resume_interrupted_load(batch, rerun, AS_OF).collect()}
 
     for name in Tables.__dataclass_fields__:
         assert sorted_rows(getattr(whole.tables(), name)) == sorted_rows(getattr(stopped.tables(), name))

@@ -15,7 +15,7 @@ def test_feeds_read_alike_from_csv_json_and_parquet(spark, scratch):
     profiles = feeds(spark, profiles=[("AAA", "Alpha", "Tech", 1e9), ("BBB", None, "", None)]).profiles
     for fmt in ("parquet", "csv", "json"):
         path = os.path.join(scratch, f"profiles.{fmt}")
-        writer = profiles.write.mode("overwrite").format(fmt)
+        writer = profiles.write.format(fmt)
         if fmt == "csv":
             writer = writer.option("header", "true")
         writer.save(path)
