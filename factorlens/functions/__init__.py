@@ -5,6 +5,7 @@ code generation; none is a Python UDF.
 """
 
 from factorlens.functions.columns import (
+    book_value_per_share,
     half_up,
     market_cap_tier,
     month_start,
@@ -18,6 +19,7 @@ from factorlens.functions.columns import (
 )
 
 __all__ = [
+    "book_value_per_share",
     "half_up",
     "market_cap_tier",
     "month_start",

@@ -106,3 +106,9 @@ def surprise_label_four(fraction: ColumnOrName) -> Column:
         .when(fraction > F.lit(Decimal("-0.05")), "miss")
         .otherwise("large miss")
     )
+
+
+def book_value_per_share(equity: ColumnOrName, shares: ColumnOrName) -> Column:
+    """Equity over shares; NULL when either is NULL or zero. Negative equity is kept."""
+    equity, shares = _col(equity), _col(shares)
+    return F.when((equity != 0) & (shares != 0), F.try_divide(equity, shares))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorlens.functions import half_up, market_cap_tier, months_before, nan_to_null
+from factorlens.functions import book_value_per_share, half_up, market_cap_tier, months_before, nan_to_null
 from factorlens.sources import schemas
 from factorlens.sources.tables import Feeds
 
@@ -217,8 +217,7 @@ def aligned_quarters(statements: DataFrame) -> DataFrame:
     has_shares = F.coalesce(F.col("has_share_item"), F.lit(False))
     keep = ~(has_items & ~F.col("has_balance")) & ~(has_shares & F.col("ordinary_shares").isNull())
     shares = F.col("ordinary_shares").try_cast("bigint")
-    equity = F.col("stockholders_equity")
-    bvps = F.when((equity != 0) & (shares != 0), F.try_divide(equity, shares))
+    bvps = book_value_per_share(F.col("stockholders_equity"), shares)
     return joined.where(keep).select(
         "symbol",
         F.col("period_end").alias("fiscal_quarter"),

@@ -41,7 +41,7 @@ def batch_id_for(as_of: dt.date) -> str:
 # Dimension upserts.
 
 
-def _next_ids(new_keys: DataFrame, key: str, id_col: str, existing: DataFrame) -> DataFrame:
+def assign_keys(new_keys: DataFrame, key: str, id_col: str, existing: DataFrame) -> DataFrame:
     """Ids ``max(existing) + 1, + 2, ...`` for new keys in ascending code-point order.
 
     The offset is a one-row aggregate joined on a constant key by broadcast;
@@ -64,7 +64,7 @@ def upsert_sectors(sectors: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     names = profiles.select("sector_name").distinct()
     new = names.join(sectors.select("sector_name"), "sector_name", "left_anti")
-    added = _next_ids(new, "sector_name", "sector_id", sectors).select(
+    added = assign_keys(new, "sector_name", "sector_id", sectors).select(
         "sector_id", "sector_name", F.lit(None).cast("string").alias("industry")
     )
     return sectors.select("sector_id", "sector_name", "industry").unionByName(added)
@@ -82,7 +82,7 @@ def upsert_securities(securities: DataFrame, profiles: DataFrame, sectors: DataF
     )
     stored = securities.select("security_id", "ticker", "company_name", "sector_id", "market_cap_tier")
     new_tickers = incoming.select("ticker").join(stored.select("ticker"), "ticker", "left_anti")
-    new_ids = _next_ids(new_tickers, "ticker", "security_id", securities)
+    new_ids = assign_keys(new_tickers, "ticker", "security_id", securities)
     s, i = stored.alias("s"), incoming.alias("i")
     merged = s.join(i, F.col("s.ticker") == F.col("i.ticker"), "full_outer")
     # Choose by whether an incoming row exists, not by coalesce: a NULL in
