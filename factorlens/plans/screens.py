@@ -40,12 +40,20 @@ def rolling_volatility(t: Tables) -> DataFrame:
     Every security is kept, with or without a sector. A security's first row
     is NULL; rows 2 to 19 use short frames.
     """
-    vol = factors.rolling_volatility_rows(t.daily_prices)
-    return (
-        with_security(vol, t.securities, "ticker")
-        .select("ticker", "date", to_double("annualised_vol_pct").alias("annualised_vol_pct"))
-        .orderBy("ticker", "date")
-    )
+    return _volatility_by_ticker(with_security(factors.price_series(t.daily_prices), t.securities, "ticker"), "annualised_vol_pct")
+
+
+def _volatility_by_ticker(prices: DataFrame, name: str) -> DataFrame:
+    """Rolling volatility sorted by ticker and date with a single shuffle.
+
+    Range-partitioning on ticker clusters each security for the window (the
+    ticker is unique per security) and already orders the partitions for the
+    final sort, so the window's sort doubles as the output order and Spark
+    plans no second exchange.
+    """
+    stats = ts.rolling_stats(prices.repartitionByRange("ticker"), key="ticker")
+    vol = ts.annualised_vol(F.col("rolling_mean"), F.col("rolling_stddev"))
+    return stats.select("ticker", "date", to_double(vol).alias(name)).orderBy("ticker", "date")
 
 
 def momentum_screen(t: Tables) -> DataFrame:
@@ -211,12 +219,7 @@ def watchlist_volatility(
     prices = factors.price_series(t.daily_prices).where(F.col("date") >= months_before(as_of, 12))
     # The watch list is bounded by the list given (or ``default_count``).
     kept = prices.join(F.broadcast(watch), "security_id", "inner")
-    stats = ts.rolling_stats(kept)
-    return stats.select(
-        "ticker",
-        "date",
-        to_double(ts.annualised_vol(F.col("rolling_mean"), F.col("rolling_stddev"))).alias("vol_pct"),
-    ).orderBy("ticker", "date")
+    return _volatility_by_ticker(kept, "vol_pct")
 
 
 def band_momentum_screen(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
