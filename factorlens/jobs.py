@@ -1,6 +1,6 @@
 """Named jobs: each takes a Spark session and a folder of tables.
 
-These are the entry points a scheduler or a notebook calls. Each reads the
+These are the entry points a scheduler or an interactive session calls. Each reads the
 stored tables (and, for loader jobs, the landed feeds) from ``folder`` and
 returns the lazy result DataFrame; nothing runs until the caller acts on it.
 Screens that look back from "today" use the default ``as_of`` of their

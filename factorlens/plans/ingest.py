@@ -4,7 +4,7 @@ Every function here is a pure DataFrame transform; nothing is written. The
 writing side (new table versions, appends, quarantine, status) is in
 :mod:`factorlens.plans.load`.
 
-Feeds are dirty by contract: every field nullable, NaN in doubles, repeated
+Landed feeds are dirty: every field nullable, NaN in doubles, repeated
 rows, re-sent histories. Two rules keep the transforms safe at scale:
 
 * Collapsing steps are ``groupBy`` aggregates, which combine map-side, so a
