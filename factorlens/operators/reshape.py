@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 def complete_months(df: DataFrame, month: str, member: str) -> DataFrame:
     """Keep the months holding a row for every ``member`` seen anywhere in ``df``.
 
-    The number of distinct members is a one-row aggregate, broadcast to the
-    per-month counts by an equi-join on a constant key.
+    The number of distinct members is an uncorrelated scalar subquery.
     """
-    members = df.agg(F.countDistinct(member).alias("__members")).withColumn("__k", F.lit(1))
-    per_month = df.groupBy(month).agg(F.countDistinct(member).alias("__present")).withColumn("__k", F.lit(1))
-    full = per_month.join(F.broadcast(members), "__k").where(F.col("__present") == F.col("__members")).select(month)
+    members = df.agg(F.countDistinct(member)).scalar()
+    per_month = df.groupBy(month).agg(F.countDistinct(member).alias("__present"))
+    full = per_month.where(F.col("__present") == members).select(month)
     return df.join(full, month, "left_semi")
 
 

@@ -50,14 +50,14 @@ def momentum_history(daily_prices: DataFrame) -> DataFrame:
 def latest_month_momentum(daily_prices: DataFrame) -> DataFrame:
     """12-1 momentum in the calendar month of the table-wide latest price date.
 
-    The anchor is the greatest month of the month-end table, which equals the
-    month of the greatest date. It is a one-row aggregate joined on ``month``
-    by broadcast, so no value passes through the driver. Securities without a
-    row in that month are absent.
+    The anchor is the month of the greatest date in the whole table, an
+    uncorrelated scalar subquery (a partial ``max`` per task, then one value),
+    so nothing passes through the Python side. Securities without a row in
+    that month are absent.
     """
     history = momentum_history(daily_prices)
-    anchor = history.agg(F.max("month").alias("month"))
-    return history.join(F.broadcast(anchor), "month", "inner").select("security_id", "momentum_12_1")
+    anchor = daily_prices.agg(F.trunc(F.max("date"), "month")).scalar()
+    return history.where(F.col("month") == anchor).select("security_id", "momentum_12_1")
 
 
 def latest_prices(daily_prices: DataFrame) -> DataFrame:

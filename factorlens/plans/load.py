@@ -44,16 +44,12 @@ def batch_id_for(as_of: dt.date) -> str:
 def assign_keys(new_keys: DataFrame, key: str, id_col: str, existing: DataFrame) -> DataFrame:
     """Ids ``max(existing) + 1, + 2, ...`` for new keys in ascending code-point order.
 
-    The offset is a one-row aggregate joined on a constant key by broadcast;
-    the numbering is a distributed ``row_number``.
+    The offset is an uncorrelated scalar subquery (one value); the numbering
+    is a distributed ``row_number``.
     """
     numbered = rank_over(new_keys, [F.col(key).asc()], "__n", method="row_number")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__max")).withColumn("__k", F.lit(1))
-    return (
-        numbered.withColumn("__k", F.lit(1))
-        .join(F.broadcast(top), "__k")
-        .select(key, (F.col("__max") + F.col("__n")).cast("long").alias(id_col))
-    )
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    return numbered.select(key, (top + F.col("__n")).cast("long").alias(id_col))
 
 
 def upsert_sectors(sectors: DataFrame, profiles: DataFrame) -> DataFrame:
