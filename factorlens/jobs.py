@@ -26,54 +26,67 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """20-row annualised volatility of adjusted close on every stored price row."""
     return screens.rolling_volatility(_tables(spark, folder))
 
 
 def momentum_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """12-1 month momentum at the latest month, ranked within sector and across the universe."""
     return screens.momentum_screen(_tables(spark, folder))
 
 
 def value_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """P/E and P/B from the latest price and latest reported quarter, sector ranks and P/E quintiles."""
     return screens.value_screen(_tables(spark, folder))
 
 
 def earnings_surprise(spark: SparkSession, folder: str) -> DataFrame:
+    """EPS surprise per security and quarter, trailing four-quarter mean and five-way label."""
     return screens.earnings_surprise(_tables(spark, folder))
 
 
 def sector_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector against universe returns, active and trailing 12-month returns, last 13 months."""
     return screens.sector_attribution(_tables(spark, folder))
 
 
 def composite_factor_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Momentum, value and earnings ranks summed and ranked again; lower is better."""
     return screens.composite_factor_score(_tables(spark, folder))
 
 
 def watchlist_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """One year of rolling volatility for a watch list, the window restarting at the cut-off."""
     return screens.watchlist_volatility(_tables(spark, folder))
 
 
 def band_momentum_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest price of the last month over the highest of a band a year ago, ranked."""
     return screens.band_momentum_screen(_tables(spark, folder))
 
 
 def bounded_value_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Value screen for unrounded P/E between 0 and 100, with P/E quintiles."""
     return screens.bounded_value_screen(_tables(spark, folder))
 
 
 def latest_surprise(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's latest complete earnings quarter with a four-way label."""
     return screens.latest_surprise(_tables(spark, folder))
 
 
 def sector_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector returns compounded from floored daily returns over about 13 months."""
     return screens.sector_returns(_tables(spark, folder))
 
 
 def sector_attribution_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector attribution for every month with prices."""
     return screens.sector_attribution_history(_tables(spark, folder))
 
 
 def sector_compound_return_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector returns compounded from floored daily returns for every month."""
     return screens.sector_compound_return_history(_tables(spark, folder))
 
 
@@ -81,86 +94,107 @@ def sector_compound_return_history(spark: SparkSession, folder: str) -> DataFram
 
 
 def rolling_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """20-row rolling mean, standard deviation and count of non-NULL prices."""
     return reports.rolling_price_stats(_tables(spark, folder))
 
 
 def month_end_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price on each security's last stored date of every month."""
     return reports.month_end_prices(_tables(spark, folder))
 
 
 def intra_month_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Within-month return: last stored price over the first, less one."""
     return reports.intra_month_returns(_tables(spark, folder))
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Return of each stored price against the security's previous stored row."""
     return reports.daily_returns(_tables(spark, folder))
 
 
 def compound_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly returns compounded from floored daily returns."""
     return reports.compound_monthly_returns(_tables(spark, folder))
 
 
 def momentum_history(spark: SparkSession, folder: str) -> DataFrame:
+    """12-1 momentum for every security and stored month."""
     return reports.momentum_history(_tables(spark, folder))
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price on each security's latest stored date, even if NULL."""
     return reports.latest_prices(_tables(spark, folder))
 
 
 def latest_reported_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest quarter with a reported EPS, with EPS and book value per share."""
     return reports.latest_reported_fundamentals(_tables(spark, folder))
 
 
 def latest_positive_eps(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest quarter with a positive EPS."""
     return reports.latest_positive_eps(_tables(spark, folder))
 
 
 def valuation_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """P/E and P/B before any screen's filters."""
     return reports.valuation_ratios(_tables(spark, folder))
 
 
 def latest_trailing_surprise(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean EPS surprise over each security's latest four complete quarters."""
     return reports.latest_trailing_surprise(_tables(spark, folder))
 
 
 def latest_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling volatility on each security's latest stored date."""
     return reports.latest_volatility(_tables(spark, folder))
 
 
 def factor_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per security with its latest volatility, momentum, valuation and surprise."""
     return reports.factor_snapshot(_tables(spark, folder))
 
 
 def surprise_momentum_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest earnings surprise beside band momentum, per ticker in both."""
     return reports.surprise_momentum_crosscheck(_tables(spark, folder))
 
 
 def sector_cumulative_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Running compounded sector return over the months every sector has."""
     return reports.sector_cumulative_returns(_tables(spark, folder))
 
 
 def recent_cumulative_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The last five months of the cumulative sector returns."""
     return reports.recent_cumulative_months(_tables(spark, folder))
 
 
 def sector_return_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-sector matrix of monthly sector returns."""
     return reports.sector_return_matrix(_tables(spark, folder))
 
 
 def sector_heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector-by-month matrix over complete months, one place, half to even."""
     return reports.sector_heatmap_matrix(_tables(spark, folder))
 
 
 def top_band_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten strongest names of the band momentum screen."""
     return reports.top_band_momentum(_tables(spark, folder))
 
 
 def top_bounded_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cheapest names of the bounded value screen."""
     return reports.top_bounded_value(_tables(spark, folder))
 
 
 def top_latest_surprise(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten weakest latest earnings surprises."""
     return reports.top_latest_surprise(_tables(spark, folder))
 
 
@@ -172,22 +206,27 @@ def _feeds(spark: SparkSession, folder: str) -> Feeds:
 
 
 def normalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned profile per symbol with default name, sector and a market-cap tier."""
     return ingest.normalize_profiles(_feeds(spark, folder).profiles)
 
 
 def normalize_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed bars as typed daily rows."""
     return ingest.normalize_price_bars(_feeds(spark, folder).price_bars)
 
 
 def pivot_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Long statement rows pivoted to the six stored line items per symbol and period."""
     return ingest.pivot_statements(_feeds(spark, folder).statements)
 
 
 def align_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly fundamentals rows built from a batch's statements."""
     return ingest.align_statements(_feeds(spark, folder).statements)
 
 
 def normalize_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed estimate rows with a strictly parsed quarter date."""
     return ingest.normalize_earnings(_feeds(spark, folder).earnings)
 
 
@@ -198,24 +237,29 @@ def select_universe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limit_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars within the 24-month history window before the batch date."""
     return ingest.limit_price_history(_feeds(spark, folder).price_bars)
 
 
 def ignored_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch bars whose stored price differs, which first-write-wins leaves out."""
     t = _tables(spark, folder)
     return ingest.ignored_price_revisions(_feeds(spark, folder).price_bars, t.securities, t.daily_prices)
 
 
 def ignored_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch quarters whose stored EPS or revenue differs, which the load leaves out."""
     t = _tables(spark, folder)
     return ingest.ignored_restatements(_feeds(spark, folder).statements, t.securities, t.fundamentals)
 
 
 def validate_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's rule violations, which decide its rejection."""
     return ingest.validate_landed_batch(_feeds(spark, folder), _tables(spark, folder).securities)
 
 
 def validate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every violation of the stored tables' keys, references, tiers and lengths."""
     return maintenance.validate_stored_tables(_tables(spark, folder))
 
 
@@ -239,41 +283,49 @@ def _loaded(spark: SparkSession, folder: str) -> tuple[Store, str]:
 
 
 def load_market_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed batch into the store and report each symbol's outcome."""
     store, batch_id = _loaded(spark, folder)
     return store.read_batch("load_status", batch_id, load.STATUS_SCHEMA)
 
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish the batch whatever a stopped run left, and report table sizes."""
     store = batch_store(spark, folder)
     return load.resume_interrupted_load(_feeds(spark, folder), store, ingest.BATCH_AS_OF)
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows held back per rejected symbol and feed."""
     store, batch_id = _loaded(spark, folder)
     return load.batch_quarantine_report(store, batch_id)
 
 
 def upsert_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sectors table after the batch: new names get new ids."""
     store, batch_id = _loaded(spark, folder)
     return store.table("sectors", upto=batch_id)
 
 
 def upsert_securities(spark: SparkSession, folder: str) -> DataFrame:
+    """The securities table after the batch's type-1 upsert on ticker."""
     store, batch_id = _loaded(spark, folder)
     return store.table("securities", upto=batch_id)
 
 
 def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily prices after the batch: only new (security, date) keys added."""
     store, batch_id = _loaded(spark, folder)
     return store.table("daily_prices", upto=batch_id)
 
 
 def load_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+    """The fundamentals after the batch: only new quarters added."""
     store, batch_id = _loaded(spark, folder)
     return store.table("fundamentals", upto=batch_id)
 
 
 def load_analyst_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The analyst estimates after the batch: only new quarters added."""
     store, batch_id = _loaded(spark, folder)
     return store.table("analyst_estimates", upto=batch_id)
 
@@ -282,11 +334,13 @@ def load_analyst_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact tables rewritten by year and sorted; rows written per year."""
     out = work_dir(spark, "layout", folder_key(folder), new_attempt())
     return maintenance.write_fact_layout(_tables(spark, folder), out)
 
 
 def refresh_all_screens(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven screens run on one version of the tables and written; rows per screen."""
     out = work_dir(spark, "screens", folder_key(folder), new_attempt())
     return maintenance.refresh_all_screens(_tables(spark, folder), out)
 
@@ -301,24 +355,28 @@ def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
 
 
 def stream_load_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars read as a stream into daily prices, new keys only."""
     t = _tables(spark, folder)
     out, checkpoint = _stream_dirs(spark, folder, "price_bars")
     return loaders.stream_load_price_bars(spark, folder, t.securities, t.daily_prices, out, checkpoint)
 
 
 def stream_load_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Earnings read as a stream into analyst estimates, new keys only."""
     t = _tables(spark, folder)
     out, checkpoint = _stream_dirs(spark, folder, "earnings")
     return loaders.stream_load_earnings(spark, folder, t.securities, t.analyst_estimates, out, checkpoint)
 
 
 def stream_load_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements read as a stream into fundamentals, new quarters only."""
     t = _tables(spark, folder)
     out, checkpoint = _stream_dirs(spark, folder, "statements")
     return loaders.stream_load_statements(spark, folder, t.securities, t.fundamentals, out, checkpoint)
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Live latest bar date and close per symbol from the streamed bars."""
     out, checkpoint = _stream_dirs(spark, folder, "latest_prices")
     return loaders.stream_latest_prices(spark, folder, out, checkpoint)
 
@@ -327,12 +385,15 @@ def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than five weekdays between a security's stored prices."""
     return research.price_history_gaps(_tables(spark, folder))
 
 
 def momentum_information_coefficient(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rank correlation of 12-1 momentum with the next month's return."""
     return research.momentum_information_coefficient(_tables(spark, folder))
 
 
 def composite_exposure_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite ranking spread over sectors and market-cap tiers."""
     return research.composite_exposure_by_tier(_tables(spark, folder))
