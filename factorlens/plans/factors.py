@@ -33,10 +33,21 @@ def rolling_volatility_rows(daily_prices: DataFrame, rows: int = ts.ROLLING_ROWS
     )
 
 
-def latest_volatility(daily_prices: DataFrame) -> DataFrame:
-    """Volatility on each security's latest stored date (which may be NULL)."""
-    rows = rolling_volatility_rows(daily_prices)
-    return ts.latest_row(rows, "security_id", "date", ["annualised_vol_pct"])
+def latest_volatility(daily_prices: DataFrame, with_price: bool = False) -> DataFrame:
+    """Volatility on each security's latest stored date (which may be NULL).
+
+    With ``with_price`` the adjusted close of that date comes along as
+    ``current_price``, so a caller needing both reads the prices once.
+    """
+    stats = ts.rolling_stats(price_series(daily_prices))
+    rows = stats.select(
+        "security_id",
+        "date",
+        F.col("adj_close").alias("current_price"),
+        ts.annualised_vol(F.col("rolling_mean"), F.col("rolling_stddev")).alias("annualised_vol_pct"),
+    )
+    values = ["annualised_vol_pct", "current_price"] if with_price else ["annualised_vol_pct"]
+    return ts.latest_row(rows, "security_id", "date", values)
 
 
 def month_end_prices(daily_prices: DataFrame) -> DataFrame:

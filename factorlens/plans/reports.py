@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlens.functions import to_double
+from factorlens.functions import half_up, safe_ratio, to_double
 from factorlens.operators import reshape
 from factorlens.operators import timeseries as ts
 from factorlens.operators.lookups import with_security, with_sector
@@ -94,14 +94,22 @@ def factor_snapshot(t: Tables) -> DataFrame:
     Every factor is an aggregate keyed by ``security_id``, left-joined to the
     securities table, so a missing factor is NULL and no security is dropped.
     """
-    vol = factors.latest_volatility(t.daily_prices).select("security_id", "annualised_vol_pct")
+    # One pass over the prices gives both the latest volatility and the price
+    # the ratios need; a security without a reported quarter gets NULL ratios.
+    latest = factors.latest_volatility(t.daily_prices, with_price=True)
+    reported = factors.latest_reported_fundamentals(t.fundamentals)
+    price_side = latest.join(reported, "security_id", "left").select(
+        "security_id",
+        "annualised_vol_pct",
+        half_up(safe_ratio("current_price", "eps"), 2).alias("pe_ratio"),
+        half_up(safe_ratio("current_price", "book_value_per_share"), 2).alias("pb_ratio"),
+    )
     mom = factors.latest_month_momentum(t.daily_prices).select(
         "security_id", F.round(F.col("momentum_12_1") * 100, 2).alias("momentum_pct")
     )
-    val = factors.valuation_ratios(t.daily_prices, t.fundamentals).select("security_id", "pe_ratio", "pb_ratio")
     earn = factors.latest_trailing_surprise(t.analyst_estimates).select("security_id", "trailing_4q_surprise")
     base = with_sector(t.securities.select("security_id", "ticker", "sector_id", "market_cap_tier"), t.sectors, "left")
-    for part in (vol, mom, val, earn):
+    for part in (price_side, mom, earn):
         base = base.join(part, "security_id", "left")
     return base.select(
         "ticker",
