@@ -1,0 +1 @@
+"""Screens, factor tables, reports, batch loading and maintenance jobs, built on the operators."""

@@ -1,0 +1 @@
+"""Structured Streaming loaders for feeds that arrive as files over time."""
