@@ -397,3 +397,8 @@ def momentum_information_coefficient(spark: SparkSession, folder: str) -> DataFr
 def composite_exposure_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Composite ranking spread over sectors and market-cap tiers."""
     return research.composite_exposure_by_tier(_tables(spark, folder))
+
+
+def sector_rotation_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 3-month sector return, its rank in the month, and the next month's return."""
+    return research.sector_rotation_signal(_tables(spark, folder))

@@ -161,6 +161,24 @@ def band_momentum(daily_prices: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Da
     )
 
 
+def sector_month_returns(t: Tables) -> DataFrame:
+    """Equal-weighted mean of the securities' within-month returns, per sector
+    and month, exact on decimals; securities without a sector are dropped."""
+    monthly = ts.intra_month_returns(price_series(t.daily_prices)).select(
+        "security_id", "month", (safe_ratio("last_price", "first_price") - 1).alias("ret")
+    )
+    named = with_ticker_and_sector(monthly, t.securities, t.sectors)
+    return named.groupBy("sector_name", "month").agg(F.avg("ret").alias("sector_return"))
+
+
+def log_gross(r: Column) -> Column:
+    """``ln(1 + r)``; a gross return <= 0 raises an error rather than being skipped."""
+    gross = r + 1
+    return F.when(gross <= 0, F.raise_error(F.lit("ln of a non-positive gross return"))).otherwise(
+        F.ln(to_double(gross))
+    )
+
+
 def sector_monthly_attribution(t: Tables) -> DataFrame:
     """Equal-weighted sector returns, universe return, active and trailing figures.
 
@@ -169,23 +187,15 @@ def sector_monthly_attribution(t: Tables) -> DataFrame:
     securities. The trailing figure compounds the sector's current and up to
     11 earlier month rows; ``ln`` of a gross return <= 0 raises an error.
     """
-    monthly = ts.intra_month_returns(price_series(t.daily_prices)).select(
-        "security_id", "month", (safe_ratio("last_price", "first_price") - 1).alias("ret")
-    )
-    named = with_ticker_and_sector(monthly, t.securities, t.sectors)
-    sector = named.groupBy("sector_name", "month").agg(F.avg("ret").alias("sector_return"))
+    sector = sector_month_returns(t)
     by_month = Window.partitionBy("month")
     by_sector = Window.partitionBy("sector_name").orderBy("month").rowsBetween(-11, 0)
-    gross = F.col("sector_return") + 1
-    log_gross = F.when(gross <= 0, F.raise_error(F.lit("ln of a non-positive gross sector return"))).otherwise(
-        F.ln(to_double(gross))
-    )
     return sector.select(
         "sector_name",
         "month",
         "sector_return",
         F.avg("sector_return").over(by_month).alias("universe_return"),
-        F.sum(log_gross).over(by_sector).alias("log_sum"),
+        F.sum(log_gross(F.col("sector_return"))).over(by_sector).alias("log_sum"),
     ).select(
         "sector_name",
         "month",

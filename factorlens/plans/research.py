@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlens.functions import to_double
 from factorlens.operators import timeseries as ts
 from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security
@@ -120,3 +121,27 @@ def composite_exposure_by_tier(t: Tables) -> DataFrame:
         )
         .orderBy("sector_name", F.col("market_cap_tier").asc_nulls_last())
     )
+
+
+def sector_rotation_signal(t: Tables, lookback: int = 3) -> DataFrame:
+    """Sector momentum: trailing compounded sector return, its rank, and what followed.
+
+    Per sector and month: the compounded equal-weighted sector return over the
+    month and up to ``lookback - 1`` earlier month rows, its rank among the
+    month's sectors (1 is strongest, NULL last), and the sector's return in
+    the next calendar month when that month has a row. Percentages are
+    rounded half away from zero to 3 places.
+    """
+    sector = factors.sector_month_returns(t)
+    w = Window.partitionBy("sector_name").orderBy("month")
+    trailing = F.exp(F.sum(factors.log_gross(F.col("sector_return"))).over(w.rowsBetween(-(lookback - 1), 0))) - 1
+    nxt = F.when(F.lead("month").over(w) == F.add_months("month", 1), F.lead("sector_return").over(w))
+    signals = sector.select("sector_name", "month", trailing.alias("trailing"), nxt.alias("next_return"))
+    ranked = rank_over(signals, [F.col("trailing").desc_nulls_last()], "signal_rank", by=["month"])
+    return ranked.select(
+        "month",
+        "sector_name",
+        F.round(F.col("trailing") * 100, 3).alias("trailing_return_pct"),
+        "signal_rank",
+        to_double(F.round(F.col("next_return") * 100, 3)).alias("next_month_return_pct"),
+    ).orderBy("month", "signal_rank", "sector_name")
