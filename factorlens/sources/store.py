@@ -163,3 +163,20 @@ class Store:
         """``table``'s folder of the committed attempt of ``batch_id``."""
         attempt = self.committed()[batch_id]
         return self.spark.read.schema(schema).parquet(self.attempt_path(table, batch_id, attempt))
+
+
+def compact(store: Store, folder: str) -> Tables:
+    """Write the store's committed state as plain tables in a new ``folder``.
+
+    The result is a base for a fresh store: every committed batch folded in,
+    one dataset per table (``<folder>/<name>.parquet``), facts ordered by
+    security and date. Nothing in the old store is changed or removed.
+    """
+    spark = store.spark
+    for name, df in store.tables().as_dict().items():
+        out = df
+        if name in FACTS:
+            date_col = schemas.FACT_DATE_COLUMN[name]
+            out = df.repartitionByRange("security_id", date_col).sortWithinPartitions("security_id", date_col)
+        out.write.mode("errorifexists").parquet(os.path.join(folder, f"{name}.parquet"))
+    return Tables.load(spark, folder)

@@ -106,3 +106,16 @@ def test_resume_after_stop_matches_one_run(spark, scratch, data_dir):
         assert counts[name] == getattr(whole.tables(), name).count()
     keys = stopped.tables().daily_prices.groupBy("security_id", "date").count().where("count > 1")
     assert keys.count() == 0
+
+
+def test_compacted_store_is_a_new_base(spark, scratch, data_dir):
+    from factorlens.sources.store import compact
+
+    folder = os.path.join(data_dir, "sf0.001")
+    store = Store(spark, os.path.join(scratch, "store"), folder)
+    load.load_market_batch(Feeds.load(spark, folder), store, AS_OF)
+    compacted = compact(store, os.path.join(scratch, "base"))
+    for name in Tables.__dataclass_fields__:
+        assert sorted_rows(getattr(compacted, name)) == sorted_rows(getattr(store.tables(), name))
+    fresh = Store(spark, os.path.join(scratch, "store2"), os.path.join(scratch, "base"))
+    assert fresh.tables().daily_prices.count() == store.tables().daily_prices.count()
