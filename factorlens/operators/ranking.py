@@ -112,3 +112,35 @@ def ntile_over(
         extra + F.floor((i - big_rows - 1) / small) + 1
     )
     return joined.withColumn(name, bucket.cast("long")).drop(_PART, _LOCAL, _OFFSET, _TOTAL)
+
+
+def ranks_over(
+    df: DataFrame,
+    order: Sequence[Column],
+    outputs: dict[str, Sequence[str]],
+    method: str = "rank",
+) -> DataFrame:
+    """Several ranks of one sort order, from one set of range slices.
+
+    ``outputs`` maps each new column to its grouping columns (empty for the
+    whole input). The input is sliced on the sort order alone, so every row
+    of a group in an earlier slice sorts strictly before the rows of a later
+    one; each rank adds its group's rows from earlier slices, counted per
+    (slice, group). That table has at most (slices x groups) rows, so use this
+    for few groups (sectors); ``rank_over`` handles groups of any number.
+    """
+    if method not in ("rank", "row_number"):
+        raise ValueError(f"unknown rank method {method!r}")
+    sliced = _sliced(df, (), order)
+    local_fn = F.rank() if method == "rank" else F.row_number()
+    out = sliced
+    for name, by in outputs.items():
+        local = Window.partitionBy(_PART, *by).orderBy(*order)
+        out = out.withColumn(f"{_LOCAL}_{name}", local_fn.over(local))
+    for name, by in outputs.items():
+        offsets = _slice_offsets(sliced, by).drop(_TOTAL).withColumnRenamed(_OFFSET, f"{_OFFSET}_{name}")
+        out = _join_offsets(out, offsets, by)
+        out = out.withColumn(name, (F.col(f"{_LOCAL}_{name}") + F.col(f"{_OFFSET}_{name}")).cast("long")).drop(
+            f"{_LOCAL}_{name}", f"{_OFFSET}_{name}"
+        )
+    return out.drop(_PART)

@@ -28,7 +28,7 @@ from factorlens.functions import (
 from factorlens.operators import timeseries as ts
 from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security, with_ticker_and_sector
-from factorlens.operators.ranking import ntile_over, rank_over
+from factorlens.operators.ranking import ntile_over, rank_over, ranks_over
 from factorlens.plans import factors
 from factorlens.plans.factors import DEFAULT_AS_OF
 from factorlens.sources.tables import Tables
@@ -66,8 +66,7 @@ def momentum_screen(t: Tables) -> DataFrame:
         with_ticker_and_sector(factors.latest_month_momentum(t.daily_prices), t.securities, t.sectors, "company_name")
     )
     order = [F.col("momentum_12_1").desc_nulls_first()]
-    ranked = rank_over(mom, order, "sector_rank", by=["sector_id"])
-    ranked = rank_over(ranked, order, "universe_rank")
+    ranked = ranks_over(mom, order, {"sector_rank": ("sector_id",), "universe_rank": ()})
     return ranked.select(
         "ticker",
         "company_name",
@@ -231,8 +230,7 @@ def band_momentum_screen(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     """
     named = materialize(with_ticker_and_sector(factors.band_momentum(t.daily_prices, as_of), t.securities, t.sectors))
     order = [F.col("band_ratio").desc_nulls_first()]
-    ranked = rank_over(named, order, "universe_rank")
-    ranked = rank_over(ranked, order, "sector_rank", by=["sector_id"])
+    ranked = ranks_over(named, order, {"universe_rank": (), "sector_rank": ("sector_id",)})
     return (
         ranked.where(F.col("band_ratio").isNotNull())
         .select(

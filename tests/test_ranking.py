@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from factorlens.operators.ranking import ntile_over, rank_over
+from factorlens.operators.ranking import ntile_over, rank_over, ranks_over
 
 
 def brute_rank(values, desc_nulls_first=True):
@@ -66,3 +66,14 @@ def test_global_rank_moves_only_slice_counts_to_one_partition(spark):
         if "Exchange SinglePartition" in line:
             # Only the per-slice row counts (one row per task) meet in one partition.
             assert "HashAggregate(keys=[__slice" in lines[i + 1]
+
+
+def test_shared_slices_give_the_same_ranks(spark):
+    data = sample(500, 11, hot_group=2)
+    df = spark.createDataFrame(data, "id long, grp long, v long").repartition(5)
+    order = [F.col("v").desc_nulls_first()]
+    both = {r["id"]: (r["u"], r["g"]) for r in ranks_over(df, order, {"u": (), "g": ("grp",)}).collect()}
+    universe = brute_rank([v for _, _, v in data])
+    for i, g, v in data:
+        in_group = brute_rank([w for _, h, w in data if h == g])
+        assert both[i] == (universe[v], in_group[v])
