@@ -10,7 +10,7 @@ from factorlens.sources.tables import Feeds, Tables
 from factorlens.streaming import loaders
 
 
-def land_in_parts(src: str, feed: str, dest: str, parts: int, reverse: bool = False) -> list[str]:
+def land_in_parts(src: str, feed: str, dest: str, parts: int, reverse: bool = False, prefix: str = "part") -> list[str]:
     """Split one feed file into ``parts`` files, as if they arrived over time."""
     table = pq.read_table(os.path.join(src, f"{feed}.parquet"))
     n = table.num_rows
@@ -21,7 +21,7 @@ def land_in_parts(src: str, feed: str, dest: str, parts: int, reverse: bool = Fa
     os.makedirs(dest, exist_ok=True)
     paths = []
     for i, chunk in enumerate(chunks):
-        path = os.path.join(dest, f"part-{i:03d}.parquet")
+        path = os.path.join(dest, f"{prefix}-{i:03d}.parquet")
         pq.write_table(chunk, path)
         paths.append(path)
     return paths
@@ -40,9 +40,8 @@ def test_price_stream_restart_matches_one_pass(spark, scratch, data_dir):
     # First run sees only some files; the second run (a restart) the rest.
     first = loaders.stream_load_price_bars(spark, landing, t.securities, t.daily_prices, out, ck, files_per_trigger=1)
     first.count()
-    land_in_parts(folder, "price_bars", os.path.join(scratch, "more"), 2)
-    for name in os.listdir(os.path.join(scratch, "more")):
-        os.replace(os.path.join(scratch, "more", name), os.path.join(landing, "late-" + name))
+    # More files land after the first run (a resent copy of the feed).
+    land_in_parts(folder, "price_bars", landing, 2, prefix="late")
     final = loaders.stream_load_price_bars(spark, landing, t.securities, t.daily_prices, out, ck, files_per_trigger=2)
     keys = ["security_id", "date"]
     assert final.groupBy(*keys).count().where("count > 1").count() == 0
