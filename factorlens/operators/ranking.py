@@ -144,3 +144,20 @@ def ranks_over(
             f"{_LOCAL}_{name}", f"{_OFFSET}_{name}"
         )
     return out.drop(_PART)
+
+
+def average_rank_over(df: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the ascending rank of ``value`` with ties taking the mean
+    of their places (the ranks Spearman's correlation uses).
+
+    Equal values always share a slice, so a tie's size is counted inside its
+    slice: average rank = lowest place + (tie size - 1) / 2.
+    """
+    order = [F.col(value).asc()]
+    sliced = _sliced(df, by, order)
+    local = Window.partitionBy(_PART, *by).orderBy(*order)
+    tie = Window.partitionBy(_PART, *by, value)
+    ranked = sliced.withColumn(_LOCAL, F.rank().over(local)).withColumn("__tie", F.count(F.lit(1)).over(tie))
+    joined = _join_offsets(ranked, _slice_offsets(sliced, by), by)
+    avg = F.col(_LOCAL) + F.col(_OFFSET) + (F.col("__tie") - 1) / 2
+    return joined.withColumn(name, avg.cast("double")).drop(_PART, _LOCAL, _OFFSET, _TOTAL, "__tie")

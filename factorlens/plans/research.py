@@ -11,7 +11,7 @@ from factorlens.functions import to_double
 from factorlens.operators import timeseries as ts
 from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security
-from factorlens.operators.ranking import rank_over
+from factorlens.operators.ranking import average_rank_over, rank_over
 from factorlens.plans import factors, screens
 from factorlens.sources.tables import Tables
 
@@ -46,22 +46,6 @@ def price_history_gaps(t: Tables, min_missing: int = 5) -> DataFrame:
     )
 
 
-def _average_rank(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Rank of ``value`` within its month, ties taking the mean of their places.
-
-    From two distributed ranks: the lowest place of a tie is its ascending
-    rank, the highest is ``n + 1`` minus its descending rank.
-    """
-    asc = rank_over(df, [F.col(value).asc()], "__asc", by=["month"])
-    both = rank_over(asc, [F.col(value).desc()], "__desc", by=["month"])
-    sizes = df.groupBy("month").agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        both.join(F.broadcast(sizes), "month")
-        .withColumn(name, (F.col("__asc") + F.col("__n") + 1 - F.col("__desc")) / 2)
-        .drop("__asc", "__desc", "__n")
-    )
-
-
 def momentum_information_coefficient(t: Tables) -> DataFrame:
     """Per month, the rank correlation of 12-1 momentum with the next month's return.
 
@@ -90,7 +74,9 @@ def momentum_information_coefficient(t: Tables) -> DataFrame:
             F.col("momentum").isNotNull() & F.col("forward_return").isNotNull()
         )
     )
-    ranked = _average_rank(_average_rank(pairs, "momentum", "momentum_rank"), "forward_return", "return_rank")
+    ranked = average_rank_over(
+        average_rank_over(pairs, "momentum", "momentum_rank", by=["month"]), "forward_return", "return_rank", by=["month"]
+    )
     return (
         ranked.groupBy("month")
         .agg(

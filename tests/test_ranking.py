@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from factorlens.operators.ranking import ntile_over, rank_over, ranks_over
+from factorlens.operators.ranking import average_rank_over, ntile_over, rank_over, ranks_over
 
 
 def brute_rank(values, desc_nulls_first=True):
@@ -77,3 +77,15 @@ def test_shared_slices_give_the_same_ranks(spark):
     for i, g, v in data:
         in_group = brute_rank([w for _, h, w in data if h == g])
         assert both[i] == (universe[v], in_group[v])
+
+
+def test_average_rank_matches_definition(spark):
+    data = sample(400, 13, hot_group=4)
+    rows = [(i, g, v) for i, g, v in data if v is not None]
+    df = spark.createDataFrame(rows, "id long, grp long, v long").repartition(6)
+    got = {r["id"]: r["a"] for r in average_rank_over(df, "v", "a", by=["grp"]).collect()}
+    for i, g, v in rows:
+        values = [w for _, h, w in rows if h == g]
+        below = sum(1 for w in values if w < v)
+        ties = sum(1 for w in values if w == v)
+        assert got[i] == below + (ties + 1) / 2
