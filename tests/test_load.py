@@ -119,3 +119,21 @@ def test_compacted_store_is_a_new_base(spark, scratch, data_dir):
         assert sorted_rows(getattr(compacted, name)) == sorted_rows(getattr(store.tables(), name))
     fresh = Store(spark, os.path.join(scratch, "store2"), os.path.join(scratch, "base"))
     assert fresh.tables().daily_prices.count() == store.tables().daily_prices.count()
+
+
+def test_status_agrees_with_validation_and_deltas(spark, scratch, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    batch = Feeds.load(spark, folder)
+    store = Store(spark, os.path.join(scratch, "store"), folder)
+    status = {r["symbol"]: r for r in load.load_market_batch(batch, store, AS_OF).collect()}
+    before = Tables.load(spark, folder)
+    violations = ingest.validate_landed_batch(batch, before.securities)
+    rejected = {r["symbol"] for r in violations.collect() if r["symbol"] is not None}
+    assert {s for s, r in status.items() if r["status"] == "rejected"} == rejected
+    after = store.tables()
+    new_prices = after.daily_prices.join(before.daily_prices, ["security_id", "date"], "left_anti")
+    per_ticker = {
+        r["ticker"]: r["n"]
+        for r in new_prices.join(after.securities, "security_id").groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert {s: r["prices_added"] for s, r in status.items() if r["prices_added"]} == per_ticker
