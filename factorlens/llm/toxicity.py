@@ -30,7 +30,7 @@ from factorlens.llm.texts import Words, fold_of, text_blocks
 
 MAX_LABELLED = 20_000
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
-WINDOW_WORDS = 8
+WINDOW_WORDS = 4
 SHORTEST, LONGEST = 4, 12
 ORDINARY_STARTS = 1000
 TOXIC_STARTS = 1000
@@ -60,7 +60,7 @@ class Spelling:
         self.codes = (self.prefix & np.uint64(0xFFFF)).astype(np.uint16)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text row, first and last code of each window of up to eight words of one text."""
+        """Text row, first and last code of each window of up to four words of one text."""
         first_word = np.cumsum(self.words.counts) - self.words.counts
         place = np.arange(len(self.starts)) - first_word[self.words.row]
         first = np.flatnonzero(place % WINDOW_WORDS == 0)
