@@ -87,6 +87,33 @@ class Words:
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
+LOWER = np.arange(256, dtype=np.uint64)
+LOWER[65:91] += 32
+STEP = np.uint64(0x9E3779B97F4A7C15)
+PLACE = np.uint64(0xBF58476D1CE4E5B9)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit values spread over all bits; different values stay different."""
+    values = (values ^ (values >> np.uint64(32))) * STEP
+    values = (values ^ (values >> np.uint64(29))) * PLACE
+    return values ^ (values >> np.uint64(32))
+
+
+LETTER_HASH = mixed(LOWER + np.uint64(1))
+
+
+def beginnings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte of the words the hash of its word up to it, with A-Z in lower case; and where each word starts and ends there."""
+    lengths = words.ends - words.starts
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    place = (np.arange(int(lengths.sum())) - np.repeat(starts, lengths)).astype(np.uint64)
+    letters = LETTER_HASH[words.data[words.inside]] * (mixed(place + np.uint64(1)) | np.uint64(1))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters, dtype=np.uint64)))
+    return mixed(total[1:] - np.repeat(total[starts], lengths)), starts, ends
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id's decimal text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlens.llm.quality_classifier import labelled_sample
-from factorlens.llm.texts import Words, fold_of, text_blocks
+from factorlens.llm.texts import Words, beginnings, fold_of, text_blocks
 
 MAX_LABELLED = 20_000
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
@@ -37,26 +37,13 @@ TOXIC_STARTS = 1000
 MIN_SHARE, MIN_DOCUMENTS, MIN_RATIO = 0.01, 3, 20
 GAINS = 64
 
-LOWER = np.arange(256, dtype=np.uint64)
-LOWER[65:91] += 32
-STEP = np.uint64(0x9E3779B97F4A7C15)
-
 
 class Spelling:
     """The words of a block with, for each of their bytes, the hash of the word up to it."""
 
     def __init__(self, texts: pa.Array):
-        self.words = words = Words(texts)
-        lengths = words.ends - words.starts
-        self.ends = np.cumsum(lengths)
-        self.starts = self.ends - lengths
-        place = np.arange(int(lengths.sum())) - np.repeat(self.starts, lengths)
-        letters = (LOWER[words.data[words.inside]] + np.uint64(1)) * STEP
-        letters ^= letters >> np.uint64(29)
-        odd = (place.astype(np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters * odd, dtype=np.uint64)))
-        prefix = (total[1:] - np.repeat(total[self.starts], lengths)) * STEP
-        self.prefix = prefix ^ (prefix >> np.uint64(32))
+        self.words = Words(texts)
+        self.prefix, self.starts, self.ends = beginnings(self.words)
         self.codes = (self.prefix & np.uint64(0xFFFF)).astype(np.uint16)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
