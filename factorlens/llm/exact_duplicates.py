@@ -98,7 +98,7 @@ def hash_huge(texts: DataFrame, chars: int) -> DataFrame:
     hashed = hash_rows(pieces, [*keys, "position"]).groupBy(*keys, "position", *PRINT).count()
 
     @F.udf("struct<length: long, value1: long, value2: long>")
-    def whole(parts: list) -> tuple[int, int, int]:
+    def whole(parts):
         return reduce(combine, ((p["length"], p["value1"], p["value2"]) for p in parts))
 
     joined = hashed.groupBy(*keys).agg(F.max("count").alias("rows"), F.sort_array(F.collect_list(F.struct("position", *PRINT))).alias("parts"))

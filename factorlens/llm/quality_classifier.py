@@ -131,6 +131,16 @@ def score_quality(documents: DataFrame, forest: Forest) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def keep_quality(documents: DataFrame, forest: Forest, least: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``documents`` that score ``least`` or more, with all their columns."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.filter(pa.array(forest.predict(statistics_matrix(block.column("text"))) >= least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality; a fourth of the ids is held out from learning."""
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))

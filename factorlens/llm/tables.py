@@ -23,19 +23,31 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sifted(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column, words: int = FILTER_WORDS) -> DataFrame:
-    """``rows`` without most of those whose key is not in ``wanted``, so that the join that follows moves few of them.
+def key_filter(keys: DataFrame, key: Column, words: int) -> DataFrame:
+    """One bit for each hash value of ``keys``: at most ``words`` rows of 64 bits, whatever the size of ``keys``."""
+    slots = keys.select(F.pmod(F.xxhash64(key), F.lit(words * 64)).alias("_slot"))
+    return slots.groupBy(F.expr("_slot div 64").alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, int(_slot % 64))")).alias("_bits"))
+
 
-    The filter is one bit for each hash value, 64 bits to a row and ``words``
-    rows at most whatever the size of ``wanted``; that bound is why it may be
-    broadcast. No wanted row is lost; the join has to drop the few others.
+def marked(rows: DataFrame, key: Column, keys: DataFrame, keys_key: Column, words: int) -> DataFrame:
+    """``rows`` with ``_maybe``: false only where the key is certainly not in ``keys``.
+
+    The filter's bound is why it may be broadcast; the more keys there are,
+    the more other rows it marks.
     """
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(words * 64))
-    bits = (
-        wanted.select(slot(wanted_key).alias("_slot"))
-        .groupBy(F.expr("_slot div 64").alias("_word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(_slot % 64))")).alias("_bits"))
-    )
-    marked = rows.withColumn("_at", slot(key))
-    found = marked.join(F.broadcast(bits), F.expr("_at div 64 = _word AND (shiftrightunsigned(_bits, int(_at % 64)) & 1) = 1"))
-    return found.drop("_at", "_word", "_bits")
+    at = rows.withColumn("_at", F.pmod(F.xxhash64(key), F.lit(words * 64)))
+    found = at.join(F.broadcast(key_filter(keys, keys_key, words)), F.expr("_at div 64 = _word"), "left")
+    return found.withColumn("_maybe", F.expr("coalesce(shiftrightunsigned(_bits, int(_at % 64)) & 1, 0) = 1")).drop("_at", "_word", "_bits")
+
+
+def sifted(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column, words: int = FILTER_WORDS) -> DataFrame:
+    """``rows`` without most of those whose key is not in ``wanted``, so that the join that follows moves few of them."""
+    return marked(rows, key, wanted, wanted_key, words).where("_maybe").drop("_maybe")
+
+
+def without(documents: DataFrame, dropped: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """``documents`` whose doc_id is not in ``dropped`` (doc_id); only rows that may be are shuffled to find out."""
+    dropped = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
+    seen = marked(documents, F.col("doc_id").cast("long"), dropped, F.col("_dropped"), words)
+    checked = seen.where("_maybe").join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return seen.where("NOT _maybe").unionByName(checked).drop("_maybe")

@@ -36,6 +36,7 @@ ORDINARY_STARTS = 1000
 TOXIC_STARTS = 1000
 MIN_SHARE, MIN_DOCUMENTS, MIN_RATIO = 0.01, 3, 20
 GAINS = 64
+TOXIC_SCORE = 0.5
 
 
 class Spelling:
@@ -186,9 +187,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def keep_ordinary(documents: DataFrame, model: ToxicityModel, most: float = TOXIC_SCORE) -> DataFrame:
+    """The rows of ``documents`` that score under ``most``, with all their columns."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.filter(pa.array(model.score(block.column("text")) < most))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the ids is held out from learning."""
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     scored = score_toxicity(documents, fit_toxicity(documents, labels))
     held_out = fold_of(F.col("doc_id"), HELD_OUT_FOLDS) == HELD_OUT_FOLD
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
