@@ -180,11 +180,14 @@ def fit_languages(documents: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> Langu
         models.languages.append(language)
         models.models.append(CharacterModel.fit(own.gram.to_numpy().astype(np.uint64), own.n.to_numpy()))
 
+    place = {language: i for i, language in enumerate(models.languages)}
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=SCORED_BYTES):
             bits, _ = models.entropies(block.column("text"))
-            own = [models.languages.index(x) for x in block.column("lang").to_pylist()]
-            yield pa.RecordBatch.from_arrays([block.column("lang"), pa.array(bits[np.arange(len(own)), own])], ["lang", "bits"])
+            own = np.array([place.get(x, -1) for x in block.column("lang").to_pylist()])  # texts without letters teach no language
+            row = np.flatnonzero(own >= 0)
+            yield pa.RecordBatch.from_arrays([block.column("lang").take(pa.array(row)), pa.array(bits[row, own[row]])], ["lang", "bits"])
 
     highest = dict(sample.mapInArrow(measure, "lang string, bits double").groupBy("lang").agg(F.percentile_approx("bits", 0.999)).collect())
     sample.unpersist()

@@ -29,7 +29,7 @@ from factorlens.llm.texts import STEP, mixed, text_blocks, text_bytes
 MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 BYTE_WEIGHT = -25.0
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 
 
 class Vocabulary:
@@ -132,7 +132,7 @@ class Lattice:
         start, end, piece = vocabulary.arcs(data, offsets[1:][word])
         own, states = word[start], len(data) + len(words)
         depth = end - offsets[own]
-        order = np.argsort(depth * states + end + own)
+        order = np.argsort(depth * states + end + own, kind="stable")  # arcs into a state stay in order of their length
         self.start, self.piece = (start + own)[order], piece[order]
         end, depth = (end + own)[order], depth[order]
         weight = vocabulary.weights[self.piece]
@@ -148,8 +148,12 @@ class Lattice:
             summed = np.add.reduceat(scaled, heads[i:j] - a)
             total[end[heads[i:j]]] = most + np.log(summed)
             share[a:b] = scaled / np.repeat(summed, arcs[i:j])
-        upto = np.cumsum(share)
-        self.upto = upto - np.repeat(upto[heads] - share[heads], arcs)
+        # Summed state by state, so that rounding does not depend on what else is in the block.
+        self.upto, more, rank = share, np.flatnonzero(arcs > 1), 1
+        while len(more):
+            share[heads[more] + rank] += share[heads[more] + rank - 1]
+            rank += 1
+            more = more[arcs[more] > rank]
         self.upto[heads + arcs - 1] = np.inf  # the last arc takes what rounding leaves
         self.head = np.zeros(states, dtype=np.int64)
         self.head[end[heads]] = heads

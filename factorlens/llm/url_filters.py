@@ -59,5 +59,5 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     joined = looked_up.join(validity(entries), "domain", "left").withColumn("rank", in_force)
     match = F.when(F.col("rank").isNotNull(), F.struct(F.length("domain").alias("length"), "rank", "domain"))
     best = joined.groupBy("page_id").agg(F.max("host").alias("host"), F.max(match).alias("best"))
-    action = F.element_at(F.array(*map(F.lit, ACTIONS)), F.col("best.rank").cast("int"))
+    action = F.coalesce(*(F.when(F.col("best.rank") == i, action) for i, action in enumerate(ACTIONS, start=1)))
     return best.select("page_id", "host", F.col("best.domain").alias("matched"), action.alias("action"), (F.coalesce("best.rank", F.lit(0)) < 3).alias("kept"))
