@@ -2,13 +2,16 @@
 
 These are the entry points a scheduler or an interactive session calls. Each reads the
 stored tables (and, for loader jobs, the landed feeds) from ``folder`` and
-returns the lazy result DataFrame; nothing runs until the caller acts on it.
-Screens that look back from "today" use the default ``as_of`` of their
-module; call the functions in :mod:`factorlens.plans` directly to pass another.
+returns the result as a DataFrame. Most run when the caller acts on it; the
+ranked screens, the loads and the streams run Spark jobs while they are built.
+Screens that look back from a day take ``AS_OF`` and loads ``BATCH_AS_OF``; call
+the functions in :mod:`factorlens.plans` directly to pass another day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorlens.plans import ingest, load, maintenance, reports, research, screens
@@ -17,6 +20,9 @@ from factorlens.session import folder_key, work_dir
 from factorlens.sources.store import Store, new_attempt
 from factorlens.sources.tables import Feeds, Tables
 
+AS_OF = dt.date(2026, 9, 30)
+BATCH_AS_OF = dt.date(2026, 12, 31)
+
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables.load(spark, folder)
@@ -47,7 +53,7 @@ def earnings_surprise(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Sector against universe returns, active and trailing 12-month returns, last 13 months."""
-    return screens.sector_attribution(_tables(spark, folder))
+    return screens.sector_attribution(_tables(spark, folder), AS_OF)
 
 
 def composite_factor_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +63,12 @@ def composite_factor_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def watchlist_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """One year of rolling volatility for a watch list, the window restarting at the cut-off."""
-    return screens.watchlist_volatility(_tables(spark, folder))
+    return screens.watchlist_volatility(_tables(spark, folder), AS_OF)
 
 
 def band_momentum_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Highest price of the last month over the highest of a band a year ago, ranked."""
-    return screens.band_momentum_screen(_tables(spark, folder))
+    return screens.band_momentum_screen(_tables(spark, folder), AS_OF)
 
 
 def bounded_value_screen(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +83,7 @@ def latest_surprise(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Sector returns compounded from floored daily returns over about 13 months."""
-    return screens.sector_returns(_tables(spark, folder))
+    return screens.sector_returns(_tables(spark, folder), AS_OF)
 
 
 def sector_attribution_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,32 +166,32 @@ def factor_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def surprise_momentum_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
     """Latest earnings surprise beside band momentum, per ticker in both."""
-    return reports.surprise_momentum_crosscheck(_tables(spark, folder))
+    return reports.surprise_momentum_crosscheck(_tables(spark, folder), AS_OF)
 
 
 def sector_cumulative_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Running compounded sector return over the months every sector has."""
-    return reports.sector_cumulative_returns(_tables(spark, folder))
+    return reports.sector_cumulative_returns(_tables(spark, folder), AS_OF)
 
 
 def recent_cumulative_months(spark: SparkSession, folder: str) -> DataFrame:
     """The last five months of the cumulative sector returns."""
-    return reports.recent_cumulative_months(_tables(spark, folder))
+    return reports.recent_cumulative_months(_tables(spark, folder), AS_OF)
 
 
 def sector_return_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Month-by-sector matrix of monthly sector returns."""
-    return reports.sector_return_matrix(_tables(spark, folder))
+    return reports.sector_return_matrix(_tables(spark, folder), AS_OF)
 
 
 def sector_heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sector-by-month matrix over complete months, one place, half to even."""
-    return reports.sector_heatmap_matrix(_tables(spark, folder))
+    return reports.sector_heatmap_matrix(_tables(spark, folder), AS_OF)
 
 
 def top_band_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """The ten strongest names of the band momentum screen."""
-    return reports.top_band_momentum(_tables(spark, folder))
+    return reports.top_band_momentum(_tables(spark, folder), AS_OF)
 
 
 def top_bounded_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +244,7 @@ def select_universe(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Bars within the 24-month history window before the batch date."""
-    return ingest.limit_price_history(_feeds(spark, folder).price_bars)
+    return ingest.limit_price_history(_feeds(spark, folder).price_bars, BATCH_AS_OF)
 
 
 def ignored_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,32 +272,48 @@ def validate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
 # Landed batch: loading into a versioned store.
 
 
-def batch_store(spark: SparkSession, folder: str) -> Store:
+def batch_store(spark: SparkSession, folder: str, location: str | None = None) -> Store:
     """The versioned store that batches landed in ``folder`` load into.
 
-    Its base is the tables in ``folder``; its own folder sits under the shared
-    work folder, keyed by the input folder.
+    Its base is the tables in ``folder``. ``location`` is the store's own
+    folder; name one to go on with the store in later sessions. Without it,
+    the store belongs to this run.
     """
-    return Store(spark, work_dir(spark, "store", folder_key(folder)), folder)
-
-
-def _loaded(spark: SparkSession, folder: str) -> tuple[Store, str]:
-    store = batch_store(spark, folder)
-    batch_id = load.batch_id_for(ingest.BATCH_AS_OF)
-    load.load_market_batch(_feeds(spark, folder), store, ingest.BATCH_AS_OF, batch_id)
+    return Store(spark, location or work_dir(spark, "store", folder_key(folder)), folder)
+
+
+def _loaded(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = BATCH_AS_OF,
+    location: str | None = None,
+    tickers: list[str] | None = None,
+) -> tuple[Store, str]:
+    store, feeds = batch_store(spark, folder, location), _feeds(spark, folder)
+    if tickers is not None:
+        feeds = load.only_tickers(feeds, tickers)
+    batch_id = load.batch_id_for(feeds, as_of)
+    load.load_market_batch(feeds, store, as_of, batch_id)
     return store, batch_id
 
 
-def load_market_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landed batch into the store and report each symbol's outcome."""
-    store, batch_id = _loaded(spark, folder)
+def load_market_batch(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = BATCH_AS_OF,
+    location: str | None = None,
+    tickers: list[str] | None = None,
+) -> DataFrame:
+    """Load the landed batch of the date ``as_of``, or its rows of ``tickers``, and report each symbol's outcome."""
+    store, batch_id = _loaded(spark, folder, as_of, location, tickers)
     return store.read_batch("load_status", batch_id, load.STATUS_SCHEMA)
 
 
-def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Finish the batch whatever a stopped run left, and report table sizes."""
-    store = batch_store(spark, folder)
-    return load.resume_interrupted_load(_feeds(spark, folder), store, ingest.BATCH_AS_OF)
+def resume_interrupted_load(
+    spark: SparkSession, folder: str, as_of: dt.date = BATCH_AS_OF, location: str | None = None
+) -> DataFrame:
+    """Finish the batch whatever a stopped run left in ``location``, and report table sizes."""
+    return load.resume_interrupted_load(_feeds(spark, folder), batch_store(spark, folder, location), as_of)
 
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +364,7 @@ def write_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_all_screens(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven screens run on one version of the tables and written; rows per screen."""
     out = work_dir(spark, "screens", folder_key(folder), new_attempt())
-    return maintenance.refresh_all_screens(_tables(spark, folder), out)
+    return maintenance.refresh_all_screens(_tables(spark, folder), out, AS_OF)
 
 
 # Streams: each reads its feed from ``folder`` as a stream and keeps its

@@ -10,7 +10,6 @@ time by adaptive execution) and joined by a shuffle beyond that.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def with_security(df: DataFrame, securities: DataFrame, *cols: str) -> DataFrame:
@@ -25,7 +24,7 @@ def with_sector(df: DataFrame, sectors: DataFrame, how: str = "inner") -> DataFr
     The default inner join drops securities without a sector (NULL id, or an
     id that names no sector), as every sector-aware screen does.
     """
-    names = F.broadcast(sectors.select("sector_id", "sector_name"))
+    names = sectors.select("sector_id", "sector_name")
     return df.join(names, "sector_id", how)
 
 

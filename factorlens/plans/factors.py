@@ -16,7 +16,6 @@ from factorlens.operators import timeseries as ts
 from factorlens.operators.lookups import with_ticker_and_sector
 from factorlens.sources.tables import Tables
 
-DEFAULT_AS_OF = dt.date(2026, 9, 30)
 
 
 def price_series(daily_prices: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def latest_trailing_surprise(analyst_estimates: DataFrame) -> DataFrame:
     )
 
 
-def band_momentum(daily_prices: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def band_momentum(daily_prices: DataFrame, as_of: dt.date) -> DataFrame:
     """Highest price in the last month over the highest in a band a year ago.
 
     Bands are inclusive and use clamped month arithmetic. Only rows inside
@@ -152,7 +151,7 @@ def band_momentum(daily_prices: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Da
     p = F.col("adj_close")
     banded = (
         price_series(daily_prices)
-        .where(F.col("date").between(lo, hi))
+        .where(recent | base)
         .groupBy("security_id")
         .agg(F.max(F.when(recent, p)).alias("recent_high"), F.max(F.when(base, p)).alias("base_high"))
     )

@@ -27,7 +27,6 @@ from factorlens.functions import book_value_per_share, half_up, market_cap_tier,
 from factorlens.sources import schemas
 from factorlens.sources.tables import Feeds
 
-BATCH_AS_OF = dt.date(2026, 12, 31)
 HISTORY_MONTHS = 24
 UNKNOWN_SECTOR = "Unknown"
 
@@ -126,15 +125,18 @@ def normalize_price_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def prices_fit() -> Column:
+    """Whether the four prices of a landed bar fit their stored type."""
+    price = schemas.PRICE.simpleString()
+    first, *others = (_fits(F.col(c), price) for c in ("open", "high", "low", "close"))
+    for fits in others:
+        first = first & fits
+    return first
+
+
 def bars_fit(bars: DataFrame) -> Column:
     """Whether every measure of a landed bar fits its stored type."""
-    price = schemas.PRICE.simpleString()
-    fits = [_fits(F.col(c), price) for c in ("open", "high", "low", "close")]
-    fits.append(_fits(F.col("volume"), "bigint"))
-    out = fits[0]
-    for f in fits[1:]:
-        out = out & f
-    return out
+    return prices_fit() & _fits(F.col("volume"), "bigint")
 
 
 def select_universe(feed: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def sector_tickers(securities: DataFrame, sector_id: int) -> DataFrame:
     return securities.where(F.col("sector_id") == sector_id).select("ticker")
 
 
-def limit_price_history(bars: DataFrame, as_of: dt.date = BATCH_AS_OF, months: int = HISTORY_MONTHS) -> DataFrame:
+def limit_price_history(bars: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS) -> DataFrame:
     """Bars dated on or after ``as_of - months`` (clamped); no upper bound."""
     return bars.where(F.to_date("ts") >= months_before(as_of, months))
 

@@ -10,15 +10,16 @@ The steps, all as Spark jobs over the whole batch at once:
 4. append to each fact table only the keys it lacks (first write wins);
 5. write the per-symbol status, which commits the batch.
 
-Each step writes only folders named by the batch id and reads only the state
-committed before the batch (see :class:`factorlens.sources.store.Store`), so
-rerunning a batch that stopped anywhere completes it exactly, and rerunning a
-committed batch changes nothing.
+Each step writes only folders of its own attempt and reads only what was
+committed before (see :class:`factorlens.sources.store.Store`), so rerunning a
+batch that stopped anywhere completes it exactly, and rerunning a committed
+batch changes nothing. Batches may come in any order of their dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,19 @@ VIOLATIONS = "violations"
 QUARANTINE = "quarantine"
 
 
-def batch_id_for(as_of: dt.date) -> str:
-    return as_of.isoformat()
+def batch_id_for(feeds: Feeds, as_of: dt.date) -> str:
+    """The batch's date and a digest of its rows: the same batch has the same id, another one of that date does not."""
+    digests = []
+    for name in ingest.FEED_NAMES:
+        feed = getattr(feeds, name)
+        hashed = F.xxhash64(*feed.columns).cast("decimal(38,0)")
+        digests.append(str(tuple(feed.agg(F.count(F.lit(1)), F.sum(hashed)).first())))
+    return f"{as_of.isoformat()}-{hashlib.sha1(' '.join(digests).encode()).hexdigest()[:12]}"
+
+
+def only_tickers(feeds: Feeds, tickers: list[str]) -> Feeds:
+    """The rows of a batch whose symbol is one of ``tickers``."""
+    return Feeds(**{name: getattr(feeds, name).where(F.col("symbol").isin(tickers)) for name in ingest.FEED_NAMES})
 
 
 # Dimension upserts.
@@ -121,7 +133,7 @@ def _with_security_id(rows: DataFrame, securities: DataFrame) -> DataFrame:
 
 
 def new_price_rows(
-    bars: DataFrame, securities: DataFrame, stored: DataFrame, as_of: dt.date = ingest.BATCH_AS_OF
+    bars: DataFrame, securities: DataFrame, stored: DataFrame, as_of: dt.date
 ) -> DataFrame:
     """Normalised bars of the history window whose (security_id, date) is not stored."""
     lo = months_before(as_of, ingest.HISTORY_MONTHS)
@@ -175,17 +187,17 @@ def _added_per_symbol(delta: DataFrame, securities: DataFrame, name: str) -> Dat
     return delta.join(ids, "security_id").groupBy("symbol").agg(F.count(F.lit(1)).alias(name))
 
 
-def load_market_batch(
-    feeds: Feeds, store: Store, as_of: dt.date = ingest.BATCH_AS_OF, batch_id: str | None = None
-) -> DataFrame:
+def load_market_batch(feeds: Feeds, store: Store, as_of: dt.date, batch_id: str | None = None) -> DataFrame:
     """Load one batch into ``store`` and return its per-symbol status.
 
     A committed batch is not loaded again: its status is returned as written.
+    A batch is known by ``batch_id``, or else by its date and rows.
     """
-    batch_id = batch_id or batch_id_for(as_of)
+    batch_id = batch_id or batch_id_for(feeds, as_of)
     if store.is_committed(batch_id):
         return store.read_batch(STATUS, batch_id, STATUS_SCHEMA)
-    prior = store.tables(before=batch_id)
+    store = store.next_attempt()
+    prior = store.tables()
 
     violations = store.write_batch(ingest.validate_landed_batch(feeds, prior.securities), VIOLATIONS, batch_id)
     rejected = ingest.rejected_symbols(violations)
@@ -251,16 +263,12 @@ def table_counts(tables: Tables) -> DataFrame:
     return out
 
 
-def resume_interrupted_load(
-    feeds: Feeds, store: Store, as_of: dt.date = ingest.BATCH_AS_OF, batch_id: str | None = None
-) -> DataFrame:
+def resume_interrupted_load(feeds: Feeds, store: Store, as_of: dt.date, batch_id: str | None = None) -> DataFrame:
     """Finish a batch that stopped part-way and report the tables' row counts.
 
-    Whatever the stopped run left is either overwritten (its own batch
-    folders) or ignored (it never committed), so the result equals one
-    uninterrupted run.
+    What the stopped run left was never committed and is not read, so the
+    result equals one uninterrupted run.
     """
-    batch_id = batch_id or batch_id_for(as_of)
     load_market_batch(feeds, store, as_of, batch_id)
     return table_counts(store.tables())
 

@@ -147,7 +147,7 @@ SCREENS = (
 )
 
 
-def refresh_all_screens(t: Tables, root: str, as_of: dt.date = screens.DEFAULT_AS_OF) -> DataFrame:
+def refresh_all_screens(t: Tables, root: str, as_of: dt.date) -> DataFrame:
     """Run the eleven screens on one version of the tables and write each
     under a new folder ``root``.
 

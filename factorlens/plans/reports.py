@@ -18,7 +18,6 @@ from factorlens.operators import reshape
 from factorlens.operators import timeseries as ts
 from factorlens.operators.lookups import with_security, with_sector
 from factorlens.plans import factors, screens
-from factorlens.plans.factors import DEFAULT_AS_OF
 from factorlens.sources.tables import Tables
 
 
@@ -123,7 +122,7 @@ def factor_snapshot(t: Tables) -> DataFrame:
     )
 
 
-def surprise_momentum_crosscheck(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def surprise_momentum_crosscheck(t: Tables, as_of: dt.date) -> DataFrame:
     """Latest earnings surprise beside band momentum, for tickers in both."""
     surprise = screens.latest_surprise(t).select("ticker", "sector_name", "fiscal_quarter", "surprise_pct", "outcome")
     momentum = screens.band_momentum_screen(t, as_of).select("ticker", "momentum_pct", "universe_rank")
@@ -132,7 +131,7 @@ def surprise_momentum_crosscheck(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> D
     )
 
 
-def sector_cumulative_returns(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sector_cumulative_returns(t: Tables, as_of: dt.date) -> DataFrame:
     """Running compounded sector return over the months every sector has."""
     monthly = screens.sector_returns(t, as_of)
     kept = reshape.complete_months(monthly, "month", "sector_name")
@@ -143,7 +142,7 @@ def sector_cumulative_returns(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> Data
     ).orderBy("month", "sector_name")
 
 
-def recent_cumulative_months(t: Tables, as_of: dt.date = DEFAULT_AS_OF, months: int = 5) -> DataFrame:
+def recent_cumulative_months(t: Tables, as_of: dt.date, months: int = 5) -> DataFrame:
     """The last ``months`` months of the cumulative sector series."""
     cumulative = sector_cumulative_returns(t, as_of)
     recent = reshape.latest_keys(cumulative, "month", months)
@@ -154,13 +153,13 @@ def recent_cumulative_months(t: Tables, as_of: dt.date = DEFAULT_AS_OF, months:
     )
 
 
-def sector_return_matrix(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sector_return_matrix(t: Tables, as_of: dt.date) -> DataFrame:
     """Month by sector: one row per month, one column per sector name."""
     monthly = screens.sector_returns(t, as_of)
     return reshape.pivot_wide(monthly, "month", "sector_name", "monthly_return_pct").orderBy("month")
 
 
-def sector_heatmap_matrix(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sector_heatmap_matrix(t: Tables, as_of: dt.date) -> DataFrame:
     """Sector by month over complete months, rounded to one place, half to even."""
     monthly = reshape.complete_months(screens.sector_returns(t, as_of), "month", "sector_name")
     cells = monthly.select(
@@ -169,7 +168,7 @@ def sector_heatmap_matrix(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
     return reshape.pivot_wide(cells, "sector_name", "month", "v").orderBy("sector_name")
 
 
-def top_band_momentum(t: Tables, as_of: dt.date = DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+def top_band_momentum(t: Tables, as_of: dt.date, n: int = 10) -> DataFrame:
     return screens.band_momentum_screen(t, as_of).limit(n)
 
 

@@ -30,7 +30,6 @@ from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security, with_ticker_and_sector
 from factorlens.operators.ranking import ntile_over, rank_over, ranks_over
 from factorlens.plans import factors
-from factorlens.plans.factors import DEFAULT_AS_OF
 from factorlens.sources.tables import Tables
 
 
@@ -139,7 +138,7 @@ def _attribution_sort(df: DataFrame) -> DataFrame:
     )
 
 
-def sector_attribution(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sector_attribution(t: Tables, as_of: dt.date) -> DataFrame:
     """Monthly sector, universe, active and trailing returns for the last 13 months.
 
     Everything is computed over the whole history first, so the trailing
@@ -206,7 +205,7 @@ def watchlist_securities(securities: DataFrame, tickers: Sequence[str] | None =
 
 
 def watchlist_volatility(
-    t: Tables, as_of: dt.date = DEFAULT_AS_OF, tickers: Sequence[str] | None = None
+    t: Tables, as_of: dt.date, tickers: Sequence[str] | None = None
 ) -> DataFrame:
     """One year of 20-row volatility for a watch list.
 
@@ -221,7 +220,7 @@ def watchlist_volatility(
     return _volatility_by_ticker(kept, "vol_pct")
 
 
-def band_momentum_screen(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def band_momentum_screen(t: Tables, as_of: dt.date) -> DataFrame:
     """Band momentum ranked in universe and sector.
 
     Ranks use the unrounded ratio, descending with NULL first; a zero base
@@ -291,7 +290,7 @@ def latest_surprise(t: Tables) -> DataFrame:
     )
 
 
-def sector_returns(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sector_returns(t: Tables, as_of: dt.date) -> DataFrame:
     """Sector returns compounded from floored daily returns, about 13 months.
 
     Price rows before ``as_of - 14 months`` are cut before daily returns are

@@ -66,4 +66,4 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 def folder_key(folder: str) -> str:
     """A short stable name for an input folder, to keep its outputs apart."""
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return hashlib.sha1((folder if ":/" in folder else os.path.abspath(folder)).encode()).hexdigest()[:12]

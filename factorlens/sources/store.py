@@ -13,23 +13,23 @@ rewrites what it reads and never deletes anything. Every run of a batch is an
 
 An attempt is committed once its status folder is complete (Spark's
 ``_SUCCESS`` marker). ``base`` is the folder of the tables as they were
-before any batch (read only). The state *before* batch ``b`` is the base plus
-every committed batch with a smaller id: the latest committed dimension
-versions and the union of the committed fact deltas. An attempt computes
-everything from that earlier state, so an attempt that stopped part-way is
-finished by running the batch again (a new attempt yields identical ids and
-rows), the stopped attempt's folders are simply never read, and a reader
-never sees an uncommitted batch.
-
-Batch ids sort as strings; the loader uses the batch date (``YYYY-MM-DD``).
-Listing committed attempts touches one small marker per batch, never data.
+before any batch (read only). Attempt ids start with a number above that of
+every batch committed before, so they sort by commit: a batch is computed from
+the base plus *every* batch committed so far, whatever their dates, and a late
+batch sees the ids and keys of newer ones. An attempt that stopped part-way is
+finished by running the batch again; the stopped attempt's folders are simply
+never read, and a reader never sees an uncommitted batch. One load runs at a
+time.
+
+Batch ids are names, such as a date with a digest of the batch's rows. Listing
+committed attempts touches one small marker per batch, never data.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,6 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file and not a folder."""
+    p, fs = _fs(spark, path)
+    return fs.getFileStatus(p).isFile()
+
+
 def new_attempt() -> str:
     return uuid.uuid4().hex
 
@@ -114,8 +120,14 @@ class Store:
     def is_committed(self, batch_id: str) -> bool:
         return batch_id in self.committed()
 
-    def committed_ids(self) -> list[str]:
-        return sorted(self.committed())
+    def history(self) -> list[tuple[str, str]]:
+        """(batch id, attempt id) of every committed batch in the order of their commits."""
+        return sorted(self.committed().items(), key=lambda item: item[1])
+
+    def next_attempt(self) -> Store:
+        """This store with an attempt id that sorts after all committed ones."""
+        last = max((int(attempt.split("-")[0]) for _, attempt in self.history()), default=0)
+        return replace(self, attempt=f"{last + 1:08d}-{new_attempt()}")
 
     def attempt_path(self, table: str, batch_id: str, attempt: str) -> str:
         return self.path(table, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}")
@@ -124,36 +136,33 @@ class Store:
         """This attempt's folder of ``table`` for ``batch_id``."""
         return self.attempt_path(table, batch_id, self.attempt)
 
-    def _committed_before(self, before: str | None) -> list[tuple[str, str]]:
-        done = self.committed()
-        return [(b, done[b]) for b in sorted(done) if before is None or b < before]
-
-    def _latest_dimension(self, table: str, before: str | None) -> DataFrame:
-        for batch_id, attempt in reversed(self._committed_before(before)):
+    def _latest_dimension(self, table: str, batches: list[tuple[str, str]]) -> DataFrame:
+        for batch_id, attempt in reversed(batches):
             path = self.attempt_path(table, batch_id, attempt)
             if path_exists(self.spark, path):
                 return self.spark.read.schema(schemas.STORED[table]).parquet(path)
         return scan_table(self.spark, self.base, table)
 
-    def _facts(self, table: str, before: str | None) -> DataFrame:
+    def _facts(self, table: str, batches: list[tuple[str, str]]) -> DataFrame:
         base = scan_table(self.spark, self.base, table)
-        paths = [self.attempt_path(table, b, a) for b, a in self._committed_before(before)]
+        paths = [self.attempt_path(table, b, a) for b, a in batches]
         paths = [p for p in paths if path_exists(self.spark, p)]
         if not paths:
             return base
         return base.unionByName(self.spark.read.schema(schemas.STORED[table]).parquet(*paths))
 
-    def tables(self, before: str | None = None) -> Tables:
-        """The stored tables after every committed batch earlier than ``before``
-        (all committed batches when ``before`` is None)."""
-        parts = {t: self._latest_dimension(t, before) for t in DIMENSIONS}
-        parts.update({t: self._facts(t, before) for t in FACTS})
+    def tables(self, upto: str | None = None) -> Tables:
+        """The stored tables after every committed batch, or after ``upto`` and those committed before it."""
+        batches = self.history()
+        if upto is not None:
+            batches = batches[: [b for b, _ in batches].index(upto) + 1]
+        parts = {t: self._latest_dimension(t, batches) for t in DIMENSIONS}
+        parts.update({t: self._facts(t, batches) for t in FACTS})
         return Tables(**parts)
 
     def table(self, name: str, upto: str | None = None) -> DataFrame:
-        """One table after every committed batch up to and including ``upto``."""
-        before = None if upto is None else upto + "\0"
-        return getattr(self.tables(before), name)
+        """One table after every committed batch, or up to ``upto``."""
+        return getattr(self.tables(upto), name)
 
     def write_batch(self, df: DataFrame, table: str, batch_id: str) -> DataFrame:
         """Write this attempt's folder of ``table`` for ``batch_id`` and read it back."""

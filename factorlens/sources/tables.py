@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlens.sources import schemas
 
@@ -92,13 +93,19 @@ class Feeds:
 def conform_table(df: DataFrame, name: str) -> DataFrame:
     """Select a stored table's declared columns, in order, with its types.
 
-    Decimals round to their scale; a value that does not fit its type
-    becomes NULL rather than failing the job (``try_cast``); rows that break
+    Decimals round to their scale. A value that does not fit its type fails
+    the job and names the column, so none is lost unnoticed; rows that break
     the table's rules are listed by
     :func:`factorlens.plans.maintenance.validate_stored_tables`.
     """
-    fields = schemas.STORED[name].fields
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+
+    def fitted(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        cast = value.try_cast(field.dataType)
+        message = F.concat(F.lit(f"{name}.{field.name} does not fit {field.dataType.simpleString()}: "), value.cast("string"))
+        return F.when(value.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast).alias(field.name)
+
+    return df.select(*map(fitted, schemas.STORED[name].fields))
 
 
 def export_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from factorlens.plans import ingest
 from factorlens.sources import schemas
-from factorlens.sources.store import complete_attempts, new_attempt, write_once
+from factorlens.sources.store import complete_attempts, is_file, new_attempt, path_exists, write_once
 
 EPOCH = "epoch"
 STREAM_PRICE_FLOOR = dt.date(2024, 12, 31)
@@ -39,14 +39,21 @@ def read_feed_stream(spark: SparkSession, source: str, feed: str, files_per_trig
     """Stream a landed feed.
 
     ``source`` is either a folder that files of this feed land in, or a folder
-    of tables holding ``<feed>.parquet`` as a single file (matched by name).
+    of tables that holds ``<feed>.parquet``, a file or a dataset folder, on any
+    file system that Spark reads. A folder of tables without this feed is an
+    error, as is a folder that does not exist.
     """
     reader = spark.readStream.schema(schemas.FEEDS[feed])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     single = os.path.join(source, f"{feed}.parquet")
-    if os.path.isfile(single):
-        return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(source)
+    if path_exists(spark, single):
+        if is_file(spark, single):
+            return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(source)
+        return reader.parquet(single)
+    others = [name for name in (*schemas.FEEDS, *schemas.STORED) if path_exists(spark, os.path.join(source, f"{name}.parquet"))]
+    if others or not path_exists(spark, source):
+        raise FileNotFoundError(f"no feed {feed} in {source}")
     return reader.parquet(source)
 
 
@@ -86,7 +93,9 @@ def _append_new_keys(
     """Append one row per new key of ``candidates`` (keyed by symbol) as this epoch's folder.
 
     Copies collapse to one row per (symbol, key) map-side before the join
-    that maps symbols to ``security_id``, so a hot symbol stays small.
+    that maps symbols to ``security_id``, so a hot symbol stays small. Only
+    stored rows and earlier epochs' rows in the micro-batch's own date range
+    are read, so the work does not grow with the history.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
     by_symbol = ["symbol"] + [k for k in keys if k != "security_id"]
@@ -97,10 +106,13 @@ def _append_new_keys(
         .join(ids, "symbol")
         .drop("symbol")
     )
-    seen = stored.select(*keys)
+    day = next(k for k in keys if k != "security_id")
+    first, last = candidates.agg(F.min(day), F.max(day)).first()
+    in_range = F.col(day).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    seen = stored.where(in_range).select(*keys)
     earlier = _epochs(spark, out, schema, before=epoch)
     if earlier is not None:
-        seen = seen.unionByName(earlier.select(*keys))
+        seen = seen.unionByName(earlier.where(in_range).select(*keys))
     fresh = one.join(seen, keys, "left_anti").select(*[f.name for f in schema.fields])
     write_once(fresh, _epoch_folder(out, epoch))
 
@@ -125,14 +137,14 @@ def stream_load_price_bars(
     """Append streamed bars to ``daily_prices`` where (security_id, date) is new.
 
     Bars are normalised, kept from ``since`` on, matched to ``security_id`` by
-    exact ticker; unmatched bars and bars with a value outside the stored
-    types are dropped. Runs every available file, then returns the loaded
-    table.
+    exact ticker; unmatched bars and bars with a price outside the stored
+    type are dropped, and a volume outside its type becomes NULL. Runs every
+    available file, then returns the loaded table.
     """
     ids = securities.select(F.col("ticker").alias("symbol"), "security_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        kept = batch.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & ingest.bars_fit(batch))
+        kept = batch.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & ingest.prices_fit())
         rows = ingest.normalize_price_bars(kept).where(F.col("date") >= F.lit(since))
         _append_new_keys(spark, rows, ids, daily_prices, out, schemas.DAILY_PRICES, ["security_id", "date"], epoch)
 
@@ -188,17 +200,17 @@ def stream_load_statements(
     of its symbol (balance items seen in any period, largest value of a
     cell), which may arrive in any later micro-batch. So each micro-batch
     stages its raw rows (``staged/epoch=<id>``), then re-aligns the symbols it
-    touched over all rows staged so far and rewrites the added quarters as a
-    new version (``added/epoch=<id>``): earlier additions of untouched symbols
-    are carried over, touched symbols are replaced. The latest version is a
-    pure function of all rows arrived, so the result does not depend on how
-    the rows were split into micro-batches.
+    touched over all rows staged so far and writes the quarters of these
+    symbols only (``added/epoch=<id>``); a symbol left without any has one row
+    without a quarter. Readers take each symbol's latest epoch, which is a pure
+    function of all its rows, so the result does not depend on how the rows
+    were split into micro-batches.
     """
     ids = securities.select(F.col("ticker").alias("symbol"), "security_id")
     staged_dir = os.path.join(out, "staged")
     added_dir = os.path.join(out, "added")
     stored_keys = fundamentals.select("security_id", "fiscal_quarter")
-    added_schema = T.StructType([T.StructField("symbol", T.StringType())] + list(schemas.FUNDAMENTALS.fields))
+    added_schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("version", T.LongType()), *schemas.FUNDAMENTALS.fields])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_once(batch, _epoch_folder(staged_dir, epoch))
@@ -206,26 +218,16 @@ def stream_load_statements(
         touched = batch.where(F.col("symbol").isNotNull()).select("symbol").distinct()
         aligned = ingest.align_statements(staged.join(touched, "symbol", "left_semi"))
         fresh = aligned.join(ids, "symbol").join(stored_keys, ["security_id", "fiscal_quarter"], "left_anti")
-        previous = _latest_version(spark, added_dir, added_schema, before=epoch)
-        carried = previous.join(touched, "symbol", "left_anti") if previous is not None else None
-        version = fresh.select(*[f.name for f in added_schema.fields])
-        if carried is not None:
-            version = carried.unionByName(version)
-        write_once(version, _epoch_folder(added_dir, epoch))
+        version = touched.join(fresh, "symbol", "left").withColumn("version", F.lit(epoch).cast("long"))
+        write_once(version.select(*[f.name for f in added_schema.fields]), _epoch_folder(added_dir, epoch))
 
     _run(read_feed_stream(spark, source, "statements", files_per_trigger), handle, checkpoint)
-    latest = _latest_version(spark, added_dir, added_schema)
-    if latest is None:
+    versions = _epochs(spark, added_dir, added_schema)
+    if versions is None:
         return fundamentals
-    return fundamentals.unionByName(latest.drop("symbol"))
-
-
-def _latest_version(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """The complete folder of the greatest epoch below ``before``."""
-    versions = _epoch_paths(spark, folder, before)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(versions[-1][1])
+    latest = versions.groupBy("symbol").agg(F.max("version").alias("version"))
+    added = versions.join(latest, ["symbol", "version"]).where("security_id IS NOT NULL")
+    return fundamentals.unionByName(added.drop("symbol", "version"))
 
 
 def stream_latest_prices(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:

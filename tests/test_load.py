@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from factorlens import jobs
 from factorlens.plans import ingest, load
 from factorlens.sources.store import Store
 from factorlens.sources.tables import Feeds, Tables
@@ -64,7 +66,7 @@ def test_load_small_batch(spark, scratch):
     assert float(prices[(1, dt.date(2026, 10, 1))]) == 100.0  # first write wins
     est = {(r[0], r[1]): r[3] for r in t.analyst_estimates.collect()}
     assert est[(1, dt.date(2026, 6, 30))] is None  # a stored NULL actual is never filled
-    report = [tuple(r) for r in load.batch_quarantine_report(store, "2026-12-31").collect()]
+    report = [tuple(r) for r in load.batch_quarantine_report(store, store.history()[-1][0]).collect()]
     assert report == [("BAD", "price_bars", 1, "range"), ("BAD", "profiles", 1, "range"), ("BAD", "statements", 1, "range")]
 
 
@@ -89,8 +91,8 @@ def test_resume_after_stop_matches_one_run(spark, scratch, data_dir):
     load.load_market_batch(batch, whole, AS_OF)
 
     stopped = Store(spark, os.path.join(scratch, "stopped"), folder)
-    batch_id = load.batch_id_for(AS_OF)
-    prior = stopped.tables(before=batch_id)
+    batch_id = load.batch_id_for(batch, AS_OF)
+    prior = stopped.tables()
     # A run that wrote the new sectors and half of the new prices, then stopped.
     profiles = ingest.normalize_profiles(batch.profiles)
     stopped.write_batch(load.upsert_sectors(prior.sectors, profiles), "sectors", batch_id)
@@ -137,3 +139,47 @@ def test_status_agrees_with_validation_and_deltas(spark, scratch, data_dir):
         for r in new_prices.join(after.securities, "security_id").groupBy("ticker").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     assert {s: r["prices_added"] for s, r in status.items() if r["prices_added"]} == per_ticker
+
+
+def dated_batches(spark):
+    """Two made-up batches of different dates that share a ticker and each bring a new one."""
+    late = feeds(
+        spark,
+        profiles=[("AAA", "Alpha", "Tech", None), ("OLD", "Oldco", "Tech", 1e9)],
+        bars=[("AAA", dt.datetime(2026, 10, 2), 1.0, 1.0, 1.0, 101.0, 10.0), ("OLD", dt.datetime(2026, 10, 2), 2.0, 2.0, 2.0, 2.0, 1.0)],
+    )
+    return (small_batch(spark), AS_OF), (late, dt.date(2026, 12, 30))
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_batches_in_any_order_keep_keys_and_ids_unique(spark, scratch, order):
+    write_tables(base_tables(spark), scratch)
+    store = Store(spark, os.path.join(scratch, "store"), scratch)
+    batches = dated_batches(spark)
+    for i in order:
+        load.load_market_batch(batches[i][0], store, batches[i][1])
+    ids = {r["ticker"]: r["security_id"] for r in store.tables().securities.collect()}
+    assert ids == {"AAA": 1, **({"NEW": 2, "OLD": 3} if order == (0, 1) else {"OLD": 2, "NEW": 3})}
+    prices = [(r["security_id"], r["date"]) for r in store.tables().daily_prices.collect()]
+    assert sorted(prices) == [(1, dt.date(2026, 10, 1)), *((i, dt.date(2026, 10, 2)) for i in (1, 2, 3))]
+
+
+def test_another_batch_of_one_date_is_loaded_and_the_same_one_is_not(spark, scratch):
+    write_tables(base_tables(spark), scratch)
+    store = Store(spark, os.path.join(scratch, "store"), scratch)
+    (first, _), (second, _) = dated_batches(spark)
+    for batch in (first, second, second, first):
+        load.load_market_batch(batch, store, AS_OF)
+    assert len(store.history()) == 2
+    assert {r["ticker"] for r in store.tables().securities.collect()} == {"AAA", "NEW", "OLD"}
+
+
+def test_jobs_load_chosen_tickers_into_a_named_store(spark, scratch, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tickers = [r["ticker"] for r in Tables.load(spark, folder).securities.orderBy("security_id").limit(3).collect()]
+    place, day = os.path.join(scratch, "named"), dt.date(2026, 11, 30)
+    status = jobs.load_market_batch(spark, folder, as_of=day, location=place, tickers=tickers).collect()
+    assert {r["symbol"] for r in status} <= set(tickers)
+    # A later session names the same location and finds the batch there.
+    again = spark.newSession()
+    assert [b[:10] for b, _ in jobs.batch_store(again, folder, place).history()] == ["2026-11-30"]

@@ -61,7 +61,7 @@ def test_refresh_writes_each_screen_in_order(spark, scratch, data_dir):
     from factorlens.sources.tables import Tables
 
     t = Tables.load(spark, os.path.join(data_dir, "sf0.001"))
-    counts = {r[0]: r[1] for r in maintenance.refresh_all_screens(t, scratch).collect()}
+    counts = {r[0]: r[1] for r in maintenance.refresh_all_screens(t, scratch, dt.date(2026, 9, 30)).collect()}
     assert set(counts) == set(maintenance.SCREENS)
     assert counts["rolling_volatility"] == t.daily_prices.count()
     written = spark.read.parquet(os.path.join(scratch, "momentum_screen")).collect()

@@ -1,5 +1,6 @@
 """Physical-plan checks: pruned scans, pushed filters, no Python UDFs, bounded windows."""
 
+import datetime as dt
 import os
 
 from factorlens import jobs
@@ -26,7 +27,7 @@ def test_price_scans_read_only_needed_columns(spark, data_dir):
 
 def test_date_bands_reach_the_scan(spark, data_dir):
     t = Tables.load(spark, os.path.join(data_dir, "sf0.001"))
-    text = plan(factors.band_momentum(t.daily_prices))
+    text = plan(factors.band_momentum(t.daily_prices, dt.date(2026, 9, 30)))
     assert any("PushedFilters" in s and "GreaterThanOrEqual(date" in s for s in scans(text, "daily_prices"))
 
 

@@ -126,7 +126,7 @@ def test_sector_attribution_mean_of_means(spark):
         (2, "2026-09-01", 100), (2, "2026-09-30", 120),
         (3, "2026-09-01", 100), (3, "2026-09-30", 100),
     ]
-    got = {r[0]: r for r in rows(screens.sector_attribution(tables(spark, securities=secs, prices=prices)))}
+    got = {r[0]: r for r in rows(screens.sector_attribution(tables(spark, securities=secs, prices=prices), dt.date(2026, 9, 30)))}
     assert got["Tech"][2:5] == (15.0, 7.5, 7.5)
     assert got["Banks"][2:5] == (0.0, 7.5, -7.5)
 
@@ -143,7 +143,7 @@ def test_intra_month_and_compounded_returns_differ(spark):
 def test_sector_collapse_to_zero_raises(spark):
     t = tables(spark, prices=[(1, "2026-09-01", 100), (1, "2026-09-30", 0)])
     with pytest.raises(Exception):
-        screens.sector_attribution(t).collect()
+        screens.sector_attribution(t, dt.date(2026, 9, 30)).collect()
 
 
 def test_compound_floor(spark):

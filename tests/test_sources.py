@@ -3,6 +3,7 @@
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from factorlens.sources import schemas
@@ -30,12 +31,14 @@ def test_feeds_read_alike_from_csv_json_and_parquet(spark, scratch):
 
 def test_conform_table_types_and_overflow(spark):
     raw = spark.createDataFrame(
-        [(1, "2026-01-05", "1.23456", 123456789012.0, "7")],
+        [(1, "2026-01-05", "1.23456", None, "7")],
         "security_id int, date string, adj_close string, close double, volume string",
     ).withColumns({"open": F.lit(None), "high": F.lit(1.0), "low": F.lit(1.0)})
     (row,) = conform_table(raw, "daily_prices").collect()
     assert conform_table(raw, "daily_prices").schema == schemas.DAILY_PRICES
     assert row["adj_close"] == Decimal("1.2346") and row["close"] is None and row["volume"] == 7
+    with pytest.raises(Exception, match="daily_prices.close does not fit"):
+        conform_table(raw.withColumn("close", F.lit(123456789012.0)), "daily_prices").collect()
 
 
 def test_export_keeps_rows(spark, scratch):

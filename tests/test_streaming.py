@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from factorlens.plans import ingest
@@ -99,3 +100,24 @@ def test_earnings_stream_keeps_stored_rows(spark, scratch, data_dir):
     stored = {k: r for k, r in keyed(t.analyst_estimates, keys)}
     loaded = dict(keyed(got, keys))
     assert all(loaded[k] == r for k, r in stored.items())
+
+
+@pytest.mark.parametrize("feed", ["price_bars", "earnings", "statements"])
+def test_streams_read_dataset_folders_like_files(spark, scratch, data_dir, feed):
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{folder}/{feed}.parquet").repartition(3).write.parquet(f"{scratch}/{feed}.parquet")
+    t = Tables.load(spark, folder)
+    load, stored = {
+        "price_bars": (loaders.stream_load_price_bars, t.daily_prices),
+        "earnings": (loaders.stream_load_earnings, t.analyst_estimates),
+        "statements": (loaders.stream_load_statements, t.fundamentals),
+    }[feed]
+    keys = stored.columns[:2]
+    whole, parts = (
+        load(spark, source, t.securities, stored, f"{scratch}/{name}", f"{scratch}/{name}-progress")
+        for name, source in (("file", folder), ("dataset", scratch))
+    )
+    assert whole.count() > stored.count()
+    assert [k for k, _ in keyed(whole, keys)] == [k for k, _ in keyed(parts, keys)]
+    with pytest.raises(FileNotFoundError):
+        loaders.read_feed_stream(spark, scratch, "profiles")
