@@ -424,3 +424,19 @@ def composite_exposure_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 def sector_rotation_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 3-month sector return, its rank in the month, and the next month's return."""
     return research.sector_rotation_signal(_tables(spark, folder))
+
+
+def estimate_revision_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of the consensus estimate of each quarter from batch to batch."""
+    snapshots = spark.read.parquet(f"{folder}/estimate_snapshots.parquet")
+    return research.estimate_revision_trend(snapshots, _tables(spark, folder).securities)
+
+
+def earnings_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean return over the month after a report, by earnings-surprise label."""
+    return research.earnings_drift(_tables(spark, folder), spark.read.parquet(f"{folder}/earnings_reports.parquet"))
+
+
+def value_trap_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheap stocks with a bad earnings miss and no recovery of the price."""
+    return research.value_trap_screen(_tables(spark, folder))

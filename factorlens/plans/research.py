@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlens.functions import to_double
+from factorlens.functions import half_up, safe_ratio, surprise_label_five, to_double
 from factorlens.operators import timeseries as ts
 from factorlens.operators.lineage import materialize
 from factorlens.operators.lookups import with_security
@@ -131,3 +131,75 @@ def sector_rotation_signal(t: Tables, lookback: int = 3) -> DataFrame:
         "signal_rank",
         to_double(F.round(F.col("next_return") * 100, 3)).alias("next_month_return_pct"),
     ).orderBy("month", "signal_rank", "sector_name")
+
+
+def estimate_revision_trend(snapshots: DataFrame, securities: DataFrame) -> DataFrame:
+    """How the consensus estimate of each quarter moved from batch to batch.
+
+    Snapshots without an estimate are dropped, and a skipped batch is not
+    filled, so a revision is against the last estimate there was. A quarter's
+    revisions add up to its last ``total_revision``.
+    """
+    by_batch = Window.partitionBy("security_id", "fiscal_quarter").orderBy("batch_date")
+    estimate = F.col("eps_estimate")
+    before, first = F.lag(estimate).over(by_batch), F.first(estimate).over(by_batch)
+    known = snapshots.where(estimate.isNotNull()).withColumns({"before": before, "first": first})
+    revision = estimate - F.col("before")
+    return (
+        with_security(known, securities, "ticker")
+        .select(
+            "security_id",
+            "ticker",
+            "fiscal_quarter",
+            "batch_date",
+            "eps_estimate",
+            to_double(revision).alias("revision"),
+            to_double(half_up(safe_ratio(revision, F.abs("before")) * 100, 2)).alias("revision_pct"),
+            to_double(estimate - F.col("first")).alias("total_revision"),
+        )
+        .orderBy("ticker", "fiscal_quarter", "batch_date")
+    )
+
+
+def earnings_drift(t: Tables, reports: DataFrame) -> DataFrame:
+    """Mean return over the month after a quarter's report, by surprise label.
+
+    The return runs from the first price after the report day to the last one
+    within a month of it. Reports whose month is not over by the last stored
+    price, or that have fewer than two prices in it, do not count.
+    """
+    surprises = factors.complete_estimates(t.analyst_estimates)
+    pct = half_up(safe_ratio("surprise_abs", F.abs("eps_estimate")) * 100, 2)
+    labelled = surprises.select("security_id", "fiscal_quarter", surprise_label_five(pct).alias("outcome"))
+    dated = reports.where(F.col("report_date").isNotNull()).select("security_id", "fiscal_quarter", "report_date")
+    until = F.add_months("report_date", 1)
+    windows = labelled.join(dated, ["security_id", "fiscal_quarter"]).withColumn("until", until)
+    windows = windows.where(F.col("until") <= t.daily_prices.agg(F.max("date")).scalar())
+    prices = t.daily_prices.where(F.col("adj_close").isNotNull()).select("security_id", "date", "adj_close")
+    within = windows.join(prices, "security_id").where("date > report_date AND date <= until")
+    held = within.groupBy("security_id", "fiscal_quarter", "outcome").agg(
+        F.min_by("adj_close", "date").alias("start"), F.max_by("adj_close", "date").alias("end"), F.count_distinct("date").alias("days")
+    )
+    gain = F.col("end").cast("double") / F.col("start").cast("double") - 1
+    counted = held.where("days > 1 AND start <> 0")
+    return counted.groupBy("outcome").agg(F.count(F.lit(1)).alias("reports"), (F.avg(gain) * 100).alias("mean_return_pct")).orderBy("outcome")
+
+
+def value_trap_screen(t: Tables) -> DataFrame:
+    """Stocks in the cheapest fifth on P/E that just missed earnings badly and are not in the better half on momentum.
+
+    The momentum screen ranks stocks without momentum first; the half is taken
+    among the others. A stock missing from any of the three screens is left out.
+    """
+    cheap = screens.value_screen(t).where("pe_quintile = 1").select("ticker", "company_name", "sector_name", "pe_ratio")
+    missed = screens.latest_surprise(t).where("outcome = 'large miss'").select("ticker", "fiscal_quarter", "surprise_pct")
+    momentum = screens.momentum_screen(t)
+    counts = momentum.agg(F.count("momentum_pct").alias("ranked"), F.count(F.lit(1)).alias("listed"))
+    place = F.col("universe_rank") - (F.col("listed") - F.col("ranked"))
+    weak = momentum.where(F.col("momentum_pct").isNotNull()).join(F.broadcast(counts)).where(place > F.col("ranked") / 2)
+    return (
+        cheap.join(missed, "ticker")
+        .join(weak.select("ticker", "momentum_pct"), "ticker")
+        .select("ticker", "company_name", "sector_name", "pe_ratio", "fiscal_quarter", "surprise_pct", "momentum_pct")
+        .orderBy("pe_ratio", "ticker")
+    )
