@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -67,18 +68,17 @@ RULES = (
 )
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-SAMPLE_ROWS = 2000
 
 
-def measure_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[tuple[str, int, float]]:
-    """(rule, documents rejected, seconds) over a sample of ``sample_rows`` documents.
+def measure_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, blocks: int = 1) -> list[tuple[str, int, float]]:
+    """(rule, documents rejected, seconds) over the first ``blocks`` blocks of texts of each partition.
 
-    The sample is whatever rows Spark reads first, so that measuring does not
-    read the corpus; it decides only the order of the rules.
+    The sample is spread over the corpus, yet no text leaves its task and
+    little of each partition is read; it decides only the order of the rules.
     """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in islice(text_blocks(batches), blocks):
             words, found = Words(block.column("text")), []
             for rule in rules:
                 began = time.perf_counter()
@@ -86,8 +86,7 @@ def measure_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_ro
                 found.append((rule.name, rejected, time.perf_counter() - began))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["rule", "rejected", "seconds"])
 
-    sample = documents.select("text").limit(sample_rows)
-    measured = sample.mapInArrow(measure, "rule string, rejected long, seconds double").groupBy("rule").agg(F.sum("rejected"), F.sum("seconds"))
+    measured = documents.select("text").mapInArrow(measure, "rule string, rejected long, seconds double").groupBy("rule").agg(F.sum("rejected"), F.sum("seconds"))
     return [tuple(row) for row in measured.collect()]
 
 
