@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlens.llm.components import connected_components
@@ -163,8 +163,13 @@ def large_node_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     main = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
     apart = main.where("n > main.count").selectExpr("node", "main.component AS main", f"int((n - main.count) div {CELL_DOCUMENTS}) + 1 AS rows")
     placed = stored(placed.join(apart, "node"))
-    part = lambda of: F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int") + 1
-    every = lambda of: F.explode(F.sequence(F.lit(1), F.col(of)))
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int") + 1
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.col(of)))
+
     met = placed.select("node", "doc_id", every("rows").alias("i"), part("cells").alias("j"))
     strangers = placed.where("component <> main").select("node", "doc_id", part("rows").alias("i"), every("cells").alias("j"))
     return met.unionByName(strangers).distinct().select(F.xxhash64("node", "i", "j").alias("cell"), "doc_id")

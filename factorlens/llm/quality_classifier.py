@@ -52,7 +52,10 @@ def best_splits(gradient: np.ndarray, hessian: np.ndarray, penalty: float, least
     """
     left_g, left_h = gradient.cumsum(axis=2), hessian.cumsum(axis=2)
     all_g, all_h = left_g[:, :, -1:], left_h[:, :, -1:]
-    score = lambda g, h: g * g / (h + penalty)
+
+    def score(g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        return g * g / (h + penalty)
+
     gain = score(left_g, left_h) + score(all_g - left_g, all_h - left_h) - score(all_g, all_h)
     gain[(left_h < least) | (all_h - left_h < least)] = 0
     flat = gain.reshape(len(gain), -1)

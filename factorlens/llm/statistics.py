@@ -100,8 +100,13 @@ def document_statistics(words: Words) -> dict[str, np.ndarray]:
     n = np.maximum(words.counts, 1)
     chars = np.maximum(words.count_bytes((words.data & 0xC0) != 0x80), 1)
     n_lines = np.maximum(lines.counts, 1)
-    share = lambda mask: words.count_bytes(mask[words.data]) / chars
-    per_text = lambda kept: np.bincount(words.row[kept], minlength=words.rows) / n
+
+    def share(mask: np.ndarray) -> np.ndarray:
+        return words.count_bytes(mask[words.data]) / chars
+
+    def per_text(kept: np.ndarray) -> np.ndarray:
+        return np.bincount(words.row[kept], minlength=words.rows) / n
+
     lengths = words.ends - words.starts
     distinct = ~pd.Series(pair_numbers(words.row, numbers)).duplicated().to_numpy() if len(numbers) else np.zeros(0, dtype=bool)
     last = words.data[words.ends - 1] if len(numbers) else words.data[:0]

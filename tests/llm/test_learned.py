@@ -32,7 +32,10 @@ def test_held_out_languages(spark, folder):
 def test_url_filters_equal_brute_force(spark):
     """Made-up captures and entries with ties, repeats, missing values and dotted, upper-case hosts."""
     rng = random.Random(3)
-    day = lambda: dt.datetime(2025, 1, 1) + dt.timedelta(days=rng.randrange(12))
+
+    def day() -> dt.datetime:
+        return dt.datetime(2025, 1, 1) + dt.timedelta(days=rng.randrange(12))
+
     hosts = ["a.example.com", "b.a.example.com", "example.com", "example.org", "EXAMPLE.org.", "com"]
     entries = [(rng.choice(hosts), rng.choice(["block", "allow", "release", "Block", "?"]), day()) for _ in range(40)] + [(None, "block", day()), ("example.com", "block", None)]
     captures = [(i, f"https://u@{rng.choice(hosts)}:80/x?y", day()) for i in range(200)] + [(900, None, day()), (901, "no url", day()), (902, "http://example.com", None)]
