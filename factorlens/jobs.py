@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlens.plans import ingest, load, maintenance, reports, research, screens
+from factorlens.plans import backtest, corrections, ingest, load, maintenance, reports, research, screens
 from factorlens.streaming import loaders
 from factorlens.session import folder_key, work_dir
 from factorlens.sources.store import Store, new_attempt
@@ -291,7 +291,7 @@ def _loaded(
 ) -> tuple[Store, str]:
     store, feeds = batch_store(spark, folder, location), _feeds(spark, folder)
     if tickers is not None:
-        feeds = load.only_tickers(feeds, tickers)
+        feeds = load.only_tickers(feeds, spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string"))
     batch_id = load.batch_id_for(feeds, as_of)
     load.load_market_batch(feeds, store, as_of, batch_id)
     return store, batch_id
@@ -309,6 +309,25 @@ def load_market_batch(
     return store.read_batch("load_status", batch_id, load.STATUS_SCHEMA)
 
 
+def load_new_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """A new store with only the universe's tickers; by default every stored ticker of sector 2."""
+    universe = ingest.sector_tickers(_tables(spark, folder).securities, 2)
+    root = work_dir(spark, "universe", folder_key(folder), new_attempt())
+    return load.load_new_universe(_feeds(spark, folder), universe, root, BATCH_AS_OF)
+
+
+def readjust_stored_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored adjusted closes put on the batch's split and dividend basis."""
+    t, root = _tables(spark, folder), work_dir(spark, "readjusted", folder_key(folder), new_attempt())
+    return corrections.readjust_stored_prices(t.daily_prices, t.securities, _feeds(spark, folder).price_bars, root)
+
+
+def fill_reported_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing actual EPS of stored estimates filled from the batch."""
+    t, root = _tables(spark, folder), work_dir(spark, "filled", folder_key(folder), new_attempt())
+    return corrections.fill_reported_actuals(t.analyst_estimates, t.securities, _feeds(spark, folder).earnings, root)
+
+
 def resume_interrupted_load(
     spark: SparkSession, folder: str, as_of: dt.date = BATCH_AS_OF, location: str | None = None
 ) -> DataFrame:
@@ -434,9 +453,23 @@ def estimate_revision_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def earnings_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Mean return over the month after a report, by earnings-surprise label."""
-    return research.earnings_drift(_tables(spark, folder), spark.read.parquet(f"{folder}/earnings_reports.parquet"))
+    return research.earnings_drift(_tables(spark, folder), _reports(spark, folder))
 
 
 def value_trap_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap stocks with a bad earnings miss and no recovery of the price."""
     return research.value_trap_screen(_tables(spark, folder))
+
+
+def _reports(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/earnings_reports.parquet")
+
+
+def composite_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of new names in the composite's best fifth, month by month."""
+    return backtest.composite_turnover(_tables(spark, folder), _reports(spark, folder))
+
+
+def composite_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's return of each fifth of the composite, over all months."""
+    return backtest.composite_backtest(_tables(spark, folder), _reports(spark, folder))

@@ -1,10 +1,9 @@
 """Dimension lookups shared by the screens.
 
-``sectors`` is a fixed list of a dozen names, so it is always broadcast.
-``securities`` grows with the universe (one row per security), so it is left
-to Spark's size-checked join selection: it is broadcast while its measured
-size stays under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run
-time by adaptive execution) and joined by a shuffle beyond that.
+Both ``sectors`` and ``securities`` grow with the universe, so they are left
+to Spark's size-checked join selection: broadcast while their measured size
+stays under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run time by
+adaptive execution) and joined by a shuffle beyond that.
 """
 
 from __future__ import annotations

@@ -85,19 +85,20 @@ def to_bigint(value: Column) -> Column:
 def normalize_profiles(profiles: DataFrame) -> DataFrame:
     """One row per non-NULL symbol with a default name and sector and a tier.
 
-    A symbol with differing rows takes all three values from one of them:
-    the greatest normalised row, so the choice is deterministic.
+    Of a symbol's differing rows the least by name, then sector, then market
+    cap counts as sent, NULL first.
     """
-    row = F.struct(
-        F.coalesce(_blank_to_null(F.col("long_name")), F.col("symbol")).alias("company_name"),
-        F.coalesce(_blank_to_null(F.col("sector")), F.lit(UNKNOWN_SECTOR)).alias("sector_name"),
-        market_cap_tier("market_cap").alias("market_cap_tier"),
-    )
+    row = F.min(F.struct("long_name", "sector", "market_cap"))
     return (
         profiles.where(F.col("symbol").isNotNull())
         .groupBy("symbol")
-        .agg(F.max(row).alias("p"))
-        .select("symbol", "p.company_name", "p.sector_name", "p.market_cap_tier")
+        .agg(row.alias("p"))
+        .select(
+            "symbol",
+            F.coalesce(_blank_to_null(F.col("p.long_name")), F.col("symbol")).alias("company_name"),
+            F.coalesce(_blank_to_null(F.col("p.sector")), F.lit(UNKNOWN_SECTOR)).alias("sector_name"),
+            market_cap_tier("p.market_cap").alias("market_cap_tier"),
+        )
     )
 
 

@@ -20,8 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlens.functions import months_before
@@ -29,10 +32,11 @@ from factorlens.operators.ranking import rank_over
 from factorlens.plans import ingest
 from factorlens.sources import schemas
 from factorlens.sources.store import STATUS, STATUS_SCHEMA, Store
-from factorlens.sources.tables import Feeds, Tables
+from factorlens.sources.tables import Feeds, Tables, table_path
 
 VIOLATIONS = "violations"
 QUARANTINE = "quarantine"
+ADDED = ("prices_added", "fundamentals_added", "estimates_added")
 
 
 def batch_id_for(feeds: Feeds, as_of: dt.date) -> str:
@@ -45,9 +49,9 @@ def batch_id_for(feeds: Feeds, as_of: dt.date) -> str:
     return f"{as_of.isoformat()}-{hashlib.sha1(' '.join(digests).encode()).hexdigest()[:12]}"
 
 
-def only_tickers(feeds: Feeds, tickers: list[str]) -> Feeds:
-    """The rows of a batch whose symbol is one of ``tickers``."""
-    return Feeds(**{name: getattr(feeds, name).where(F.col("symbol").isin(tickers)) for name in ingest.FEED_NAMES})
+def only_tickers(feeds: Feeds, tickers: DataFrame) -> Feeds:
+    """The rows of a batch whose symbol is one of ``tickers`` (ticker)."""
+    return Feeds(**{name: ingest.select_universe(getattr(feeds, name), tickers) for name in ingest.FEED_NAMES})
 
 
 # Dimension upserts.
@@ -220,19 +224,61 @@ def load_market_batch(feeds: Feeds, store: Store, as_of: dt.date, batch_id: str
     )
 
     status = batch_symbols(feeds).join(rejected.withColumn("__rejected", F.lit(True)), "symbol", "left")
-    for delta, name in ((prices, "prices_added"), (fundamentals, "fundamentals_added"), (estimates, "estimates_added")):
+    for delta, name in zip((prices, fundamentals, estimates), ADDED, strict=True):
         status = status.join(_added_per_symbol(delta, securities, name), "symbol", "left")
     status = status.select(
         "symbol",
         F.when(F.col("__rejected"), "rejected").otherwise("loaded").alias("status"),
         *[
             F.when(F.col("__rejected"), F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
-            for c in ("prices_added", "fundamentals_added", "estimates_added")
+            for c in ADDED
         ],
     )
     return store.write_batch(status, STATUS, batch_id)
 
 
+def load_batches(batches: Iterable[tuple[dt.date, Feeds]], store: Store) -> DataFrame:
+    """Load dated batches one after another and return the status of each, numbered from 1.
+
+    The dates may come in any order. A batch that the store already holds
+    keeps its statuses and adds nothing, so its counts are 0.
+    """
+    parts = []
+    for number, (as_of, feeds) in enumerate(batches, 1):
+        batch_id = batch_id_for(feeds, as_of)
+        repeated = store.is_committed(batch_id)
+        status = load_market_batch(feeds, store, as_of, batch_id)
+        added = [F.lit(0).cast("long").alias(c) if repeated else F.col(c) for c in ADDED]
+        parts.append(status.select(F.lit(number).alias("load_number"), F.lit(as_of).alias("batch_date"), "symbol", "status", *added))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def create_tables(spark: SparkSession, folder: str) -> None:
+    """Create the five stored tables, without rows, in a new ``folder``."""
+    for name, schema in schemas.STORED.items():
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(folder, name))
+
+
+def load_new_universe(feeds: Feeds, tickers: DataFrame, root: str, as_of: dt.date) -> DataFrame:
+    """Set up a store under a new folder ``root`` with the batch's rows of ``tickers`` (ticker).
+
+    Returns one row per distinct ticker: its outcome (``missing`` if no feed
+    has a row for it), its new security_id and the rows stored for it.
+    """
+    spark = tickers.sparkSession
+    base = os.path.join(root, "base")
+    create_tables(spark, base)
+    store = Store(spark, os.path.join(root, "store"), base)
+    status = load_market_batch(only_tickers(feeds, tickers), store, as_of)
+    ids = store.table("securities").select(F.col("ticker").alias("symbol"), "security_id")
+    listed = tickers.select(F.col("ticker").alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
+    return (
+        listed.join(status, "symbol", "left")
+        .join(ids, "symbol", "left")
+        .select("symbol", F.coalesce("status", F.lit("missing")).alias("status"), "security_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ADDED])
+    )
+
+
 def quarantined_rows(store: Store, batch_id: str) -> DataFrame:
     """Held-back rows of a batch as (symbol, feed), repeats counted."""
     parts = []

@@ -155,6 +155,22 @@ def sector_attribution_history(t: Tables) -> DataFrame:
     return _attribution_sort(factors.sector_monthly_attribution(t))
 
 
+def composite_ranks(joined: DataFrame, t: Tables, by: Sequence[str] = ()) -> DataFrame:
+    """Rank momentum, P/E and trailing surprise within ``by``, add the ranks up and rank the sums.
+
+    Factor ranks are taken over every row of ``joined``; securities without a
+    sector are dropped only before the composite rank.
+    """
+    ranked = rank_over(materialize(joined), [F.col("momentum_12_1").desc_nulls_first()], "momentum_rank", by)
+    ranked = rank_over(ranked, [F.col("pe_ratio").asc_nulls_last()], "value_rank", by)
+    ranked = rank_over(ranked, [F.col("trailing_4q_surprise").desc_nulls_first()], "earnings_rank", by)
+    scored = ranked.withColumn(
+        "composite_score", F.col("momentum_rank") + F.col("value_rank") + F.col("earnings_rank")
+    )
+    named = materialize(with_ticker_and_sector(scored, t.securities, t.sectors, "company_name"))
+    return rank_over(named, [F.col("composite_score").asc_nulls_last()], "composite_rank", by)
+
+
 def composite_factor_score(t: Tables) -> DataFrame:
     """Sum of momentum, value and earnings ranks, ranked again; lower is better.
 
@@ -169,15 +185,7 @@ def composite_factor_score(t: Tables) -> DataFrame:
         .select("security_id", half_up(safe_ratio("current_price", "eps"), 2).alias("pe_ratio"))
     )
     earn = factors.latest_trailing_surprise(t.analyst_estimates).select("security_id", "trailing_4q_surprise")
-    joined = materialize(mom.join(pe, "security_id").join(earn, "security_id"))
-    ranked = rank_over(joined, [F.col("momentum_12_1").desc_nulls_first()], "momentum_rank")
-    ranked = rank_over(ranked, [F.col("pe_ratio").asc_nulls_last()], "value_rank")
-    ranked = rank_over(ranked, [F.col("trailing_4q_surprise").desc_nulls_first()], "earnings_rank")
-    scored = ranked.withColumn(
-        "composite_score", F.col("momentum_rank") + F.col("value_rank") + F.col("earnings_rank")
-    )
-    named = materialize(with_ticker_and_sector(scored, t.securities, t.sectors, "company_name"))
-    final = rank_over(named, [F.col("composite_score").asc_nulls_last()], "composite_rank")
+    final = composite_ranks(mom.join(pe, "security_id").join(earn, "security_id"), t)
     return final.select(
         "ticker",
         "company_name",

@@ -45,8 +45,9 @@ appearances AS (
 ),
 chosen_profiles AS (
     SELECT symbol,
-           max(struct_pack(company_name := coalesce(nullif(long_name, ''), symbol),
-                           sector_name := coalesce(nullif(sector, ''), 'Unknown'))) AS p
+           first(struct_pack(company_name := coalesce(nullif(long_name, ''), symbol),
+                             sector_name := coalesce(nullif(sector, ''), 'Unknown'))
+                 ORDER BY long_name NULLS FIRST, sector NULLS FIRST, market_cap NULLS FIRST) AS p
     FROM profiles WHERE symbol IS NOT NULL GROUP BY symbol
 ),
 parsed_earnings AS (

@@ -183,3 +183,32 @@ def test_jobs_load_chosen_tickers_into_a_named_store(spark, scratch, data_dir):
     # A later session names the same location and finds the batch there.
     again = spark.newSession()
     assert [b[:10] for b, _ in jobs.batch_store(again, folder, place).history()] == ["2026-11-30"]
+
+
+def test_successive_batches_out_of_order_and_repeated(spark, scratch):
+    write_tables(base_tables(spark), scratch)
+    batch = small_batch(spark)
+    early = Feeds(batch.profiles, batch.price_bars, batch.statements.limit(0), batch.earnings.limit(0))
+    late = Feeds(batch.profiles, batch.price_bars.limit(0), batch.statements, batch.earnings)
+    store = Store(spark, os.path.join(scratch, "store"), scratch)
+    status = load.load_batches([(AS_OF, late), (dt.date(2026, 10, 31), early), (AS_OF, late)], store)
+    loaded = {(r.load_number, r.symbol): (r.batch_date, r.status, r.prices_added, r.fundamentals_added, r.estimates_added) for r in status.collect()}
+    assert loaded[1, "NEW"] == (AS_OF, "loaded", 0, 1, 1)
+    assert loaded[2, "NEW"] == (dt.date(2026, 10, 31), "loaded", 1, 0, 0)
+    assert loaded[3, "NEW"] == (AS_OF, "loaded", 0, 0, 0)
+    assert loaded[1, "BAD"][1] == loaded[3, "BAD"][1] == "rejected" and loaded[2, "BAD"][1] == "loaded"
+    t = store.tables()
+    ids = [r.security_id for r in t.securities.collect()]
+    keys = [(r.security_id, r.date) for r in t.daily_prices.collect()]
+    assert len(set(ids)) == len(ids) == 3 and len(set(keys)) == len(keys)
+
+
+def test_new_universe_starts_from_empty_tables(spark, scratch):
+    listed = spark.createDataFrame([("NEW",), ("NEW",), ("BAD",), ("AAA",), ("GONE",), (None,)], "ticker string")
+    found = load.load_new_universe(small_batch(spark), listed, scratch, AS_OF)
+    assert sorted_rows(found) == [
+        ("AAA", "loaded", 1, 2, 0, 1),
+        ("BAD", "rejected", None, 0, 0, 0),
+        ("GONE", "missing", None, 0, 0, 0),
+        ("NEW", "loaded", 2, 1, 1, 1),
+    ]
