@@ -17,7 +17,6 @@ from factorlens.operators.lookups import with_ticker_and_sector
 from factorlens.sources.tables import Tables
 
 
-
 def price_series(daily_prices: DataFrame) -> DataFrame:
     return daily_prices.select("security_id", "date", "adj_close")
 
@@ -36,17 +35,18 @@ def latest_volatility(daily_prices: DataFrame, with_price: bool = False) -> Data
     """Volatility on each security's latest stored date (which may be NULL).
 
     With ``with_price`` the adjusted close of that date comes along as
-    ``current_price``, so a caller needing both reads the prices once.
+    ``current_price``, so a caller needing both reads the prices once. Only
+    the rows of each security's last window are kept and aggregated.
     """
-    stats = ts.rolling_stats(price_series(daily_prices))
-    rows = stats.select(
-        "security_id",
-        "date",
-        F.col("adj_close").alias("current_price"),
-        ts.annualised_vol(F.col("rolling_mean"), F.col("rolling_stddev")).alias("annualised_vol_pct"),
+    newest = Window.partitionBy("security_id").orderBy(F.col("date").desc())
+    window = price_series(daily_prices).withColumn("age", F.row_number().over(newest)).where(F.col("age") <= ts.ROLLING_ROWS)
+    p = F.col("adj_close").cast("double")
+    latest = window.groupBy("security_id").agg(
+        F.max("date").alias("date"),
+        ts.annualised_vol(F.avg(p), F.stddev_samp(p)).alias("annualised_vol_pct"),
+        F.max_by("adj_close", "date").alias("current_price"),
     )
-    values = ["annualised_vol_pct", "current_price"] if with_price else ["annualised_vol_pct"]
-    return ts.latest_row(rows, "security_id", "date", values)
+    return latest if with_price else latest.drop("current_price")
 
 
 def month_end_prices(daily_prices: DataFrame) -> DataFrame:
