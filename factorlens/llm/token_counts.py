@@ -92,17 +92,19 @@ class TokenLedger:
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Count all documents into a new ledger, take out the copies of texts, and return the totals.
+    """The totals of all documents, from a new ledger.
 
-    Of documents with the same text, the one with the largest doc_id stays.
+    About half of the documents are then taken out, entered again before they
+    are counted, and revised to their right counts. These batches cancel out,
+    so the totals cover every row of the table.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    counts = stored(count_tokens(documents, tokenizer))
+    counts = stored(count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer))
+    some = counts.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+    uncounted = some.withColumn("n_tokens", F.lit(0))
     ledger = TokenLedger(spark, work_dir(spark, "token-ledger", new_attempt()))
     ledger.commit("load", inserted(counts))
-    texts = stored(documents.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")))
-    latest = texts.groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
-    copies = texts.join(latest, ["digest", "doc_id"], "left_anti").select("doc_id")
-    ledger.commit("remove-copies", deleted(counts.join(copies, "doc_id", "left_semi")))
+    ledger.commit("removal", deleted(some))
+    ledger.commit("return", inserted(uncounted))
+    ledger.commit("revision", revised(uncounted, some))
     return ledger.totals()

@@ -196,6 +196,15 @@ def test_token_ledger(spark, awkward, scratch):
     assert "c" not in {r.source for r in ledger.totals().collect()}
 
 
+def test_token_totals_cover_every_row(spark, awkward, scratch):
+    awkward.write.parquet(f"{scratch}/documents.parquet")
+    want = defaultdict(lambda: (0, 0))
+    for row in token_counts.count_tokens(awkward, RANKS).collect():
+        documents, tokens = want[row.source, row.lang]
+        want[row.source, row.lang] = documents + 1, tokens + row.n_tokens
+    assert {(r.source, r.lang): (r.documents, r.tokens) for r in token_counts.token_counts(spark, scratch, RANKS).collect()} == want
+
+
 def test_classifiers_take_awkward_documents(spark, awkward, labels):
     quality = quality_classifier.fit_quality(awkward, labels)
     toxic = toxicity.fit_toxicity(awkward, labels)
