@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlens.llm.components import connected_components
-from factorlens.llm.shingles import Shingles
+from factorlens.llm.shingles import SHINGLE_WORDS, Shingles
 from factorlens.llm.tables import sifted, stored
 from factorlens.llm.texts import text_blocks
 
@@ -40,12 +40,12 @@ def trees_for(recall: float, depth: int = DEPTH, percent: int = SIMILAR_PERCENT)
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** depth))
 
 
-def sketch(documents: DataFrame, trees: int, depth: int) -> DataFrame:
+def sketch(documents: DataFrame, trees: int, depth: int, words: int) -> DataFrame:
     """doc_id, n_shingles, two hashes of the set and the nodes reached, for each row of ``documents`` (doc_id, text)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            shingles = Shingles(block.column("text"))
+            shingles = Shingles(block.column("text"), words)
             keys = np.zeros((2, block.num_rows), dtype=np.int64)
             keys[:, shingles.filled] = np.stack(shingles.set_keys()).astype(np.int64)
             nodes = np.full(block.num_rows, None, dtype=object)
@@ -58,12 +58,12 @@ def sketch(documents: DataFrame, trees: int, depth: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, key1 long, key2 long, nodes array<long>")
 
 
-def shingle_sets(documents: DataFrame) -> DataFrame:
+def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     """doc_id and the whole shingle set of each row of ``documents`` that has one."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            shingles = Shingles(block.column("text"))
+            shingles = Shingles(block.column("text"), words)
             offsets = np.concatenate(([0], np.cumsum(shingles.counts))).astype(np.int32)
             sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.hashes.astype(np.int64)))
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), sets], ["doc_id", "shingles"])
@@ -175,21 +175,21 @@ def large_node_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     return met.unionByName(strangers).distinct().select(F.xxhash64("node", "i", "j").alias("cell"), "doc_id")
 
 
-def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: int = DEPTH) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: int = DEPTH, words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of ``documents`` (doc_id, text).
 
-    Documents are linked when their sets of four-word shingles have a Jaccard
-    similarity of 0.8 or more; ``component_id`` is the smallest doc_id that
-    links lead to, and that document is kept. NULL texts and texts without
+    Documents are linked when their sets of shingles of ``words`` words have a
+    Jaccard similarity of 0.8 or more; ``component_id`` is the smallest doc_id
+    that links lead to, and that document is kept. NULL texts and texts without
     words have no shingles and are linked with nothing. Repeated rows are
     returned as often as they came.
     """
-    sketched = stored(sketch(documents, trees_for(recall, depth), depth))
+    sketched = stored(sketch(documents, trees_for(recall, depth), depth, words))
     keys = ["n_shingles", "key1", "key2"]
     sets = sketched.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("doc_id"), F.first("nodes").alias("nodes"))
     members = tree_nodes(sets)
     wanted = members.select("doc_id").distinct()
-    whole = stored(shingle_sets(sifted(documents, F.col("doc_id").cast("long"), wanted, F.col("doc_id"))).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
+    whole = stored(shingle_sets(sifted(documents, F.col("doc_id").cast("long"), wanted, F.col("doc_id")), words).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     cells = members.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), F.col("cells"))).alias("cell"), "doc_id")
     links = stored(compare_cells(cells.join(whole, "doc_id")))
     groups = connected_components(links)
@@ -202,5 +202,5 @@ def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: i
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the near-duplicates among all documents."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Group the near-duplicates among all documents by their four-word shingles."""
+    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), words=4)

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from factorlens.llm.texts import STEP, Words, beginnings, mixed
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 
 
 class Shingles:

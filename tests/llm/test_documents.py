@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from factorlens.llm import exact_duplicates, language_id, near_duplicates, packing, quality_classifier, quality_rules, sentence_pieces, tables, token_counts, toxicity
 from factorlens.llm.components import connected_components
 from tests.llm.conftest import prose
@@ -80,13 +81,13 @@ def test_equal_fingerprints_of_different_texts_stay_apart(spark):
     assert {(r.doc_id, r.keep_id) for r in found if r.doc_id != r.keep_id} == {(1, 3), (2, 4)}
 
 
-def shingles(text):
+def shingles(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
-    return {tuple(words[i : i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
 
 
-def plain_groups(texts):
-    sets, group = {i: shingles(t) for i, t in texts.items()}, {}
+def plain_groups(texts, size):
+    sets, group = {i: shingles(t, size) for i, t in texts.items()}, {}
     for start in sorted(sets):
         waiting = [start] if start not in group else []
         while waiting:
@@ -97,8 +98,8 @@ def plain_groups(texts):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize("cell", [1000, 7])
-def test_near_duplicates_equal_brute_force(spark, awkward, monkeypatch, cell):
+@pytest.mark.parametrize(("cell", "size"), [(1000, 4), (7, 4), (7, 5)])
+def test_near_duplicates_equal_brute_force(spark, awkward, monkeypatch, cell, size):
     """Chains of changed copies, some just above and some just under the limit; small cells split large nodes."""
     monkeypatch.setattr(near_duplicates, "CELL_DOCUMENTS", cell)
     rng, rows = np.random.default_rng(1), []
@@ -110,13 +111,22 @@ def test_near_duplicates_equal_brute_force(spark, awkward, monkeypatch, cell):
                 words[at] = f"changed{rng.integers(1000)}"
             rows.append((100 + 20 * group + copy, " ".join(words)))
     documents = awkward.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-    want = plain_groups({row.doc_id: row.text or "" for row in documents.collect()})
-    found = near_duplicates.near_duplicate_groups(documents).collect()
+    want = plain_groups({row.doc_id: row.text or "" for row in documents.collect()}, size)
+    found = near_duplicates.near_duplicate_groups(documents, words=size).collect()
     assert len(found) == documents.count()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_cleaning_keeps_texts_that_only_short_shingles_link(spark):
+    """Made-up texts of 300 words that differ in 7: similarity 0.83 on four words, 0.79 on five."""
+    words = [f"word{i}" for i in range(300)]
+    changed = [f"changed{i}" if i % 40 == 20 and i < 280 else word for i, word in enumerate(words)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(documents, words=4).where("kept").count() == 1
+    assert corpus_pipeline.drop_near_copies(spark, documents, "").count() == 2
+
+
 def test_connected_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 3), (3, 5), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 10) for i in range(10, 61)} | {(3, 3), (5, 3)}
