@@ -28,7 +28,6 @@ from factorlens.llm.tokens import block_tokenizer
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 SEARCH_STEPS = 2000
-SEARCH_DEPTH = 12
 TOKENIZER = "byte_bpe_50k.tiktoken"
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -79,12 +78,16 @@ class Completion:
         """The longest piece left of at most ``most`` tokens, or 0."""
         return max((self.present & ((2 << most) - 1)).bit_length() - 1, 0)
 
+    def shortest(self) -> int:
+        """The shortest piece left, of which there is one."""
+        return (self.present & -self.present).bit_length() - 1
+
     def fill(self, room: int) -> list[int]:
         """Lengths that fill ``room`` with the least waste found; they are taken."""
         self.best, self.waste, self.steps = self.best_fit(room), 0, SEARCH_STEPS
         self.waste = room - sum(self.best)
         if self.waste:
-            self.search(room, room, [])
+            self.search(room)
         for n in self.best:
             self.take(n)
         return self.best
@@ -98,21 +101,27 @@ class Completion:
             room, most = room - times * length, length - 1
         return chosen
 
-    def search(self, room: int, most: int, chosen: list[int]) -> None:
-        """Try fillings of ``room`` by pieces of at most ``most`` tokens after ``chosen``, until nothing is wasted."""
-        if room < self.waste:
-            self.best, self.waste = list(chosen), room
-        length = self.longest(min(room, most))
-        while length and self.waste and self.steps > 0:
-            if (SEARCH_DEPTH - len(chosen)) * length <= room - self.waste:
-                return  # not even as many pieces as may still follow waste less
-            self.steps -= 1
-            self.take(length)
-            chosen.append(length)
-            self.search(room - length, length, chosen)
-            chosen.pop()
+    def search(self, room: int) -> None:
+        """Try fillings of ``room``, each from large pieces to small ones, until nothing is wasted or the steps are used up."""
+        chosen, length = [], self.longest(room)
+        while self.waste and self.steps > 0:
+            if length and room // self.shortest() * length > room - self.waste:
+                self.steps -= 1
+                self.take(length)
+                chosen.append(length)
+                room -= length
+                if room < self.waste:
+                    self.best, self.waste = list(chosen), room
+                length = self.longest(min(room, length))
+            elif chosen:  # not even as many pieces as may still fit waste less
+                length = chosen.pop()
+                self.put(length)
+                room += length
+                length = self.longest(length - 1)
+            else:
+                break
+        for length in chosen:
             self.put(length)
-            length = self.longest(length - 1)
 
 
 def pack_lengths(lengths: np.ndarray, room: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:

@@ -163,6 +163,14 @@ def test_packing_beats_best_fit():
     assert pieces.best_fit(7) == [6] and sorted(pieces.fill(7)) == [3, 4]
 
 
+def test_short_pieces_fill_sequences():
+    """Sequences of 14 pieces and more, which best fit leaves with a gap."""
+    lengths = np.random.default_rng(1).integers(100, 156, 3000)
+    sequence, offset = packing.pack_lengths(lengths)
+    assert sequence.max() + 1 == -(-lengths.sum() // 2048)
+    assert max(offset + lengths) <= 2048
+
+
 def test_sentence_pieces_round_trip(spark, awkward):
     encoded = sentence_pieces.encode_documents(awkward, PIECES)
     decoded = {r.doc_id: r.text for r in sentence_pieces.decode_documents(encoded, PIECES).collect()}
