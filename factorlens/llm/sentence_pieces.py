@@ -209,9 +209,17 @@ def vocabulary_of(path: str, sharpness: float) -> Vocabulary:
     return Vocabulary(path, sharpness)
 
 
+def decode_lists(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
+    """The text that each list of ids stands for."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    data, bounds = vocabulary.decode(lists.flatten().to_numpy(), offsets - offsets[0])
+    return pa.Array.from_buffers(pa.large_string(), len(lists), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+
+
 def encode_documents(documents: DataFrame, model: str, seed: int = 0, sharpness: float = 1.0) -> DataFrame:
-    """doc_id, ids and n_pieces of a sampled segmentation of each row of ``documents`` (doc_id, text).
+    """doc_id, ids, n_pieces and lossless of a sampled segmentation of each row of ``documents`` (doc_id, text).
 
+    The ids are decoded again; ``lossless`` tells whether that gave the very text.
     ``seed`` gives another sample of the same rows. A greater ``sharpness``
     favours likely pieces more. NULL counts as empty, which is the single
     space before it; repeated rows get the same ids.
@@ -223,9 +231,10 @@ def encode_documents(documents: DataFrame, model: str, seed: int = 0, sharpness:
             keys = pc.fill_null(block.column("doc_id"), -1).to_numpy(zero_copy_only=False)
             ids, offsets = encode_block(vocabulary, block.column("text"), keys, seed)
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists, pa.array(np.diff(offsets))], ["doc_id", "ids", "n_pieces"])
+            lossless = pc.equal(decode_lists(vocabulary, lists), pc.fill_null(block.column("text").cast(pa.large_string()), ""))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists, pa.array(np.diff(offsets)), lossless], ["doc_id", "ids", "n_pieces", "lossless"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, n_pieces long")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, n_pieces long, lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
@@ -234,15 +243,11 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(model, 1.0)
         for batch in batches:
-            lists = batch.column("ids")
-            offsets = lists.offsets.to_numpy().astype(np.int64)
-            data, bounds = vocabulary.decode(lists.flatten().to_numpy(), offsets - offsets[0])
-            texts = pa.Array.from_buffers(pa.large_string(), batch.num_rows, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts.cast(pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), decode_lists(vocabulary, batch.column("ids")).cast(pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled segmentation of every document."""
+    """A sampled segmentation of every document, and whether it decodes to the very text."""
     return encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

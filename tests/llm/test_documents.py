@@ -171,6 +171,12 @@ def test_short_pieces_fill_sequences():
     assert max(offset + lengths) <= 2048
 
 
+def test_every_document_is_decoded_again(spark, awkward, scratch):
+    awkward.write.parquet(f"{scratch}/documents.parquet")
+    found = sentence_pieces.sampled_pieces(spark, scratch).collect()
+    assert len(found) == awkward.count() and all(r.lossless for r in found)
+
+
 def test_sentence_pieces_round_trip(spark, awkward):
     encoded = sentence_pieces.encode_documents(awkward, PIECES)
     decoded = {r.doc_id: r.text for r in sentence_pieces.decode_documents(encoded, PIECES).collect()}
