@@ -13,6 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+CAPTURE = ["page_id", "url", "fetched_at"]
 ACTIONS = ["release", "allow", "block"]
 
 
@@ -45,19 +46,19 @@ def validity(entries: DataFrame) -> DataFrame:
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """page_id, host, matched, action and kept for each capture (page_id, url, fetched_at).
+    """page_id, url, fetched_at, host, matched, action and kept for each capture (page_id, url, fetched_at).
 
     Of the entries in force when the page was fetched, that of the longest
     domain decides. A capture without one is kept, also if its URL has no
-    host or its time is NULL. ``page_id`` names a capture: repeated rows of
-    one capture are returned once. Each domain has one row of intervals, so
+    host or its time is NULL. Each capture of a page has its own verdict;
+    repeated rows of one capture are returned once. Each domain has one row of intervals, so
     a host with any share of the captures meets one row and is spread freely.
     """
-    read = captures.select("page_id", host_of(F.col("url")).alias("host"), "fetched_at")
+    read = captures.select(*CAPTURE, host_of(F.col("url")).alias("host"))
     looked_up = read.select("*", F.explode(domains_of(F.col("host"))).alias("domain"))
     in_force = F.expr("get(filter(spans, s -> s.listed_at <= fetched_at AND (s.until IS NULL OR fetched_at < s.until)), 0).rank")
     joined = looked_up.join(validity(entries), "domain", "left").withColumn("rank", in_force)
     match = F.when(F.col("rank").isNotNull(), F.struct(F.length("domain").alias("length"), "rank", "domain"))
-    best = joined.groupBy("page_id").agg(F.max("host").alias("host"), F.max(match).alias("best"))
+    best = joined.groupBy(*CAPTURE).agg(F.max("host").alias("host"), F.max(match).alias("best"))
     action = F.coalesce(*(F.when(F.col("best.rank") == i, action) for i, action in enumerate(ACTIONS, start=1)))
-    return best.select("page_id", "host", F.col("best.domain").alias("matched"), action.alias("action"), (F.coalesce("best.rank", F.lit(0)) < 3).alias("kept"))
+    return best.select(*CAPTURE, "host", F.col("best.domain").alias("matched"), action.alias("action"), (F.coalesce("best.rank", F.lit(0)) < 3).alias("kept"))

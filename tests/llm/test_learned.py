@@ -30,7 +30,7 @@ def test_held_out_languages(spark, folder):
 
 
 def test_url_filters_equal_brute_force(spark):
-    """Made-up captures and entries with ties, repeats, missing values and dotted, upper-case hosts."""
+    """Made-up captures and entries with ties, repeats, pages fetched several times, missing values and dotted, upper-case hosts."""
     rng = random.Random(3)
 
     def day() -> dt.datetime:
@@ -38,7 +38,7 @@ def test_url_filters_equal_brute_force(spark):
 
     hosts = ["a.example.com", "b.a.example.com", "example.com", "example.org", "EXAMPLE.org.", "com"]
     entries = [(rng.choice(hosts), rng.choice(["block", "allow", "release", "Block", "?"]), day()) for _ in range(40)] + [(None, "block", day()), ("example.com", "block", None)]
-    captures = [(i, f"https://u@{rng.choice(hosts)}:80/x?y", day()) for i in range(200)] + [(900, None, day()), (901, "no url", day()), (902, "http://example.com", None)]
+    captures = [(i % 50 or None, f"https://u@{rng.choice(hosts)}:80/x?y", day()) for i in range(200)] + [(900, None, day()), (901, "no url", day()), (902, "http://example.com", None)]
     found = filter_captures(spark.createDataFrame(captures * 2, "page_id long, url string, fetched_at timestamp"), spark.createDataFrame(entries, "domain string, action string, listed_at timestamp")).collect()
     rank = {"release": 1, "allow": 2, "block": 3}
 
@@ -52,5 +52,5 @@ def test_url_filters_equal_brute_force(spark):
                 return domain, max(past)[1] < 3
         return None, True
 
-    assert {r.page_id: (r.matched, r.kept) for r in found} == {i: verdict(url, at) for i, url, at in captures}
-    assert len(found) == len(captures)
+    assert {(r.page_id, r.url, r.fetched_at): (r.matched, r.kept) for r in found} == {(i, url, at): verdict(url, at) for i, url, at in captures}
+    assert len(found) == len(set(captures))
