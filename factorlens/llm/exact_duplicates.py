@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlens.llm.tables import sifted, stored
+from factorlens.llm.tables import null_safe_join, sifted, stored
 from factorlens.llm.texts import text_blocks, text_bytes
 
 PRIMES = (2147483647, 2147483629)
@@ -122,7 +122,7 @@ def same_texts(texts: DataFrame, prints: DataFrame, chars: int = COMPARED_CHARS)
         if members.isEmpty():
             return found if found is not None else members.select("doc_id", "text_sha256", F.col("doc_id").alias("keep_id"))
         wanted = sifted(texts, F.col("doc_id"), members, F.col("doc_id"))
-        pieces = wanted.join(members, ["doc_id", "text_sha256"]).select(
+        pieces = null_safe_join(wanted, members, ["doc_id", "text_sha256"]).select(
             "doc_id", "text_sha256", "leader", "salts", "rows", *PRINT, F.posexplode(chunks(F.col("text"), chars)).alias("position", "piece")
         )
         is_leader = F.struct("doc_id", "text_sha256") == F.col("leader")
@@ -143,18 +143,18 @@ def mark_duplicates(documents: DataFrame, huge_chars: int = HUGE_CHARS) -> DataF
     """doc_id, keep_id, group_size, kept and text_sha256 for each row of ``documents`` (doc_id, text).
 
     Texts are equal when identical; NULL counts as empty, and all empty texts
-    are equal. The row with the largest doc_id is kept. Repeated rows count in
-    ``group_size`` and are returned as often as they came, all with the same
-    verdict.
+    are equal. The row with the largest doc_id is kept; NULL is less than any.
+    Repeated rows count in ``group_size`` and are returned as often as they
+    came, all with the same verdict.
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
     keys, size = ["doc_id", "text_sha256"], F.octet_length("text")
     prints = stored(hash_rows(texts.where(size <= huge_chars), keys).unionByName(hash_huge(texts.where(size > huge_chars), huge_chars)))
     same = same_texts(texts, prints)
-    marked = prints.join(same, keys, "left").select(*keys, F.coalesce("keep_id", "doc_id").alias("keep_id"))
+    marked = null_safe_join(prints, same, keys, "left").select(*keys, F.coalesce("keep_id", "doc_id").alias("keep_id"))
     sizes = marked.groupBy("keep_id", "text_sha256").agg(F.count("*").alias("group_size"))
-    return marked.join(sizes, ["keep_id", "text_sha256"]).select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return null_safe_join(marked, sizes, ["keep_id", "text_sha256"]).select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +44,13 @@ def cut_documents(documents: DataFrame, tokenizer: str, most: int = SEQUENCE_TOK
         for block in text_blocks(batches):
             ids, offsets = tokens.encode(block.column("text"))
             rows = []
-            for doc_id, start, end in zip(block.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
                 own = np.append(ids[start:end], np.uint32(0)).astype("<u4").tobytes()
                 size = len(own) // 4
                 cuts = [0, *range(size % most or most, size + 1, most)] if size > most else [0, size]
-                rows += [(doc_id, i, a, b - a, crc32(own[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"piece": "int32"}), preserve_index=False)
+                rows += [(row, i, a, b - a, crc32(own[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+            row, piece, *others = map(pa.array, zip(*rows, strict=True))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id").take(row), piece.cast(pa.int32()), *others], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE)
 
@@ -147,13 +147,15 @@ def pack_pieces(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group: int = GRO
     """``pieces`` with ``sequence_id`` and ``offset``; about ``group`` pieces are packed together."""
     groups = pieces.count() // group + 1
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], kind="stable", ignore_index=True)
-        sequence, offset = pack_lengths(rows.length.to_numpy(), room)
-        return rows.assign(sequence_id=rows.group.astype("int64") * (1 << 32) + sequence, offset=offset).drop(columns="group")
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")])
+        sequence, offset = pack_lengths(rows.column("length").to_numpy(), room)
+        sequence += rows.column("group")[0].as_py() << 32
+        return rows.drop_columns("group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(pack, f"{PIECE}, sequence_id long, offset long")
+    # The checksum deals out the documents without an id, too.
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(pack, f"{PIECE}, sequence_id long, offset long")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -45,6 +45,12 @@ def sifted(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column,
     return marked(rows, key, wanted, wanted_key, words).where("_maybe").drop("_maybe")
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``left`` with the other columns of ``right``, joined on ``keys``; a NULL key equals NULL."""
+    other = right.withColumnsRenamed({key: f"_{key}" for key in keys})
+    return left.join(other, F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys)), how).drop(*(f"_{key}" for key in keys))
+
+
 def without(documents: DataFrame, dropped: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     """``documents`` whose doc_id is not in ``dropped`` (doc_id); only rows that may be are shuffled to find out."""
     dropped = dropped.select(F.col("doc_id").alias("_dropped")).distinct()

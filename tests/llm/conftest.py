@@ -32,6 +32,13 @@ def awkward(spark):
     )
 
 
+@pytest.fixture(scope="session")
+def unnamed(spark, awkward):
+    """The text and doc_id of ``awkward`` and of made-up documents without an id, next to an id that no double holds."""
+    rows = [(None, prose(1, 60)), (None, "alone"), (None, "twice"), (None, "twice"), (2**53 + 1, "large id")]
+    return awkward.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string")).coalesce(1)
+
+
 @pytest.fixture(scope="session")
 def labels(spark):
     """Made-up labels; some are NULL or belong to no document."""

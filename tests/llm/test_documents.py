@@ -56,15 +56,15 @@ def test_rule_order_changes_no_verdict(awkward):
     assert len(quality_rules.measure_rules(awkward)) == len(quality_rules.RULES)
 
 
-def test_exact_duplicates(awkward):
-    texts = [(row.doc_id, row.text or "") for row in awkward.collect()]
-    ids, sizes = defaultdict(int), Counter(text for _, text in texts)
+def test_exact_duplicates(unnamed):
+    texts = [(row.doc_id, row.text or "") for row in unnamed.collect()]
+    ids, sizes = {}, Counter(text for _, text in texts)
     for doc_id, text in texts:
-        ids[text] = max(ids[text], doc_id)
-    want = sorted((i, ids[t], sizes[t], i == ids[t], hashlib.sha256(t.encode()).hexdigest()) for i, t in texts)
-    assert sorted(map(tuple, exact_duplicates.mark_duplicates(awkward).collect())) == want
+        ids[text] = max(ids.get(text), doc_id, key=lambda i: i or 0)
+    want = Counter((i, ids[t], sizes[t], i == ids[t], hashlib.sha256(t.encode()).hexdigest()) for i, t in texts)
+    assert Counter(map(tuple, exact_duplicates.mark_duplicates(unnamed).collect())) == want
     # Texts over the limit are hashed in chunks by many tasks; the result stays the same.
-    assert sorted(map(tuple, exact_duplicates.mark_duplicates(awkward, huge_chars=100).collect())) == want
+    assert Counter(map(tuple, exact_duplicates.mark_duplicates(unnamed, huge_chars=100).collect())) == want
 
 
 def test_fingerprints_compose():
@@ -132,18 +132,18 @@ def test_connected_components_of_a_long_path(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 10) for i in range(10, 61)} | {(3, 3), (5, 3)}
 
 
-def test_packing(awkward):
+def test_packing(unnamed):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     want = Counter()
-    for row in awkward.collect():
+    for row in unnamed.collect():
         ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
         cuts = [0, *range((len(ids) - 1) % 2048 + 1, len(ids) + 1, 2048)]
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
             want[row.doc_id, piece, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())] += 1
-    found = packing.pack_documents(awkward, RANKS).collect()
+    found = packing.pack_documents(unnamed, RANKS).collect()
     assert Counter(tuple(r)[:5] for r in found) == want
     places = defaultdict(list)
     for row in found:
