@@ -46,6 +46,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def text_parts(text: np.ndarray, blank: np.ndarray, shared: int = 0, limit: int = BLOCK_BYTES) -> Iterator[np.ndarray]:
+    """The bytes of one text in parts of about ``limit`` bytes, cut where a byte is marked in the table ``blank``.
+
+    Every part but the first begins with the last ``shared`` words of the one
+    before and has more words than that. So each run of shared + 1 words lies
+    in exactly one part. A text with no more than ``shared`` words is one part.
+    """
+    start = end = 0
+    while end < len(text):
+        end = min(end + limit, len(text))
+        while end < len(text) and not blank[text[end]]:
+            step = text[end : end + limit]
+            end += int(np.argmax(np.append(blank[step], True)))
+        inside = ~blank[text[start:end]]
+        begins = start + np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1])))
+        if len(begins) > shared:
+            yield text[start:end]
+            start = int(begins[-shared]) if shared else end
+        elif end == len(text) and not start:
+            yield text
+
+
 def encode_values(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A number for each of the byte strings that lie one after another in ``data``; equal strings get equal numbers."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int64)
