@@ -13,16 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round links every id's larger neighbours, and then its smaller ones,
     to the least of them. Stars remain after a number of rounds that grows
-    with the logarithm of the longest path. Hot centres are counted and
-    minimised before the shuffle, and their links stay spread over the joins.
+    with the logarithm of the longest path. The least neighbours are written
+    before they are joined: so the join of a hot centre's links reads both
+    sides from a shuffle, and Spark can split it over many tasks.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least")))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
+        larger = stored(larger)
+        smallest = stored(larger.groupBy("a").agg(F.min("b").alias("least")))
         smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
         links = stored(smaller.unionByName(smallest.withColumnRenamed("least", "b")).distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

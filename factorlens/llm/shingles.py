@@ -2,37 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from factorlens.llm.texts import STEP, Words, beginnings, mixed
+from factorlens.llm.tables import sifted, stored
+from factorlens.llm.texts import BLOCK_BYTES, IS_BLANK, STEP, Words, beginnings, mixed, text_blocks, text_bytes, text_parts
 
 SHINGLE_WORDS = 5
+SET_KEYS = ["n_shingles", "key1", "key2"]
+
+
+def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text as 64-bit hashes, and the row of each."""
+    words = Words(texts)
+    prefix, _, ends = beginnings(words)
+    hashes = prefix[ends - 1]
+    first = np.cumsum(words.counts) - words.counts
+    place = np.arange(len(hashes)) - first[words.row] if len(hashes) else first[:0]
+    left = words.counts[words.row] - place
+    at = np.flatnonzero((left >= size) | (place == 0))
+    found = np.zeros(len(at), dtype=np.uint64)
+    for k in range(size):
+        there = left[at] > k
+        found = mixed(found + np.where(there, hashes[np.minimum(at + k, max(len(hashes) - 1, 0))], np.uint64(k)))
+    row = words.row[at]
+    new = ~pd.Series(found + mixed(row.astype(np.uint64) + np.uint64(1))).duplicated().to_numpy()
+    return found[new], row[new]
 
 
 class Shingles:
-    """The distinct shingles of each text of a block, as 64-bit hashes.
+    """The distinct shingles of each text of a block.
 
     Words are taken with A-Z in lower case. A text of fewer words than a
-    shingle has is one shingle of them all; one without words has none.
+    shingle has is one shingle of them all; one without words has none. Only
+    the last text may be longer than a block; its shingles are gathered from
+    its parts.
     """
 
     def __init__(self, texts: pa.Array, size: int = SHINGLE_WORDS):
-        words = Words(texts)
-        prefix, _, ends = beginnings(words)
-        hashes = prefix[ends - 1]
-        first = np.cumsum(words.counts) - words.counts
-        place = np.arange(len(hashes)) - first[words.row] if len(hashes) else first[:0]
-        left = words.counts[words.row] - place
-        at = np.flatnonzero((left >= size) | (place == 0))
-        found = np.zeros(len(at), dtype=np.uint64)
-        for k in range(size):
-            there = left[at] > k
-            found = mixed(found + np.where(there, hashes[np.minimum(at + k, max(len(hashes) - 1, 0))], np.uint64(k)))
-        row = words.row[at]
-        new = ~pd.Series(found + mixed(row.astype(np.uint64) + np.uint64(1))).duplicated().to_numpy()
-        self.hashes, self.row = found[new], row[new]
+        data, offsets = text_bytes(texts[-1:])
+        short = len(texts) - int(offsets[-1] > BLOCK_BYTES)
+        self.hashes, self.row = shingle_hashes(texts[:short], size)
+        if short < len(texts):
+            parts = text_parts(data, IS_BLANK, size - 1)
+            long = np.unique(np.concatenate([shingle_hashes(pa.array([part.tobytes()], pa.large_binary()), size)[0] for part in parts]))
+            self.hashes = np.concatenate((self.hashes, long))
+            self.row = np.concatenate((self.row, np.full(len(long), short)))
         self.counts = np.bincount(self.row, minlength=len(texts))
         self.filled = np.flatnonzero(self.counts)
         self.starts = (np.cumsum(self.counts) - self.counts)[self.filled]
@@ -41,9 +61,13 @@ class Shingles:
         """``function`` over the values of each text's shingles, for texts that have some."""
         return function.reduceat(values, self.starts) if len(self.starts) else values[:0]
 
-    def set_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two hashes of the whole set of each text that has shingles."""
-        return self.fold(np.add, mixed(self.hashes + STEP)), self.fold(np.bitwise_xor, mixed(self.hashes * STEP))
+    def set_keys(self) -> list[pa.Array]:
+        """The size of each text's set and two hashes of it, 0 for an empty set."""
+        keys = np.zeros((3, len(self.counts)), dtype=np.int64)
+        keys[0] = self.counts
+        keys[1, self.filled] = self.fold(np.add, mixed(self.hashes + STEP)).astype(np.int64)
+        keys[2, self.filled] = self.fold(np.bitwise_xor, mixed(self.hashes * STEP)).astype(np.int64)
+        return list(map(pa.array, keys))
 
     def step(self, path: np.ndarray) -> np.ndarray:
         """Follow each text's path to its next node: the shingle that is least under a hash seeded by the path."""
@@ -59,3 +83,23 @@ class Shingles:
                 path = self.step(path)
             found[:, tree] = path
         return found
+
+
+def whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) of the sets in ``wanted`` (id, doc_id and the set's keys), from the ``documents`` that hold them.
+
+    A set is told by its keys and not by its document, whose id may be NULL or shared.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            shingles = Shingles(block.column("text"), words)
+            offsets = np.concatenate(([0], np.cumsum(shingles.counts))).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.hashes.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*shingles.set_keys(), sets], [*SET_KEYS, "shingles"])
+
+    def known(column: str = "doc_id"):
+        return F.coalesce(F.col(column).cast("long"), F.lit(-1))
+
+    found = sifted(documents.select("doc_id", "text"), known(), wanted, known()).select("text").mapInArrow(run, "n_shingles long, key1 long, key2 long, shingles array<long>")
+    return stored(found.join(wanted.select("id", *SET_KEYS), SET_KEYS).select("id", "shingles").dropDuplicates(["id"]))

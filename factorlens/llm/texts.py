@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
+IS_BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
