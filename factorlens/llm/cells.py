@@ -33,6 +33,15 @@ def first_cells(members: DataFrame) -> DataFrame:
     return members.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), F.col("parts"))).alias("cell"), "id")
 
 
+def members_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` of nodes that ``groups`` (id, component) leaves apart, with the node's largest group and the number outside it."""
+    placed = stored(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = placed.groupBy("node", "component").count()
+    largest = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
+    apart = stored(largest.where("n > main.count").selectExpr("node", "main.component AS main", "n - main.count AS strangers"))
+    return stored(placed.join(apart, "node"))
+
+
 def cells_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(cell, id) that bring together what ``groups`` (id, component) leaves apart in the nodes of ``members``.
 
@@ -40,11 +49,7 @@ def cells_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     node, so no pair of different groups is left out. Nodes within one group
     have nothing left to find.
     """
-    placed = stored(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    sizes = placed.groupBy("node", "component").count()
-    main = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-    apart = stored(main.where("n > main.count").selectExpr("node", "main.component AS main", f"int((n - main.count) div {CELL_MEMBERS}) + 1 AS rows"))
-    placed = stored(placed.join(apart, "node"))
+    placed = members_apart(members, groups).withColumn("rows", F.expr(f"int(strangers div {CELL_MEMBERS}) + 1"))
 
     def part(of: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(of)).cast("int") + 1

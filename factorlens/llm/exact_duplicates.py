@@ -86,9 +86,8 @@ def hash_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def chunks(text: Column, chars: int) -> Column:
-    """The text cut into pieces of ``chars`` characters; an empty text is one empty piece."""
-    count = F.greatest(F.ceil(F.char_length(text) / chars), F.lit(1)).cast("int")
-    return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substring(text, i * chars + 1, F.lit(chars)))
+    """The text cut in one pass into pieces of ``chars`` characters; an empty text is one empty piece."""
+    return F.when(text == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chars}}}"), F.lit(0)))
 
 
 def hash_huge(texts: DataFrame, chars: int) -> DataFrame:
@@ -118,6 +117,7 @@ def same_texts(texts: DataFrame, prints: DataFrame, chars: int = COMPARED_CHARS)
     left = prints.groupBy("doc_id", "text_sha256", *PRINT).agg(F.count("*").alias("rows"))
     while True:
         sets = left.groupBy(*PRINT).agg(F.sum("rows").alias("size"), F.max(F.struct("doc_id", "text_sha256")).alias("leader")).where("size > 1")
+        sets = stored(sets)  # so that Spark can split the join of a set that very many rows share
         members = stored(left.join(sets, PRINT).withColumn("salts", F.expr(f"int(size div {SALT_ROWS}) + 1")))
         if members.isEmpty():
             return found if found is not None else members.select("doc_id", "text_sha256", F.col("doc_id").alias("keep_id"))

@@ -10,6 +10,7 @@ texts of the language showed in training.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -26,17 +27,23 @@ TEXTS_PER_LANGUAGE = 2000
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
 UNKNOWN = "und"
 SPACE, START = 32, 1
+PRIVATE, PRIVATE_CODES = 0xE000, 6400
 SCORED_BYTES = 1 << 20
+LONGEST_LEARNED = 1 << 20
 SHARPNESS = 8.0
 
 
 def letter_table() -> np.ndarray:
-    """For each 16-bit code: the lower-case letter, or a space for what is no letter."""
-    table = np.full(1 << 16, SPACE, dtype=np.uint64)
-    for code in range(1 << 16):
-        low = chr(code).lower()
+    """For each code point: the lower-case letter, or a space for what is no letter.
+
+    Letters that need more than 16 bits share the codes of the private use area.
+    """
+    table = np.full(sys.maxunicode + 1, SPACE, dtype=np.uint64)
+    for code in range(len(table)):
         if chr(code).isalpha():
-            table[code] = ord(low) if len(low) == 1 else code
+            low = chr(code).lower()
+            letter = ord(low) if len(low) == 1 else code
+            table[code] = letter if letter < 1 << 16 else PRIVATE + letter % PRIVATE_CODES
     return table
 
 
@@ -48,12 +55,12 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A text is its letters in lower case with single spaces between words,
     after three start marks. A key holds the codes of the four characters, the
-    last in its lowest 16 bits. Letters beyond the 16-bit codes fold into them.
+    last in its lowest 16 bits.
     """
     values = ["" if x is None else x for x in texts.to_pylist()]
     raw = np.frombuffer(("\x01" * 3 + ("\x01" * 3).join(values)).encode("utf-32-le", "replace"), dtype=np.uint32)
     sizes = np.array([len(x) for x in values], dtype=np.int64) + 3
-    codes, row = LETTERS[raw & 0xFFFF], np.repeat(np.arange(len(values)), sizes)
+    codes, row = LETTERS[raw], np.repeat(np.arange(len(values)), sizes)
     codes[np.concatenate([x + np.cumsum(sizes) - sizes for x in range(3)])] = START
     letter = codes > SPACE
     keep = letter | (codes == START) | np.concatenate(([False], letter[:-1]))
@@ -150,8 +157,11 @@ class LanguageModels:
 
 
 def training_texts(documents: DataFrame, most: int) -> DataFrame:
-    """(text, lang) of about ``most`` documents of each language outside the held-out fold, by a hash of their id."""
-    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold_of(F.col("doc_id"), HELD_OUT_FOLDS) != HELD_OUT_FOLD))
+    """(text, lang) of about ``most`` documents of each language outside the held-out fold, by a hash of their id.
+
+    Texts of over ``LONGEST_LEARNED`` characters are left out, so the n-grams of the sample are bounded too.
+    """
+    known = documents.where(F.col("lang").isNotNull() & (F.char_length("text") <= LONGEST_LEARNED) & (fold_of(F.col("doc_id"), HELD_OUT_FOLDS) != HELD_OUT_FOLD))
     totals = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
     rates = [F.when(F.col("lang") == lang, most / n) for lang, n in sorted(totals.items())]
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000

@@ -3,9 +3,10 @@
 A document is the set of its word shingles. In each of several independent
 trees, documents branch at every node by the shingle that is least under a
 hash seeded by the path so far, so similar sets tend to stay together. The
-documents that reach the same node are compared with each other on their
-whole sets. The number of trees follows from the recall wanted for pairs that
-are just similar enough.
+documents that reach the same small node are compared with each other on
+their whole sets. A node that is still large, such as that of texts that share
+a licence, branches on until its parts are small. The number of trees follows
+from the recall wanted for pairs that are just similar enough.
 
 Only what decides the result moves: equal sets are one member of the tree,
 nodes with the same members in several trees are compared once, and a node's
@@ -16,23 +17,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of
 from factorlens.llm.components import connected_components
-from factorlens.llm.shingles import SHINGLE_WORDS, Shingles
-from factorlens.llm.tables import sifted, stored
-from factorlens.llm.texts import text_blocks
+from factorlens.llm.shingles import SET_KEYS, SHINGLE_WORDS, Shingles, least_shingles, named_groups, whole_sets
+from factorlens.llm.tables import stored
+from factorlens.llm.texts import STEP, mixed, text_blocks
 
 SIMILAR_PERCENT = 80
 DEPTH = 3
 RECALL = 0.99999
-CELL_DOCUMENTS = 1000
-CELL_SHINGLES = 1_000_000
+FURTHER_LEVELS = 5
 
 
 def trees_for(recall: float, depth: int = DEPTH, percent: int = SIMILAR_PERCENT) -> int:
@@ -41,34 +43,17 @@ def trees_for(recall: float, depth: int = DEPTH, percent: int = SIMILAR_PERCENT)
 
 
 def sketch(documents: DataFrame, trees: int, depth: int, words: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the set and the nodes reached, for each row of ``documents`` (doc_id, text)."""
+    """A number of its own, doc_id, the keys of the set and the nodes reached, for each row of ``documents`` (doc_id, text)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             shingles = Shingles(block.column("text"), words)
-            keys = np.zeros((2, block.num_rows), dtype=np.int64)
-            keys[:, shingles.filled] = np.stack(shingles.set_keys()).astype(np.int64)
             nodes = np.full(block.num_rows, None, dtype=object)
             nodes[shingles.filled] = list(shingles.paths(trees, depth).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(shingles.counts.astype(np.int64)), *map(pa.array, keys), pa.array(nodes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key1", "key2", "nodes"],
-            )
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *shingles.set_keys(), pa.array(nodes, pa.list_(pa.int64()))], ["doc_id", *SET_KEYS, "nodes"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, key1 long, key2 long, nodes array<long>")
-
-
-def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id and the whole shingle set of each row of ``documents`` that has one."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            shingles = Shingles(block.column("text"), words)
-            offsets = np.concatenate(([0], np.cumsum(shingles.counts))).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.hashes.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), sets], ["doc_id", "shingles"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, key1 long, key2 long, nodes array<long>")
+    return stored(found.withColumn("id", F.monotonically_increasing_id()))
 
 
 def linked_groups(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,77 +87,55 @@ def linked_groups(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percen
     return ids[others], ids[group[others]]
 
 
-def compare_cells(cells: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Links (a, b) that connect the similar documents within each cell of ``cells`` (cell, doc_id, shingles)."""
+def tree_nodes(reached: DataFrame) -> DataFrame:
+    """(node, id, parts) of the nodes in ``reached`` (node, id, n_shingles) with two members or more, one for each combination of members."""
+    reached, mark = stored(reached), F.xxhash64("id")
+    nodes = reached.groupBy("node").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(mark).alias("mark1"), F.sum(F.pmod(mark, F.lit(1 << 40))).alias("mark2")
+    )
+    once = nodes.where("n > 1").groupBy("n", "shingles", "mark1", "mark2").agg(F.min("node").alias("node"))
+    return stored(reached.join(stored(once.select("node", parts_of("n", "shingles").alias("parts"))), "node").select("node", "id", "parts"))
+
 
-    def compare(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        cell = rows.column("cell").to_numpy()
-        ids = rows.column("doc_id").to_numpy()
-        sets = rows.column("shingles").combine_chunks()
-        sizes, hashes = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
-        ends = np.cumsum(sizes)
-        cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if b - a > 1:
-                yield linked_groups(ids[a:b], hashes[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b], percent)
+def branch(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, id, n_shingles): the next nodes of ``members`` (node, id) by the least shingles of their ``sets``.
 
-    def links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        a, b = (np.concatenate([pair[k] for pair in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    Every other node branches twice. So of two documents of similarity 0.8
+    that share a node, 88 in a hundred do so again at the next level, while
+    the members of a node of dissimilar texts spread faster than they double.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # rows of the last cell seen, which the next batch may go on with
         for batch in batches:
             if not batch.num_rows:
                 continue
-            cell = batch.column("cell").to_numpy()
-            last = int(np.searchsorted(cell, cell[-1]))
-            if last or (waiting and waiting[-1].column("cell")[0].as_py() != cell[0]):
-                yield links(list(compare(pa.Table.from_batches([*waiting, batch.slice(0, last)]))))
-                waiting = []
-            waiting.append(batch.slice(last))
-        if waiting:
-            yield links(list(compare(pa.Table.from_batches(waiting))))
+            shingles, path = batch.column("shingles"), batch.column("node").to_numpy().astype(np.uint64)
+            sizes, hashes = np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy().astype(np.uint64)
+            for number, again in enumerate((np.ones(len(path), dtype=bool), path % np.uint64(2) == 0)):
+                node = least_shingles(hashes, np.cumsum(sizes) - sizes, sizes, mixed(path + np.uint64(number) * STEP))
+                found = [pa.array(node.astype(np.int64)), batch.column("id"), pa.array(sizes.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(found, ["node", "id", "n_shingles"]).filter(pa.array(again))
 
-    return cells.select("cell", "doc_id", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+    return members.join(sets, "id").select("node", "id", "shingles").mapInArrow(run, "node long, id long, n_shingles long")
 
 
-def tree_nodes(sets: DataFrame) -> DataFrame:
-    """(node, doc_id, cells) of nodes with two members or more, one for each combination of members.
+def similar_groups(members: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(id, component) of the sets that are linked to others within the nodes ``members`` (node, id, parts).
 
-    ``cells`` is the number of parts in which a large node is compared.
+    Large nodes are compared in parts first, which joins a group of near copies. Those that
+    this leaves apart branch on; what is large even then is compared part against part.
     """
-    reached = stored(sets.select("doc_id", "n_shingles", F.explode("nodes").alias("node")))
-    mark = F.xxhash64("doc_id")
-    nodes = reached.groupBy("node").agg(
-        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(mark).alias("mark1"), F.sum(F.pmod(mark, F.lit(1 << 40))).alias("mark2")
-    )
-    parts = F.expr(f"int(n div {CELL_DOCUMENTS} + shingles div {CELL_SHINGLES}) + 1").alias("cells")
-    once = nodes.where("n > 1").groupBy("n", "shingles", "mark1", "mark2").agg(F.min("node").alias("node")).select("node", parts)
-    return stored(reached.join(once, "node").select("node", "doc_id", "cells"))
-
-
-def large_node_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(cell, doc_id) that bring together what the parts of large nodes left apart.
-
-    In each large node, the documents outside its largest connected group meet
-    every part of the node, so no pair of different groups is left out.
-    """
-    placed = members.where("cells > 1").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = placed.groupBy("node", "component").count()
-    main = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-    apart = main.where("n > main.count").selectExpr("node", "main.component AS main", f"int((n - main.count) div {CELL_DOCUMENTS}) + 1 AS rows")
-    placed = stored(placed.join(apart, "node"))
-
-    def part(of: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int") + 1
-
-    def every(of: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.col(of)))
-
-    met = placed.select("node", "doc_id", every("rows").alias("i"), part("cells").alias("j"))
-    strangers = placed.where("component <> main").select("node", "doc_id", part("rows").alias("i"), every("cells").alias("j"))
-    return met.unionByName(strangers).distinct().select(F.xxhash64("node", "i", "j").alias("cell"), "doc_id")
+    linker = partial(linked_groups, percent=percent)
+    links = link_cells(first_cells(members), sets, linker)
+    groups, large = connected_components(links), members.where("parts > 1")
+    for _ in range(FURTHER_LEVELS):
+        large = members_apart(large, groups).select("node", "id")
+        if large.isEmpty():
+            return groups
+        members = tree_nodes(branch(large, sets))
+        links = links.unionByName(link_cells(first_cells(members), sets, linker))
+        groups, large = connected_components(links), members.where("parts > 1")
+    return connected_components(links.unionByName(link_cells(cells_apart(large, groups), sets, linker)))
 
 
 def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: int = DEPTH, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -182,23 +145,16 @@ def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: i
     Jaccard similarity of 0.8 or more; ``component_id`` is the smallest doc_id
     that links lead to, and that document is kept. NULL texts and texts without
     words have no shingles and are linked with nothing. Repeated rows are
-    returned as often as they came.
+    returned as often as they came. A row without a doc_id is linked like any
+    other, and kept only if no row of its group has one.
     """
-    sketched = stored(sketch(documents, trees_for(recall, depth), depth, words))
-    keys = ["n_shingles", "key1", "key2"]
-    sets = sketched.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("doc_id"), F.first("nodes").alias("nodes"))
-    members = tree_nodes(sets)
-    wanted = members.select("doc_id").distinct()
-    whole = stored(shingle_sets(sifted(documents, F.col("doc_id").cast("long"), wanted, F.col("doc_id")), words).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
-    cells = members.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), F.col("cells"))).alias("cell"), "doc_id")
-    links = stored(compare_cells(cells.join(whole, "doc_id")))
-    groups = connected_components(links)
-    if not members.where("cells > 1").isEmpty():
-        more = compare_cells(large_node_cells(members, groups).join(whole, "doc_id"))
-        groups = connected_components(links.unionByName(more))
-    first = sets.select(*keys, F.col("doc_id").alias("id")).join(groups, "id", "left").select(*keys, F.coalesce("component", "id").alias("component_id"))
-    found = sketched.join(first, keys, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    sketched = sketch(documents, trees_for(recall, depth), depth, words)
+    filled = sketched.where("n_shingles > 0")
+    sets = stored(filled.groupBy(*SET_KEYS).agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.first("nodes").alias("nodes")))
+    members = tree_nodes(sets.select("id", "n_shingles", F.explode("nodes").alias("node")))
+    wanted = sets.join(members.select("id").distinct(), "id").select("id", "doc_id", *SET_KEYS)
+    groups = similar_groups(members, whole_sets(documents, stored(wanted), words))
+    return named_groups(sketched, sets, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from factorlens.llm.cells import cells_apart, first_cells, link_cells, parts_of
 from factorlens.llm.components import connected_components
-from factorlens.llm.shingles import SET_KEYS, Shingles, whole_sets
+from factorlens.llm.shingles import SET_KEYS, Shingles, named_groups, whole_sets
 from factorlens.llm.tables import sifted, stored
 from factorlens.llm.texts import STEP, mixed, text_blocks
 
@@ -206,11 +206,7 @@ def link_similar(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
     links = link_cells(first_cells(members.where("node < 0")), whole, linker)
     apart = cells_apart(members.where("node >= 0 OR parts > 1"), connected_components(links))
     groups = connected_components(links.unionByName(link_cells(apart, whole, linker)))
-    placed = sets.select("id", "doc_id", *SET_KEYS).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    least = stored(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = stored(placed.join(least, "component").select(*SET_KEYS, "component_id"))
-    found = sketched.select("doc_id", *SET_KEYS).join(named, SET_KEYS, "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named_groups(sketched, sets, groups)
 
 
 def linked_by_ngrams(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,14 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], row[new]
 
 
+def least_shingles(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """The next node of each set: its path so far and the shingle that is least under a hash seeded by the path."""
+    if not len(starts):
+        return path
+    seeded = (hashes ^ np.repeat(path, sizes)) * STEP
+    return mixed(np.minimum.reduceat(seeded ^ (seeded >> np.uint64(32)), starts) + path)
+
+
 class Shingles:
     """The distinct shingles of each text of a block.
 
@@ -71,8 +79,7 @@ class Shingles:
 
     def step(self, path: np.ndarray) -> np.ndarray:
         """Follow each text's path to its next node: the shingle that is least under a hash seeded by the path."""
-        seeded = (self.hashes ^ np.repeat(path, self.counts[self.filled])) * STEP
-        return mixed(self.fold(np.minimum, seeded ^ (seeded >> np.uint64(32))) + path)
+        return least_shingles(self.hashes, self.starts, self.counts[self.filled], path)
 
     def paths(self, trees: int, depth: int) -> np.ndarray:
         """The node that each text with shingles reaches in each tree, as columns."""
@@ -103,3 +110,17 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
 
     found = sifted(documents.select("doc_id", "text"), known(), wanted, known()).select("text").mapInArrow(run, "n_shingles long, key1 long, key2 long, shingles array<long>")
     return stored(found.join(wanted.select("id", *SET_KEYS), SET_KEYS).select("id", "shingles").dropDuplicates(["id"]))
+
+
+def named_groups(rows: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id of its group, for each of ``rows`` (doc_id and the keys of its set).
+
+    ``sets`` has the id and the smallest doc_id of each set, ``groups`` the
+    component of the linked ones. What is joined by a set's keys is written
+    before, so that Spark can split a set that very many rows share.
+    """
+    placed = sets.select("id", "doc_id", *SET_KEYS).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    least = stored(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    named = stored(placed.join(least, "component").select(*SET_KEYS, "component_id"))
+    found = rows.select("doc_id", *SET_KEYS).join(named, SET_KEYS, "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -79,7 +79,7 @@ class TokenLedger:
         if batch in complete_attempts(self.spark, self.root, "batch"):
             return False
         sums = changes.groupBy(*KEYS).agg(F.sum("sign").cast("long").alias("documents"), F.sum(F.col("sign") * F.col("n_tokens")).cast("long").alias("tokens"))
-        write_once(sums.coalesce(1), os.path.join(self.root, f"batch={batch}", f"attempt={new_attempt()}"))
+        write_once(sums, os.path.join(self.root, f"batch={batch}", f"attempt={new_attempt()}"))
         return True
 
     def totals(self) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from factorlens.llm import exact_duplicates, language_id, near_duplicates, packing, quality_classifier, quality_rules, sentence_pieces, tables, token_counts, toxicity
+from factorlens.llm import cells, exact_duplicates, language_id, near_duplicates, packing, quality_classifier, quality_rules, sentence_pieces, tables, token_counts, toxicity
 from factorlens.llm.components import connected_components
 from tests.llm.conftest import prose
 
@@ -101,7 +101,7 @@ def plain_groups(texts, size):
 @pytest.mark.parametrize(("cell", "size"), [(1000, 4), (7, 4), (7, 5)])
 def test_near_duplicates_equal_brute_force(spark, awkward, monkeypatch, cell, size):
     """Chains of changed copies, some just above and some just under the limit; small cells split large nodes."""
-    monkeypatch.setattr(near_duplicates, "CELL_DOCUMENTS", cell)
+    monkeypatch.setattr(cells, "CELL_MEMBERS", cell)
     rng, rows = np.random.default_rng(1), []
     for group in range(6):
         words = prose(group, 120).split()
@@ -254,5 +254,41 @@ def test_empty_tables(spark, awkward, labels):
 
 def test_without_drops_only_what_is_listed(spark):
     documents = spark.range(2000).selectExpr("id AS doc_id", "cast(id AS string) AS text")
-    left = tables.without(documents, documents.where("doc_id % 3 = 0").select("doc_id"), words=2)
+    left = tables.without(documents, documents.where("doc_id % 3 = 0").select("doc_id"), "doc_id", words=2)
     assert sorted(r.doc_id for r in left.collect()) == [i for i in range(2000) if i % 3]
+
+
+def test_cleaning_drops_rows_and_not_ids(spark):
+    """Made-up rows that share ids and texts, with columns named like those the filters add."""
+    rows = [(5, "a"), (6, "a"), (5, "b"), (None, "a"), (8, "c"), (8, "c"), (9, None), (9, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row", "2 AS Maybe", "3 AS dropped", "4 AS kept")
+    left = corpus_pipeline.drop_copies(spark, documents, "")
+    assert left.columns == documents.columns
+    assert sorted(r.text or "" for r in left.collect()) == ["", "a", "b", "c"]
+    near = corpus_pipeline.drop_near_copies(spark, documents, "")
+    assert near.columns == documents.columns
+    assert sorted(r.text or "" for r in near.collect()) == ["", "", "a", "b", "c"]
+
+
+def test_pipeline_returns_whole_documents(spark, scratch):
+    """Made-up good, bad, toxic and repeated texts; every text that all stages keep is packed once."""
+    good = [(i, prose(i, 80)) for i in range(40)]
+    bad = [(100 + i, "$$ ## " * 40) for i in range(20)]
+    toxic = [(200 + i, prose(i + 50, 40) + " horridword vileword" * 10) for i in range(20)]
+    copies = [(300 + i, prose(i, 80)) for i in range(5)] + [(None, prose(7, 80) + " more")]
+    documents = spark.createDataFrame(good + bad + toxic + copies, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'s' AS source", "length(text) AS n_chars")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, 1, 0) for i, _ in good] + [(i, 0, 0) for i, _ in bad] + [(i, 1, 1) for i, _ in toxic]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = documents
+    for (name, stage), most in zip(corpus_pipeline.STAGES[:-1], (66, 46, 41, 40), strict=True):
+        docs = tables.stored(stage(spark, docs, scratch))
+        assert (name, docs.count(), docs.columns) == (name, most, documents.columns)
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert len({(r.doc_id, r.piece) for r in packed}) == len(packed) == 40
+
+
+def test_letters_beyond_sixteen_bits():
+    """Emoji are no letters, rare scripts are."""
+    texts = pa.array(["\U0001F914\U0001F923", "\U00020000", "\U00010330\U00010331", "a", None, "1 2"])
+    assert language_id.grams(texts)[2].tolist() == [0, 1, 2, 1, 0, 0]
