@@ -13,7 +13,7 @@ from factorlens.llm.exact_duplicates import mark_duplicates
 from factorlens.llm.near_duplicates import near_duplicate_groups
 from factorlens.llm.packing import pack_documents
 from factorlens.llm.quality_classifier import fit_quality, keep_quality
-from factorlens.llm.tables import stored, without
+from factorlens.llm.tables import keep_chosen, stored
 from factorlens.llm.toxicity import fit_toxicity, keep_ordinary
 
 
@@ -23,23 +23,23 @@ def labelled(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; each row is judged by its text alone."""
     return keep_quality(docs, fit_quality(*labelled(spark, sf_dir)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents."""
+    """Drop toxic documents; each row is judged by its text alone, and NULL texts stay."""
     return keep_ordinary(docs, fit_toxicity(*labelled(spark, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each set of documents with the same text."""
-    return without(docs, mark_duplicates(docs).where("NOT kept").select("doc_id"))
+    """Keep one row of each text, whatever the rows' ids; NULL and empty texts are the same text."""
+    return keep_chosen(docs, mark_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return without(docs, near_duplicate_groups(docs).where("NOT kept").select("doc_id"))
+    """Keep one row of each group of near-duplicates, whatever the rows' ids; rows without words all stay."""
+    return keep_chosen(docs, near_duplicate_groups)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
