@@ -34,7 +34,10 @@ def first_cells(members: DataFrame) -> DataFrame:
 
 
 def members_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``members`` of nodes that ``groups`` (id, component) leaves apart, with the node's largest group and the number outside it."""
+    """The ``members`` of nodes that ``groups`` (id, component) leaves apart, with the node's largest group and the number outside it.
+
+    Nodes within one group have nothing left to find.
+    """
     placed = stored(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     sizes = placed.groupBy("node", "component").count()
     largest = sizes.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
@@ -42,14 +45,13 @@ def members_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(placed.join(apart, "node"))
 
 
-def cells_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(cell, id) that bring together what ``groups`` (id, component) leaves apart in the nodes of ``members``.
+def cells_apart(apart: DataFrame) -> DataFrame:
+    """(cell, id) that bring together the different groups of each node in ``apart``, as ``members_apart`` gives them.
 
-    In each node the members outside its largest group meet every part of the
-    node, so no pair of different groups is left out. Nodes within one group
-    have nothing left to find.
+    The members outside a node's largest group meet every part of the node, so
+    no pair of different groups is left out.
     """
-    placed = members_apart(members, groups).withColumn("rows", F.expr(f"int(strangers div {CELL_MEMBERS}) + 1"))
+    placed = apart.withColumn("rows", F.expr(f"int(strangers div {CELL_MEMBERS}) + 1"))
 
     def part(of: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(of)).cast("int") + 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factorlens.llm.tables import stored
@@ -23,11 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("least")))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        larger = stored(larger)
         smallest = stored(larger.groupBy("a").agg(F.min("b").alias("least")))
         smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        links = stored(smaller.unionByName(smallest.withColumnRenamed("least", "b")).distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = Observation()
+        links = smaller.unionByName(smallest.withColumnRenamed("least", "b")).distinct()
+        links = stored(links.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")))
+        state = seen.get
         if state == before:
             break
         before = state

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlens.llm import cells
 from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of
 from factorlens.llm.components import connected_components
 from factorlens.llm.shingles import SET_KEYS, SHINGLE_WORDS, Shingles, least_shingles, named_groups, whole_sets
@@ -122,20 +123,24 @@ def branch(members: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_groups(members: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(id, component) of the sets that are linked to others within the nodes ``members`` (node, id, parts).
 
-    Large nodes are compared in parts first, which joins a group of near copies. Those that
-    this leaves apart branch on; what is large even then is compared part against part.
+    Large nodes are compared in parts first, which joins a group of near copies. The few members that
+    this leaves apart then meet every part. Where they are many, as among texts that share
+    a passage, the node branches on; what is large even at the last level is compared part against part.
     """
     linker = partial(linked_groups, percent=percent)
-    links = link_cells(first_cells(members), sets, linker)
-    groups, large = connected_components(links), members.where("parts > 1")
+    links, large = link_cells(first_cells(members), sets, linker), members.where("parts > 1")
+    if large.isEmpty():
+        return connected_components(links)
+    apart = members_apart(large, connected_components(links))
+    links = links.unionByName(link_cells(cells_apart(apart.where(F.col("strangers") <= cells.CELL_MEMBERS)), sets, linker))
+    large = apart.where(F.col("strangers") > cells.CELL_MEMBERS)
     for _ in range(FURTHER_LEVELS):
-        large = members_apart(large, groups).select("node", "id")
         if large.isEmpty():
-            return groups
-        members = tree_nodes(branch(large, sets))
-        links = links.unionByName(link_cells(first_cells(members), sets, linker))
-        groups, large = connected_components(links), members.where("parts > 1")
-    return connected_components(links.unionByName(link_cells(cells_apart(large, groups), sets, linker)))
+            return connected_components(links)
+        members = tree_nodes(branch(large.select("node", "id"), sets))
+        links, large = links.unionByName(link_cells(first_cells(members), sets, linker)), members.where("parts > 1")
+    apart = members_apart(large, connected_components(links))
+    return connected_components(links.unionByName(link_cells(cells_apart(apart), sets, linker)))
 
 
 def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: int = DEPTH, words: int = SHINGLE_WORDS) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlens.llm.cells import cells_apart, first_cells, link_cells, parts_of
+from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of
 from factorlens.llm.components import connected_components
 from factorlens.llm.shingles import SET_KEYS, Shingles, named_groups, whole_sets
 from factorlens.llm.tables import sifted, stored
@@ -35,7 +35,6 @@ from factorlens.llm.texts import STEP, mixed, text_blocks
 NGRAM_WORDS = 3
 SIMILAR_PERCENT = 90
 CLASS_GROWTH = 1.5
-EARLY_PARTS = 3
 PROBE_WEIGHT = 0.0085  # what a probe costs against a merged entry, from the paper on DivideSkip
 
 
@@ -56,8 +55,7 @@ def size_classes(longest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
 def part_names(shingles: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The names of the parts of each text's set one after another, and how many each text has.
 
-    A name is a hash of the part's elements. The names of the first few parts
-    are negative. Sets so small that only equal ones are similar have no parts.
+    A name is a hash of the part's elements. Sets so small that only equal ones are similar have no parts.
     """
     sizes = shingles.counts
     least, parts = size_classes(1 << int(sizes.max(initial=1)).bit_length(), percent)
@@ -78,8 +76,7 @@ def part_names(shingles: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray
     second = np.arange(total) >= begin[1, text]
     at = np.arange(total) - np.where(second, begin[1, text], begin[0, text])
     label = np.where(second, classes[1, text], classes[0, text]).astype(np.uint64) << np.uint64(40) | at.astype(np.uint64)
-    names = (mixed(sums + mixed(label)) >> np.uint64(1)).astype(np.int64)
-    return np.where(at < EARLY_PARTS, -1 - names, names), number.sum(axis=0)
+    return mixed(sums + mixed(label)).astype(np.int64), number.sum(axis=0)
 
 
 def merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -176,12 +173,20 @@ def sketch(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return stored(found.withColumn("id", F.monotonically_increasing_id()))
 
 
-def groups_to_search(sets: DataFrame) -> DataFrame:
-    """(node, id, parts) of the sets that agree in a part, one node for each combination of members."""
+def sharing_sets(sets: DataFrame) -> DataFrame:
+    """(node, id, n_shingles, lead, parts) of the sets that agree in a part, one node for each combination of members; its lead is the least."""
     named = sets.select("id", "n_shingles", F.explode("parts").alias("node"))
-    shared = named.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("id")).alias("mark")).where("n > 1")
-    once = stored(shared.groupBy("n", "shingles", "mark").agg(F.min("node").alias("node")).select("node", parts_of("n", "shingles").alias("parts")))
-    return stored(sifted(named, F.col("node"), once, F.col("node")).join(once, "node").select("node", "id", "parts"))
+    shared = named.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("id").alias("lead"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    once = shared.where("n > 1").groupBy("n", "shingles", "lead", "mark").agg(F.min("node").alias("node"))
+    once = stored(once.select("node", "lead", parts_of("n", "shingles").alias("parts")))
+    return stored(sifted(named, F.col("node"), once, F.col("node")).join(once, "node"))
+
+
+def clusters(members: DataFrame) -> DataFrame:
+    """(node, id, parts): the ``members`` in the clusters that their common parts connect, so that each set is in one node only."""
+    found = connected_components(members.select(F.col("id").alias("a"), F.col("lead").alias("b"))).withColumnRenamed("component", "node")
+    sized = stored(found.join(members.select("id", "n_shingles").distinct(), "id"))
+    return sized.join(stored(sized.groupBy("node").agg(parts_of("count(*)", "sum(n_shingles)").alias("parts"))), "node")
 
 
 def link_similar(documents: DataFrame, words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -194,18 +199,22 @@ def link_similar(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
     linked with nothing. Repeated rows are returned as often as they came. A
     row without a doc_id is linked like any other, but gives no component its id.
 
-    Most links show among the first few parts. Only groups that these links
-    leave apart are then searched by their other parts.
+    Documents are searched for within the cluster that common parts connect. A
+    cluster too large for one task is cut up, and then those of its documents
+    that agree in a part and are still apart meet as well.
     """
     sketched = sketch(documents, words, percent)
     sets = sketched.where("n_shingles > 0").groupBy(*SET_KEYS).agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts"))
     sets = stored(sets)
-    members = groups_to_search(sets)
-    wanted = sets.join(members.select("id").distinct(), "id").select("id", "doc_id", *SET_KEYS)
+    members = sharing_sets(sets)
+    cut = stored(clusters(members).select("node", "id", "parts"))
+    wanted = sets.join(cut.select("id"), "id").select("id", "doc_id", *SET_KEYS)
     whole, linker = whole_sets(documents, stored(wanted), words), partial(linked_documents, percent=percent)
-    links = link_cells(first_cells(members.where("node < 0")), whole, linker)
-    apart = cells_apart(members.where("node >= 0 OR parts > 1"), connected_components(links))
-    groups = connected_components(links.unionByName(link_cells(apart, whole, linker)))
+    links, large = link_cells(first_cells(cut), whole, linker), cut.where("parts > 1").select("id")
+    groups = connected_components(links)
+    if not large.isEmpty():
+        apart = members_apart(members.join(large, "id").select("node", "id", "parts"), groups)
+        groups = connected_components(links.unionByName(link_cells(cells_apart(apart), whole, linker)))
     return named_groups(sketched, sets, groups)
 
 

@@ -109,7 +109,7 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
         return F.coalesce(F.col(column).cast("long"), F.lit(-1))
 
     found = sifted(documents.select("doc_id", "text"), known(), wanted, known()).select("text").mapInArrow(run, "n_shingles long, key1 long, key2 long, shingles array<long>")
-    return stored(found.join(wanted.select("id", *SET_KEYS), SET_KEYS).select("id", "shingles").dropDuplicates(["id"]))
+    return stored(found.join(wanted.select("id", *SET_KEYS), SET_KEYS).dropDuplicates(SET_KEYS).select("id", "shingles"))
 
 
 def named_groups(rows: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from factorlens.session import work_dir
 
-KEYS_PER_WORD = 8
 MOST_FILTER_WORDS = 1 << 22
 
 
@@ -39,8 +38,8 @@ def unused(df: DataFrame, name: str) -> str:
 
 
 def filter_words(keys: DataFrame, most: int = MOST_FILTER_WORDS) -> int:
-    """The size of a filter for ``keys``: eight bits for each, but at most 64 MB, so that it can be broadcast."""
-    return min(keys.count() // KEYS_PER_WORD + 1, most)
+    """The size of a filter for ``keys``: 64 bits for each, but at most 64 MB, so that it can be broadcast."""
+    return min(keys.count() + 1, most)
 
 
 def key_filter(keys: DataFrame, key: Column, words: int) -> DataFrame:
@@ -52,7 +51,7 @@ def key_filter(keys: DataFrame, key: Column, words: int) -> DataFrame:
 def marked(rows: DataFrame, key: Column, keys: DataFrame, keys_key: Column, name: str, words: int | None = None) -> DataFrame:
     """``rows`` with a column ``name``: false only where the key is certainly not in ``keys``.
 
-    The filter's bound is why it may be broadcast. Beyond half a billion keys
+    The filter's bound is why it may be broadcast. Beyond a hundred million keys
     it marks more and more other rows, which costs time and changes no result.
     """
     words = words or filter_words(keys)
