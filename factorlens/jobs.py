@@ -4,8 +4,8 @@ These are the entry points a scheduler or an interactive session calls. Each rea
 stored tables (and, for loader jobs, the landed feeds) from ``folder`` and
 returns the result as a DataFrame. Most run when the caller acts on it; the
 ranked screens, the loads and the streams run Spark jobs while they are built.
-Screens that look back from a day take ``AS_OF`` and loads ``BATCH_AS_OF``; call
-the functions in :mod:`factorlens.plans` directly to pass another day.
+The eleven screens take the ``location`` of a store to read what was loaded
+there, and those that look back from a day take it as ``as_of``.
 """
 
 from __future__ import annotations
@@ -14,76 +14,77 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlens.plans import backtest, corrections, ingest, load, maintenance, reports, research, screens
+from factorlens.plans import backtest, corrections, ingest, load, maintenance, reports, research, screens, volatility
 from factorlens.streaming import loaders
 from factorlens.session import folder_key, work_dir
-from factorlens.sources.store import Store, new_attempt
+from factorlens.sources.store import Store, new_attempt, open_store
 from factorlens.sources.tables import Feeds, Tables
 
 AS_OF = dt.date(2026, 9, 30)
 BATCH_AS_OF = dt.date(2026, 12, 31)
 
 
-def _tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables.load(spark, folder)
+def _tables(spark: SparkSession, folder: str, location: str | None = None) -> Tables:
+    """The tables in ``folder``, or those of the store at ``location`` after all batches it holds."""
+    return open_store(spark, location, folder).tables() if location else Tables.load(spark, folder)
 
 
 # Screens.
 
 
-def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """20-row annualised volatility of adjusted close on every stored price row."""
-    return screens.rolling_volatility(_tables(spark, folder))
+    return screens.rolling_volatility(_tables(spark, folder, location))
 
 
-def momentum_screen(spark: SparkSession, folder: str) -> DataFrame:
+def momentum_screen(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """12-1 month momentum at the latest month, ranked within sector and across the universe."""
-    return screens.momentum_screen(_tables(spark, folder))
+    return screens.momentum_screen(_tables(spark, folder, location))
 
 
-def value_screen(spark: SparkSession, folder: str) -> DataFrame:
+def value_screen(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """P/E and P/B from the latest price and latest reported quarter, sector ranks and P/E quintiles."""
-    return screens.value_screen(_tables(spark, folder))
+    return screens.value_screen(_tables(spark, folder, location))
 
 
-def earnings_surprise(spark: SparkSession, folder: str) -> DataFrame:
+def earnings_surprise(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """EPS surprise per security and quarter, trailing four-quarter mean and five-way label."""
-    return screens.earnings_surprise(_tables(spark, folder))
+    return screens.earnings_surprise(_tables(spark, folder, location))
 
 
-def sector_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def sector_attribution(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, location: str | None = None) -> DataFrame:
     """Sector against universe returns, active and trailing 12-month returns, last 13 months."""
-    return screens.sector_attribution(_tables(spark, folder), AS_OF)
+    return screens.sector_attribution(_tables(spark, folder, location), as_of)
 
 
-def composite_factor_score(spark: SparkSession, folder: str) -> DataFrame:
+def composite_factor_score(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Momentum, value and earnings ranks summed and ranked again; lower is better."""
-    return screens.composite_factor_score(_tables(spark, folder))
+    return screens.composite_factor_score(_tables(spark, folder, location))
 
 
-def watchlist_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def watchlist_volatility(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, location: str | None = None) -> DataFrame:
     """One year of rolling volatility for a watch list, the window restarting at the cut-off."""
-    return screens.watchlist_volatility(_tables(spark, folder), AS_OF)
+    return screens.watchlist_volatility(_tables(spark, folder, location), as_of)
 
 
-def band_momentum_screen(spark: SparkSession, folder: str) -> DataFrame:
+def band_momentum_screen(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, location: str | None = None) -> DataFrame:
     """Highest price of the last month over the highest of a band a year ago, ranked."""
-    return screens.band_momentum_screen(_tables(spark, folder), AS_OF)
+    return screens.band_momentum_screen(_tables(spark, folder, location), as_of)
 
 
-def bounded_value_screen(spark: SparkSession, folder: str) -> DataFrame:
+def bounded_value_screen(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Value screen for unrounded P/E between 0 and 100, with P/E quintiles."""
-    return screens.bounded_value_screen(_tables(spark, folder))
+    return screens.bounded_value_screen(_tables(spark, folder, location))
 
 
-def latest_surprise(spark: SparkSession, folder: str) -> DataFrame:
+def latest_surprise(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each ticker's latest complete earnings quarter with a four-way label."""
-    return screens.latest_surprise(_tables(spark, folder))
+    return screens.latest_surprise(_tables(spark, folder, location))
 
 
-def sector_returns(spark: SparkSession, folder: str) -> DataFrame:
+def sector_returns(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, location: str | None = None) -> DataFrame:
     """Sector returns compounded from floored daily returns over about 13 months."""
-    return screens.sector_returns(_tables(spark, folder), AS_OF)
+    return screens.sector_returns(_tables(spark, folder, location), as_of)
 
 
 def sector_attribution_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,11 +276,11 @@ def validate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
 def batch_store(spark: SparkSession, folder: str, location: str | None = None) -> Store:
     """The versioned store that batches landed in ``folder`` load into.
 
-    Its base is the tables in ``folder``. ``location`` is the store's own
-    folder; name one to go on with the store in later sessions. Without it,
-    the store belongs to this run.
+    ``location`` is the store's own folder; name one to go on with the store
+    in later sessions and with batches from other folders. A new store starts
+    from the tables in ``folder``. Without a location it belongs to this run.
     """
-    return Store(spark, location or work_dir(spark, "store", folder_key(folder)), folder)
+    return open_store(spark, location or work_dir(spark, "store", folder_key(folder)), folder)
 
 
 def _loaded(
@@ -316,6 +317,18 @@ def load_new_universe(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_new_universe(_feeds(spark, folder), universe, root, BATCH_AS_OF)
 
 
+def load_and_screen(spark: SparkSession, folder: str, as_of: dt.date = BATCH_AS_OF, location: str | None = None) -> DataFrame:
+    """Load the landed batch, write the eleven screens of the store as loaded, and report how the composite ranking moved."""
+    store = batch_store(spark, folder, location or work_dir(spark, "screened", folder_key(folder), new_attempt()))
+    return maintenance.load_and_screen(_feeds(spark, folder), store, work_dir(spark, "screens", folder_key(folder), new_attempt()), as_of)
+
+
+def update_stored_volatility(spark: SparkSession, folder: str, as_of: dt.date = BATCH_AS_OF, location: str | None = None) -> DataFrame:
+    """Load the landed batch and bring the store's volatility table up to date; returns the rows that this changed."""
+    store = batch_store(spark, folder, location or work_dir(spark, "volatility", folder_key(folder), new_attempt()))
+    return volatility.load_and_update(_feeds(spark, folder), store, as_of)
+
+
 def readjust_stored_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Stored adjusted closes put on the batch's split and dividend basis."""
     t, root = _tables(spark, folder), work_dir(spark, "readjusted", folder_key(folder), new_attempt())
@@ -473,3 +486,9 @@ def composite_turnover(spark: SparkSession, folder: str) -> DataFrame:
 def composite_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's return of each fifth of the composite, over all months."""
     return backtest.composite_backtest(_tables(spark, folder), _reports(spark, folder))
+
+
+def valuation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """P/E and P/B on every trading date from the results published by then, and how the P/E compares with the security's past."""
+    t = _tables(spark, folder)
+    return research.valuation_history(t.daily_prices, t.fundamentals, _reports(spark, folder))

@@ -148,3 +148,16 @@ def latest_row(df: DataFrame, key: str, order: str, values: list[str]) -> DataFr
     shuffle, so a key with many rows never lands whole in one task.
     """
     return df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(v, order).alias(v) for v in values])
+
+
+def with_latest_known(rows: DataFrame, known: DataFrame, name: str, key: str = "security_id", order: str = "date") -> DataFrame:
+    """As-of join: add ``name``, the greatest value in ``known`` dated on or before each row, NULL if there is none.
+
+    ``known`` has ``key``, ``order`` and ``name``, a struct that begins with
+    what decides which value counts. Both sides are merged by date in one
+    window per security, so no row is paired with more than one value.
+    """
+    side = F.lit(None).cast(known.schema[name].dataType).alias(name)
+    merged = rows.select("*", side, F.lit(1).alias("__side")).unionByName(known.select(key, order, name, F.lit(0).alias("__side")), allowMissingColumns=True)
+    so_far = Window.partitionBy(key).orderBy(order, "__side").rowsBetween(Window.unboundedPreceding, 0)
+    return merged.withColumn(name, F.max(name).over(so_far)).where("__side = 1").drop("__side")

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlens.functions import half_up
 from factorlens.operators import timeseries as ts
 from factorlens.plans import ingest
 from factorlens.sources import schemas
 from factorlens.sources.store import write_once
-from factorlens.sources.tables import table_path
+from factorlens.sources.tables import conform_table, table_path
 
 
 def single_value(column: str) -> Column:
@@ -30,7 +31,8 @@ def readjust_stored_prices(daily_prices: DataFrame, securities: DataFrame, bars:
 
     A row's ratio is the batch's close over the stored one, where the batch
     has one close for that day and both are above 0. Other rows take the
-    ratio of the security's next such row, else of the one before, else 1.
+    ratio of the security's next such row, else of the one before, else 1. A
+    price that no longer fits its type fails the job.
     The new version of the table is ``root/daily_prices.parquet``; a second
     run on it changes nothing beyond rounding.
     """
@@ -42,8 +44,8 @@ def readjust_stored_prices(daily_prices: DataFrame, securities: DataFrame, bars:
     earlier = F.last("own", ignorenulls=True).over(ts.by_date().rowsBetween(Window.unboundedPreceding, 0))
     rated = write_once(matched.withColumn("ratio", F.coalesce(later, earlier, F.lit(1.0))).drop("own", "vendor_close"), table_path(root, "price_ratios"))
     adjusted = stored * F.col("ratio")
-    price = schemas.PRICE.simpleString()
-    version = rated.withColumn("adj_close", ingest.to_decimal(adjusted, price)).select(*daily_prices.columns)
+    rounded = half_up(adjusted, schemas.PRICE.scale)
+    version = conform_table(rated.withColumn("adj_close", rounded), "daily_prices").select(*daily_prices.columns)
     write_once(version, table_path(root, "daily_prices"))
     return rated.select("security_id", "date", F.col("adj_close").alias("stored_adj_close"), "ratio", adjusted.alias("adj_close"))
 

@@ -67,6 +67,15 @@ def _fits(value: Column, dtype: str) -> Column:
     return v.isNull() | fitted.isNotNull()
 
 
+def nan_first(value: Column) -> Column:
+    """The value with NaN before all numbers; ``nan_last`` turns it back. Landed infinities fit no type and are rejected."""
+    return F.when(F.isnan(value), F.lit(float("-inf"))).otherwise(value)
+
+
+def nan_last(value: Column) -> Column:
+    return F.when(value == float("-inf"), F.lit(float("nan"))).otherwise(value)
+
+
 def to_decimal(value: Column, dtype: str) -> Column:
     """Round half away from zero to the type's scale and cast; NULL for NULL,
     NaN or a value that does not fit."""
@@ -86,9 +95,9 @@ def normalize_profiles(profiles: DataFrame) -> DataFrame:
     """One row per non-NULL symbol with a default name and sector and a tier.
 
     Of a symbol's differing rows the least by name, then sector, then market
-    cap counts as sent, NULL first.
+    cap counts as sent, NULL first, then NaN.
     """
-    row = F.min(F.struct("long_name", "sector", "market_cap"))
+    row = F.min(F.struct("long_name", "sector", nan_first(F.col("market_cap")).alias("market_cap")))
     return (
         profiles.where(F.col("symbol").isNotNull())
         .groupBy("symbol")
@@ -97,7 +106,7 @@ def normalize_profiles(profiles: DataFrame) -> DataFrame:
             "symbol",
             F.coalesce(_blank_to_null(F.col("p.long_name")), F.col("symbol")).alias("company_name"),
             F.coalesce(_blank_to_null(F.col("p.sector")), F.lit(UNKNOWN_SECTOR)).alias("sector_name"),
-            market_cap_tier("p.market_cap").alias("market_cap_tier"),
+            market_cap_tier(nan_last(F.col("p.market_cap"))).alias("market_cap_tier"),
         )
     )
 

@@ -24,15 +24,15 @@ import os
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlens.functions import months_before
 from factorlens.operators.ranking import rank_over
 from factorlens.plans import ingest
 from factorlens.sources import schemas
-from factorlens.sources.store import STATUS, STATUS_SCHEMA, Store
-from factorlens.sources.tables import Feeds, Tables, table_path
+from factorlens.sources.store import STATUS, STATUS_SCHEMA, Store, create_tables
+from factorlens.sources.tables import Feeds, Tables
 
 VIOLATIONS = "violations"
 QUARANTINE = "quarantine"
@@ -121,14 +121,16 @@ def upsert_securities(securities: DataFrame, profiles: DataFrame, sectors: DataF
 # Fact appends.
 
 
-def _one_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """One whole row per key: the greatest of its candidate rows.
+def _one_per_key(rows: DataFrame, key: Column, order: list[str]) -> DataFrame:
+    """One whole landed row per symbol and ``key``: the least by the columns in ``order``, NULL first, then NaN.
 
-    A ``max`` over a struct of the value columns aggregates map-side, so a
-    key sent many times (a re-sent history) is reduced before the shuffle.
+    A ``min`` over a struct aggregates map-side, so a key sent many times (a
+    re-sent history) is reduced before the shuffle.
     """
-    picked = rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("__row"))
-    return picked.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+    kinds = dict(rows.dtypes)
+    least = F.min(F.struct(*[ingest.nan_first(F.col(c)).alias(c) if kinds[c] == "double" else F.col(c) for c in order]))
+    picked = rows.groupBy("symbol", key.alias("__key")).agg(least.alias("__row"))
+    return picked.select("symbol", *[ingest.nan_last(F.col(f"__row.{c}")).alias(c) if kinds[c] == "double" else F.col(f"__row.{c}").alias(c) for c in order])
 
 
 def _with_security_id(rows: DataFrame, securities: DataFrame) -> DataFrame:
@@ -141,12 +143,12 @@ def new_price_rows(
 ) -> DataFrame:
     """Normalised bars of the history window whose (security_id, date) is not stored."""
     lo = months_before(as_of, ingest.HISTORY_MONTHS)
-    rows = ingest.normalize_price_bars(ingest.limit_price_history(bars, as_of))
-    values = [f.name for f in schemas.DAILY_PRICES.fields if f.name not in ("security_id", "date")]
     # Collapse re-sent copies per (symbol, date) map-side first, so a symbol
     # sent many times is small before it meets the securities join; tickers
     # are unique, so this is the same as one row per (security_id, date).
-    candidates = _with_security_id(_one_per_key(rows, ["symbol", "date"], values), securities)
+    dated = ingest.limit_price_history(bars, as_of).where(F.col("symbol").isNotNull())
+    one = _one_per_key(dated, F.to_date("ts"), ["ts", "open", "high", "low", "close", "volume"])
+    candidates = _with_security_id(ingest.normalize_price_bars(one), securities)
     # Only stored rows inside the batch's date range can collide.
     existing = stored.where(F.col("date") >= lo).select("security_id", "date")
     fresh = candidates.join(existing, ["security_id", "date"], "left_anti")
@@ -161,10 +163,8 @@ def new_fundamental_rows(statements: DataFrame, securities: DataFrame, stored: D
 
 
 def new_estimate_rows(earnings: DataFrame, securities: DataFrame, stored: DataFrame) -> DataFrame:
-    rows = ingest.normalize_earnings(earnings)
-    candidates = _with_security_id(
-        _one_per_key(rows, ["symbol", "fiscal_quarter"], ["eps_estimate", "eps_actual"]), securities
-    )
+    one = _one_per_key(earnings.where(F.col("symbol").isNotNull()), F.col("quarter"), ["quarter", "eps_estimate", "eps_actual"])
+    candidates = _with_security_id(ingest.normalize_earnings(one), securities)
     existing = stored.select("security_id", "fiscal_quarter")
     fresh = candidates.join(existing, ["security_id", "fiscal_quarter"], "left_anti")
     return fresh.select(*[f.name for f in schemas.ANALYST_ESTIMATES.fields])
@@ -253,12 +253,6 @@ def load_batches(batches: Iterable[tuple[dt.date, Feeds]], store: Store) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def create_tables(spark: SparkSession, folder: str) -> None:
-    """Create the five stored tables, without rows, in a new ``folder``."""
-    for name, schema in schemas.STORED.items():
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(folder, name))
-
-
 def load_new_universe(feeds: Feeds, tickers: DataFrame, root: str, as_of: dt.date) -> DataFrame:
     """Set up a store under a new folder ``root`` with the batch's rows of ``tickers`` (ticker).
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorlens.plans import screens
+from factorlens.plans.load import load_market_batch
 from factorlens.sources import schemas
-from factorlens.sources.tables import Tables
+from factorlens.sources.store import Store
+from factorlens.sources.tables import Feeds, Tables
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "key_text")
 
@@ -171,3 +173,19 @@ def refresh_all_screens(t: Tables, root: str, as_of: dt.date) -> DataFrame:
             )
         )
     return _union(counts)
+
+
+def load_and_screen(feeds: Feeds, store: Store, root: str, as_of: dt.date) -> DataFrame:
+    """Load one batch, write the eleven screens of the store as loaded under ``root``, and compare the composite ranking.
+
+    One row per ticker ranked before or after the load; ``rank_gain`` is
+    positive for a rise and NULL where a ticker is ranked only once. A batch
+    the store already holds changes no rank.
+    """
+    before = store.tables()
+    load_market_batch(feeds, store, as_of)
+    refresh_all_screens(store.tables(), root, as_of)
+    after = store.spark.read.parquet(os.path.join(root, "composite_factor_score")).select("ticker", "composite_rank")
+    previous = screens.composite_factor_score(before).select("ticker", F.col("composite_rank").alias("previous_rank"))
+    ranks = previous.join(after, "ticker", "full_outer").select("ticker", "previous_rank", "composite_rank")
+    return ranks.withColumn("rank_gain", F.col("previous_rank") - F.col("composite_rank")).orderBy(F.col("composite_rank").asc_nulls_last(), "ticker")

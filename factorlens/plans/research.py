@@ -176,7 +176,10 @@ def earnings_drift(t: Tables, reports: DataFrame) -> DataFrame:
     windows = labelled.join(dated, ["security_id", "fiscal_quarter"]).withColumn("until", until)
     windows = windows.where(F.col("until") <= t.daily_prices.agg(F.max("date")).scalar())
     prices = t.daily_prices.where(F.col("adj_close").isNotNull()).select("security_id", "date", "adj_close")
-    within = windows.join(prices, "security_id").where("date > report_date AND date <= until")
+    # A window spans two or three calendar months, and meets only their prices.
+    months = windows.withColumn("month", F.explode(F.sequence(F.trunc("report_date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))))
+    monthly = prices.withColumn("month", F.trunc("date", "month"))
+    within = months.join(monthly, ["security_id", "month"]).where("date > report_date AND date <= until")
     held = within.groupBy("security_id", "fiscal_quarter", "outcome").agg(
         F.min_by("adj_close", "date").alias("start"), F.max_by("adj_close", "date").alias("end"), F.count_distinct("date").alias("days")
     )
@@ -203,3 +206,22 @@ def value_trap_screen(t: Tables) -> DataFrame:
         .select("ticker", "company_name", "sector_name", "pe_ratio", "fiscal_quarter", "surprise_pct", "momentum_pct")
         .orderBy("pe_ratio", "ticker")
     )
+
+
+def valuation_history(daily_prices: DataFrame, fundamentals: DataFrame, reports: DataFrame) -> DataFrame:
+    """P/E and P/B of every price row from the latest quarter with an EPS published by then.
+
+    ``pe_percentile`` is the share of the security's positive P/E ratios up to
+    that date that are at most the row's own: low for a stock that is cheap
+    against its own past. Later prices and reports change no earlier row.
+    """
+    quarter = F.struct("fiscal_quarter", "eps", "book_value_per_share").alias("known")
+    published = fundamentals.where("eps IS NOT NULL").join(reports.where("report_date IS NOT NULL"), ["security_id", "fiscal_quarter"])
+    published = published.select("security_id", F.col("report_date").alias("date"), quarter)
+    priced = ts.with_latest_known(daily_prices.select("security_id", "date", "adj_close"), published, "known")
+    pe, pb = (to_double(half_up(safe_ratio("adj_close", f"known.{c}"), 2)) for c in ("eps", "book_value_per_share"))
+    ratios = priced.select("security_id", "date", "known.fiscal_quarter", pe.alias("pe_ratio"), pb.alias("pb_ratio"))
+    positive = F.when(F.col("pe_ratio") > 0, F.col("pe_ratio"))
+    past = F.collect_list(positive).over(ts.by_date().rowsBetween(Window.unboundedPreceding, 0))  # at most one per trading day
+    share = F.size(F.filter("past", lambda x: x <= F.col("pe_ratio"))) / F.size("past")
+    return ratios.withColumn("past", past).withColumn("pe_percentile", F.when(positive.isNotNull(), share)).drop("past")

@@ -13,7 +13,8 @@ rewrites what it reads and never deletes anything. Every run of a batch is an
 
 An attempt is committed once its status folder is complete (Spark's
 ``_SUCCESS`` marker). ``base`` is the folder of the tables as they were
-before any batch (read only). Attempt ids start with a number above that of
+before any batch (read only); ``open_store`` records it in the store, so that
+later batches may land in any folder. Attempt ids start with a number above that of
 every batch committed before, so they sort by commit: a batch is computed from
 the base plus *every* batch committed so far, whatever their dates, and a late
 batch sees the ids and keys of newer ones. An attempt that stopped part-way is
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from factorlens.sources import schemas
-from factorlens.sources.tables import Tables, scan_table
+from factorlens.sources.tables import Tables, scan_table, table_path
 
 DIMENSIONS = ("sectors", "securities")
 FACTS = ("daily_prices", "fundamentals", "analyst_estimates")
@@ -174,6 +175,32 @@ class Store:
         return self.spark.read.schema(schema).parquet(self.attempt_path(table, batch_id, attempt))
 
 
+def create_tables(spark: SparkSession, folder: str) -> None:
+    """Create the five stored tables, without rows, in a new ``folder``."""
+    for name, schema in schemas.STORED.items():
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(folder, name))
+
+
+def open_store(spark: SparkSession, root: str, folder: str) -> Store:
+    """The store under ``root``, whatever folder its next batch lands in.
+
+    A new store starts from the tables in ``folder``, or from empty ones if
+    ``folder`` holds none, and writes down which: a store is never read
+    against the tables of another batch's folder.
+    """
+    started = complete_attempts(spark, os.path.join(root, "start"), "from")
+    if not started:
+        base, kind = folder, "landed"
+        if not path_exists(spark, table_path(folder, DIMENSIONS[0])):
+            base, kind = os.path.join(root, "empty", new_attempt()), "empty"
+            create_tables(spark, base)
+        path, fs = _fs(spark, base)
+        place = spark.createDataFrame([(fs.makeQualified(path).toString(),)], "folder string")
+        write_once(place, os.path.join(root, "start", f"from={kind}", f"{ATTEMPT}={new_attempt()}"))
+        started = complete_attempts(spark, os.path.join(root, "start"), "from")
+    return Store(spark, root, spark.read.schema("folder string").parquet(min(started.values())).first().folder)
+
+
 def compact(store: Store, folder: str) -> Tables:
     """Write the store's committed state as plain tables in a new ``folder``.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,40 @@ def read_statements(spark: SparkSession, folder: str, fmt: str = "parquet") -> D
     return read_feed(spark, folder, "statements", fmt)
 
 
+def read_wide_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Read statements delivered as wide sheets, one column per quarter, into the rows of ``read_statements``.
+
+    ``folder`` has the Parquet files of each statement in a sub-folder
+    ``income`` or ``balance``, with a row per symbol and line item. The date columns differ
+    from file to file; files with the same columns are read together. Every quarter
+    of a sheet counts as reported for each of its symbols, also where its cells are empty.
+    """
+    parts = [spark.createDataFrame([], schemas.STATEMENTS)]
+    for statement in ("income", "balance"):
+        sheets: dict[tuple[str, ...], list[str]] = {}
+        for path in data_files(spark, os.path.join(folder, statement)):
+            sheets.setdefault(tuple(sorted(spark.read.parquet(path).columns)), []).append(path)
+        for columns, paths in sorted(sheets.items()):
+            periods = [c for c in columns if c not in ("symbol", "line_item")]
+            schema = T.StructType([T.StructField(c, T.StringType() if c not in periods else T.DoubleType()) for c in columns])
+            long = spark.read.schema(schema).parquet(*paths).unpivot(["symbol", "line_item"], [F.col(f"`{c}`") for c in periods], "period_end", "value")
+            typed = long.select("symbol", F.lit(statement).alias("statement"), F.col("period_end").cast("date").alias("period_end"), "line_item", "value")
+            parts.append(typed)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files anywhere under ``folder``, none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found, files = [], fs.listFiles(path, True) if fs.exists(path) else None
+    while files is not None and files.hasNext():
+        name = files.next().getPath()
+        if name.getName().endswith(".parquet"):
+            found.append(name.toString())
+    return sorted(found)
+
+
 def read_earnings(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     return read_feed(spark, folder, "earnings", fmt)
 
