@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlens.llm import cells
 from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of
 from factorlens.llm.components import connected_components
 from factorlens.llm.shingles import SET_KEYS, Shingles, named_groups, whole_sets
@@ -35,6 +36,7 @@ from factorlens.llm.texts import STEP, mixed, text_blocks
 NGRAM_WORDS = 3
 SIMILAR_PERCENT = 90
 CLASS_GROWTH = 1.5
+FEW_CELLS = 4
 PROBE_WEIGHT = 0.0085  # what a probe costs against a merged entry, from the paper on DivideSkip
 
 
@@ -200,8 +202,8 @@ def link_similar(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
     row without a doc_id is linked like any other, but gives no component its id.
 
     Documents are searched for within the cluster that common parts connect. A
-    cluster too large for one task is cut up, and then those of its documents
-    that agree in a part and are still apart meet as well.
+    cluster too large for one task is cut up. The documents this leaves apart
+    then meet the whole cluster, or, where they are many, those that they agree with in a part.
     """
     sketched = sketch(documents, words, percent)
     sets = sketched.where("n_shingles > 0").groupBy(*SET_KEYS).agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts"))
@@ -210,11 +212,16 @@ def link_similar(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
     cut = stored(clusters(members).select("node", "id", "parts"))
     wanted = sets.join(cut.select("id"), "id").select("id", "doc_id", *SET_KEYS)
     whole, linker = whole_sets(documents, stored(wanted), words), partial(linked_documents, percent=percent)
-    links, large = link_cells(first_cells(cut), whole, linker), cut.where("parts > 1").select("id")
-    groups = connected_components(links)
+    links = link_cells(first_cells(cut), whole, linker)
+    groups, large = connected_components(links), cut.where("parts > 1")
     if not large.isEmpty():
-        apart = members_apart(members.join(large, "id").select("node", "id", "parts"), groups)
-        groups = connected_components(links.unionByName(link_cells(cells_apart(apart), whole, linker)))
+        apart, few = members_apart(large, groups), F.col("strangers") <= FEW_CELLS * cells.CELL_MEMBERS
+        links = links.unionByName(link_cells(cells_apart(apart.where(few)), whole, linker))
+        scattered = stored(apart.where(~few).select("id"))
+        if not scattered.isEmpty():
+            apart = members_apart(members.join(scattered, "id").select("node", "id", "parts"), groups)
+            links = links.unionByName(link_cells(cells_apart(apart), whole, linker))
+        groups = connected_components(links)
     return named_groups(sketched, sets, groups)
 
 

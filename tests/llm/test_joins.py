@@ -41,10 +41,11 @@ def edited_copies(groups, copies, words=150):
     return rows
 
 
-@pytest.mark.parametrize("members", [1000, 6])
-def test_ngram_join_equals_brute_force(spark, unnamed, monkeypatch, members):
-    """Small cells cut large groups into parts."""
+@pytest.mark.parametrize(("members", "few"), [(1000, 4), (6, 4), (6, 0)])
+def test_ngram_join_equals_brute_force(spark, unnamed, monkeypatch, members, few):
+    """Small cells cut large groups into parts, whose strangers then meet all or only those that agree in a part."""
     monkeypatch.setattr(cells, "CELL_MEMBERS", members)
+    monkeypatch.setattr(ngram_join, "FEW_CELLS", few)
     short = [(i, " ".join(f"w{k}" for k in range(i % 3, 10 + i % 4))) for i in range(2000, 2012)]
     documents = unnamed.union(spark.createDataFrame(edited_copies(5, 14) + short, "doc_id long, text string"))
     want = plain_components([tuple(r) for r in documents.collect()], 3, 90)
