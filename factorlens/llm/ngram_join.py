@@ -42,7 +42,7 @@ PROBE_WEIGHT = 0.0085  # what a probe costs against a merged entry, from the pap
 
 @lru_cache(maxsize=4)
 def size_classes(longest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least set size of each class, and the parts into which the class deals its elements.
+    """The least set size of each class, and by how many elements the similar sets of a pair in it may differ.
 
     A pair belongs to the class of its smaller set; the larger one is of the same class or the next.
     """
@@ -51,34 +51,43 @@ def size_classes(longest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
         least.append(max(int(least[-1] * CLASS_GROWTH), 100 * (least[-1] - 1) // percent + 1, least[-1] + 1))
     least.append(max(int(least[-1] * CLASS_GROWTH), least[-1] + 1))
     starts = np.array(least)
-    return starts[:-1], (starts[1:] - 1) * (100 - percent) // percent + 1
+    return starts[:-1], (starts[1:] - 1) * (100 - percent) // percent
 
 
 def part_names(shingles: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The names of the parts of each text's set one after another, and how many each text has.
 
-    A name is a hash of the part's elements. Sets so small that only equal ones are similar have no parts.
+    A name is a hash of the part's elements. There are some parts more than a
+    similar pair's differences can reach, so a set with no more empty parts than
+    that need not name these: it agrees with each similar set in a part that is
+    not empty. Sets so small that only equal ones are similar have no parts.
     """
     sizes = shingles.counts
-    least, parts = size_classes(1 << int(sizes.max(initial=1)).bit_length(), percent)
+    least, differing = size_classes(1 << int(sizes.max(initial=1)).bit_length(), percent)
+    spare = 1 + differing // 50
+    parts = np.where(differing > 0, differing + 1 + spare, 0)
     own = np.searchsorted(least, np.maximum(sizes, 1), side="right") - 1
     classes = np.stack([own, np.maximum(own - 1, 0)])
     number = parts[classes]
-    number[0, (sizes == 0) | (number[0] == 1)] = 0
-    number[1, (own == 0) | (percent * sizes > 100 * (least[own] - 1)) | (number[1] == 1)] = 0
+    number[0, sizes == 0] = 0
+    number[1, (own == 0) | (percent * sizes > 100 * (least[own] - 1))] = 0
     begin = np.cumsum(number.T.ravel()).reshape(-1, 2).T - number
     total = int(number.sum())
-    sums = np.zeros(total, dtype=np.uint64)
+    sums, filled = np.zeros(total, dtype=np.uint64), np.zeros(total, dtype=bool)
     element, place = mixed(shingles.hashes ^ STEP), mixed(shingles.hashes + np.uint64(1)) >> np.uint64(1)
     for k in (0, 1):
         held = number[k, shingles.row] > 0
         row = shingles.row[held]
-        np.add.at(sums, begin[k, row] + (place[held] % number[k, row].astype(np.uint64)).astype(np.int64), element[held])
+        part = begin[k, row] + (place[held] % number[k, row].astype(np.uint64)).astype(np.int64)
+        np.add.at(sums, part, element[held])
+        filled[part] = True
     text = np.repeat(np.arange(len(sizes)), number.sum(axis=0))
     second = np.arange(total) >= begin[1, text]
     at = np.arange(total) - np.where(second, begin[1, text], begin[0, text])
     label = np.where(second, classes[1, text], classes[0, text]).astype(np.uint64) << np.uint64(40) | at.astype(np.uint64)
-    return mixed(sums + mixed(label)).astype(np.int64), number.sum(axis=0)
+    empty = np.bincount((2 * text + second)[~filled], minlength=2 * len(sizes))
+    named = filled | (empty > spare[classes].T.ravel())[2 * text + second]
+    return mixed(sums + mixed(label)).astype(np.int64)[named], np.bincount(text[named], minlength=len(sizes))
 
 
 def merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
