@@ -7,16 +7,15 @@ and only documents that have a part in common are searched. This loses no link.
 
 Within such a group, a document asks for all others that share at least T of
 its n-grams, T following from its size. Each n-gram has an inverted list of
-the documents that hold it. DivideSkip sets the longest lists aside, merges the
-short ones with a heap, skipping what cannot reach the threshold left for
-them, and looks the few candidates up in the long lists by binary search.
+the documents that hold it. DivideSkip sets the T - 1 longest lists aside, merges
+the short ones with a heap, skips what can no longer reach T, and looks the
+candidates left up in the long lists by binary search.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 
@@ -37,7 +36,6 @@ NGRAM_WORDS = 3
 SIMILAR_PERCENT = 90
 CLASS_GROWTH = 1.5
 FEW_CELLS = 4
-PROBE_WEIGHT = 0.0085  # what a probe costs against a merged entry, from the paper on DivideSkip
 
 
 @lru_cache(maxsize=4)
@@ -90,64 +88,49 @@ def part_names(shingles: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray
     return mixed(sums + mixed(label)).astype(np.int64)[named], np.bincount(text[named], minlength=len(sizes))
 
 
-def merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
-    """(entry, count) of the entries that are in at least ``least`` of the sorted ``lists``."""
-    heap = [(own[0], i, 0) for i, own in enumerate(lists) if own]
-    heapq.heapify(heap)
-    while len(heap) >= least:
-        entry, popped = heap[0][0], []
-        while heap and heap[0][0] == entry:
-            popped.append(heapq.heappop(heap))
-        following = entry + 1
-        if len(popped) >= least:
-            yield entry, len(popped)
-        else:
-            while len(popped) < least - 1 and heap:
-                popped.append(heapq.heappop(heap))
-            if not heap:
-                return
-            following = heap[0][0]  # what is smaller is in too few lists
-        for _, i, at in popped:
-            at = bisect_left(lists[i], following, at)
-            if at < len(lists[i]):
-                heapq.heappush(heap, (lists[i][at], i, at))
-
-
 class InvertedLists:
-    """The documents of a group by n-gram, as sorted lists."""
+    """The documents of a group by n-gram, as sorted lists one after another."""
 
     def __init__(self, hashes: np.ndarray, sizes: np.ndarray):
-        self.sizes = sizes.tolist()
         number, distinct = pd.factorize(hashes)
-        holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(number, kind="stable")].tolist()
-        ends = np.cumsum(np.bincount(number, minlength=len(distinct))).tolist()
-        self.lists = [holders[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-        self.grams = [own.tolist() for own in np.split(number, np.cumsum(sizes)[:-1])]
-        self.listed = len(sizes)
-
-    def keep(self, documents: set[int]) -> None:
-        """Leave only ``documents`` in the lists, once they are fewer than half of those listed."""
-        if 2 * len(documents) < self.listed:
-            self.lists = [[x for x in own if x in documents] for own in self.lists]
-            self.listed = len(documents)
-
-    def similar(self, x: int, wanted: set[int], percent: int) -> list[int]:
-        """The documents of ``wanted`` whose similarity to ``x`` is ``percent`` or more."""
-        size, found = self.sizes[x], []
-        needed = -(-percent * size // 100)  # a smaller overlap is too small for any partner
-        lists = sorted((self.lists[gram] for gram in self.grams[x]), key=len)
-        aside = min(int(needed / (PROBE_WEIGHT * math.log2(len(lists[-1]) + 1) + 1)), needed - 1)
-        short, long = lists[: size - aside], lists[size - aside :]
-        for y, count in merge_skip(short, needed - aside):
-            least = -(-percent * (size + self.sizes[y]) // (100 + percent)) if y in wanted else size + 1
-            for left, own in zip(range(aside, 0, -1), long, strict=True):
-                if count >= least or count + left < least:
-                    break
-                at = bisect_left(own, y)
-                count += at < len(own) and own[at] == y
-            if count >= least:
-                found.append(y)
-        return found
+        order = np.argsort(number, kind="stable")
+        self.sizes, self.distinct, self.listed = sizes, len(distinct), len(sizes)
+        self.grams = np.split(number, np.cumsum(sizes)[:-1])
+        self._list(number[order], np.repeat(np.arange(len(sizes)), sizes)[order])
+
+    def _list(self, gram: np.ndarray, holders: np.ndarray) -> None:
+        self.gram, self.holders = gram, holders
+        self.lengths = np.bincount(gram, minlength=self.distinct)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def keep(self, wanted: np.ndarray, count: int) -> None:
+        """Leave only the ``count`` documents marked in ``wanted`` in the lists, once they are fewer than half of those listed."""
+        if 2 * count < self.listed:
+            held = wanted[self.holders]
+            self._list(self.gram[held], self.holders[held])
+            self.listed = count
+
+    def similar(self, x: int, wanted: np.ndarray, percent: int) -> np.ndarray:
+        """The documents marked in ``wanted`` whose similarity to ``x`` is ``percent`` or more.
+
+        As many of the longest lists are set aside as a similar document can
+        do without, so each is in one of the short lists at least.
+        """
+        size, grams = self.sizes[x], self.grams[x]
+        aside = -(-percent * size // 100) - 1  # one less than the smallest overlap with any partner
+        grams = grams[np.argsort(self.lengths[grams], kind="stable")]
+        lists = [self.holders[a : a + n] for a, n in zip(self.begins[grams].tolist(), self.lengths[grams].tolist(), strict=True)]
+        met = Counter(heapq.merge(*(own.tolist() for own in lists[: size - aside])))
+        found, count = np.fromiter(met.keys(), np.int64, len(met)), np.fromiter(met.values(), np.int64, len(met))
+        least = np.where(wanted[found], -(-percent * (size + self.sizes[found]) // (100 + percent)), size + 1)
+        for left, own in zip(range(aside, 0, -1), lists[size - aside :], strict=True):
+            possible = count + left >= least
+            found, count, least = found[possible], count[possible], least[possible]
+            if not len(found):
+                break
+            if len(own):
+                count = count + (own[np.minimum(np.searchsorted(own, found), len(own) - 1)] == found)
+        return found[count >= least]
 
 
 def linked_documents(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,16 +139,18 @@ def linked_documents(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, per
     A document that was reached is no longer looked for, so a group of many
     near copies is found once and not once for each of them.
     """
-    lists, left, found = InvertedLists(hashes, sizes), set(range(len(ids))), []
-    while len(left) > 1:
-        waiting = [left.pop()]
+    lists, wanted, left, found = InvertedLists(hashes, sizes), np.ones(len(ids), dtype=bool), len(ids), []
+    for start in range(len(ids)):
+        if not wanted[start]:
+            continue
+        wanted[start], left, waiting = False, left - 1, [start]
         while waiting and left:
             x = waiting.pop()
-            lists.keep(left)
-            reached = lists.similar(x, left, percent)
-            left.difference_update(reached)
-            waiting += reached
-            found += [(y, x) for y in reached]
+            lists.keep(wanted, left)
+            reached = lists.similar(x, wanted, percent)
+            wanted[reached], left = False, left - len(reached)
+            waiting += reached.tolist()
+            found += [(y, x) for y in reached.tolist()]
     pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
     return ids[pairs[:, 0]], ids[pairs[:, 1]]
 

@@ -80,13 +80,19 @@ def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
     assert compared[1] < 3 * compared[0]
 
 
-def test_merge_finds_entries_of_enough_lists():
-    rng = np.random.default_rng(5)
-    for _ in range(50):
-        lists = [sorted(set(rng.integers(0, 30, rng.integers(0, 20)).tolist())) for _ in range(8)]
-        counts = Counter(x for own in lists for x in own)
-        for least in (1, 2, 4, 8):
-            assert dict(ngram_join.merge_skip(lists, least)) == {x: n for x, n in counts.items() if n >= least}
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_lists_give_every_similar_set(percent):
+    """Also after the lists were cut down to some of the sets."""
+    rng = np.random.default_rng(percent)
+    sets = [np.unique(rng.integers(0, 14, rng.integers(1, 30))) for _ in range(120)]
+    lists = ngram_join.InvertedLists(np.concatenate(sets), np.array(list(map(len, sets))))
+    wanted = np.ones(len(sets), dtype=bool)
+    for share in (1, 0.6, 0.5, 0.3):
+        wanted &= rng.random(len(sets)) < share
+        lists.keep(wanted, int(wanted.sum()))
+        for x, own in enumerate(sets):
+            similar = [y for y, other in enumerate(sets) if wanted[y] and 100 * len(np.intersect1d(own, other)) >= percent * len(np.union1d(own, other))]
+            assert sorted(lists.similar(x, wanted, percent).tolist()) == similar
 
 
 def test_parts_of_long_texts_hold_each_run_of_words_once():
