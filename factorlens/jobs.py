@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlens.plans import backtest, corrections, ingest, load, maintenance, reports, research, screens, volatility
+from factorlens.plans import backtest, corrections, ingest, load, maintenance, reports, research, risk, screens, volatility
 from factorlens.streaming import loaders
 from factorlens.session import folder_key, work_dir
 from factorlens.sources.store import Store, new_attempt, open_store
@@ -492,3 +492,23 @@ def valuation_history(spark: SparkSession, folder: str) -> DataFrame:
     """P/E and P/B on every trading date from the results published by then, and how the P/E compares with the security's past."""
     t = _tables(spark, folder)
     return research.valuation_history(t.daily_prices, t.fundamentals, _reports(spark, folder))
+
+
+def allocation_selection_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The best fifth's active return, split into sector allocation and stock selection."""
+    return backtest.allocation_selection_attribution(_tables(spark, folder), _reports(spark, folder))
+
+
+def factor_premia(spark: SparkSession, folder: str) -> DataFrame:
+    """What each factor of the composite earns with the other two held equal."""
+    return backtest.factor_premia(_tables(spark, folder), _reports(spark, folder))
+
+
+def market_beta(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, market: str = risk.MARKET) -> DataFrame:
+    """Each security's sensitivity to the market, and the volatility that it does not explain."""
+    return risk.market_beta(_tables(spark, folder), as_of, market)
+
+
+def volatility_targeted_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """All securities weighted against their volatility, beside equal weights, month by month."""
+    return risk.volatility_targeted_backtest(_tables(spark, folder))

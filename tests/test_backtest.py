@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from factorlens.plans import backtest, screens
@@ -90,3 +91,52 @@ def test_no_reports_no_composite(market):
     t, reports = market
     assert backtest.composite_turnover(t, reports.limit(0)).collect() == []
     assert backtest.composite_backtest(t, reports.limit(0)).collect() == []
+
+
+def test_attribution_and_premia_follow_from_the_held_returns(market):
+    t, reports = market
+    held = {}
+    for r in backtest.held_returns(t, reports).collect():
+        held.setdefault(r.month, []).append(r)
+    parts, active = backtest.allocation_selection_attribution(t, reports).collect(), {}
+    for month, rows in held.items():
+        best = [r for r in rows if r.fifth == 1]
+        if best:
+            active[month] = 100 * (np.mean([r.gain for r in best]) - np.mean([r.gain for r in rows]))
+            for part in (p for p in parts if p.month == month):
+                inside = [r for r in rows if r.sector_name == part.sector_name]
+                chosen = [r.gain for r in inside if r.fifth == 1]
+                lead = np.mean(chosen) - np.mean([r.gain for r in inside]) if chosen else 0
+                assert (part.portfolio_weight, part.benchmark_weight) == (len(chosen) / len(best), len(inside) / len(rows))
+                assert part.selection_pct == pytest.approx(100 * part.portfolio_weight * lead)
+    assert {p.month for p in parts} == set(active)
+    for month, gain in active.items():
+        assert sum(p.allocation_pct + p.selection_pct for p in parts if p.month == month) == pytest.approx(gain)
+
+
+def test_premia_equal_least_squares(spark, monkeypatch):
+    """Made-up months; of three, one has too few names, one equal ranks and one a factor that repeats another."""
+    rng, rows = np.random.default_rng(4), []
+    for month, names in enumerate([12, 3, 9, 10, 11, 40], start=1):
+        ranks = np.column_stack([rng.permutation(names) + 1 for _ in backtest.FACTORS])
+        if month == 3:
+            ranks[:, 1] = 1
+        if month == 4:
+            ranks[:, 2] = ranks[:, 0]
+        rows += [(dt.date(2026, month, 1), *own, gain) for own, gain in zip(ranks.tolist(), rng.normal(0, 0.1, names).tolist(), strict=True)]
+    held = spark.createDataFrame(rows, "month date, momentum_rank long, value_rank long, earnings_rank long, gain double")
+    monkeypatch.setattr(backtest, "held_returns", lambda t, reports: held)
+    wanted, so_far = {}, {name: [] for name in backtest.FACTORS}
+    for month in (1, 5, 6):
+        own = np.array([r[1:] for r in rows if r[0].month == month])
+        scores = (own[:, :3].mean(axis=0) - own[:, :3]) / own[:, :3].std(axis=0, ddof=1)
+        slopes = np.linalg.lstsq(np.column_stack([np.ones(len(own)), scores]), own[:, 3])[0][1:]
+        for name, slope in zip(so_far, slopes, strict=True):
+            so_far[name].append(100 * slope)
+            n = len(so_far[name])
+            t_value = np.mean(so_far[name]) / (np.std(so_far[name], ddof=1) / n**0.5) if n > 1 else None
+            wanted[dt.date(2026, month, 1), name] = (len(own), 100 * slope, np.mean(so_far[name]), t_value)
+    found = {(r.month, r.factor): tuple(r)[2:] for r in backtest.factor_premia(None, None).collect()}
+    assert found.keys() == wanted.keys()
+    for key, values in wanted.items():
+        assert found[key] == pytest.approx(values)
