@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,19 +92,14 @@ def to_bigint(value: Column) -> Column:
 # Profiles.
 
 
-def normalize_profiles(profiles: DataFrame) -> DataFrame:
-    """One row per non-NULL symbol with a default name and sector and a tier.
-
-    Of a symbol's differing rows the least by name, then sector, then market
-    cap counts as sent, NULL first, then NaN.
-    """
+def _one_profile(profiles: DataFrame, *totals: Column) -> DataFrame:
+    """One normalised row per symbol, NULL included, with the aggregates ``totals`` of its landed rows."""
     row = F.min(F.struct("long_name", "sector", nan_first(F.col("market_cap")).alias("market_cap")))
     return (
-        profiles.where(F.col("symbol").isNotNull())
-        .groupBy("symbol")
-        .agg(row.alias("p"))
+        profiles.groupBy("symbol")
+        .agg(row.alias("p"), *totals)
         .select(
-            "symbol",
+            "*",
             F.coalesce(_blank_to_null(F.col("p.long_name")), F.col("symbol")).alias("company_name"),
             F.coalesce(_blank_to_null(F.col("p.sector")), F.lit(UNKNOWN_SECTOR)).alias("sector_name"),
             market_cap_tier(nan_last(F.col("p.market_cap"))).alias("market_cap_tier"),
@@ -111,6 +107,15 @@ def normalize_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def normalize_profiles(profiles: DataFrame) -> DataFrame:
+    """One row per non-NULL symbol with a default name and sector and a tier.
+
+    Of a symbol's differing rows the least by name, then sector, then market
+    cap counts as sent, NULL first, then NaN.
+    """
+    return _one_profile(profiles.where(F.col("symbol").isNotNull())).drop("p")
+
+
 # Price bars.
 
 
@@ -172,77 +177,77 @@ def limit_price_history(bars: DataFrame, as_of: dt.date, months: int = HISTORY_M
 # Statements.
 
 
-def pivot_statements(statements: DataFrame) -> DataFrame:
-    """One row per (symbol, period_end) with the six stored line items.
+def _statement_periods(statements: DataFrame, *totals: Column) -> DataFrame:
+    """One row per (symbol, period_end), NULLs included: the six line items and what its rows hold.
 
-    A cell is the largest non-NaN value of that item for the symbol and
-    period. ``has_income`` and ``has_balance`` record whether either
-    statement has any row for the period. Conditional aggregates over the
-    fixed item list do the pivot in one partial-aggregating pass.
+    Conditional aggregates over the fixed item list do the pivot in one
+    partial-aggregating pass; ``totals`` are further aggregates of the rows.
     """
     value = nan_to_null(F.col("value"))
+    balance = F.col("statement") == "balance"
     cells = [
         F.max(F.when((F.col("statement") == stmt) & (F.col("line_item") == item), value)).alias(name)
         for stmt, item, name in STATEMENT_ITEMS
     ]
-    flags = [
-        F.max(F.col("statement") == "income").alias("has_income"),
-        F.max(F.col("statement") == "balance").alias("has_balance"),
-    ]
-    pivoted = (
-        statements.where(F.col("symbol").isNotNull() & F.col("period_end").isNotNull())
-        .groupBy("symbol", "period_end")
-        .agg(*cells, *flags)
-    )
-    return pivoted.select(
-        "symbol",
-        "period_end",
-        *[name for _, _, name in STATEMENT_ITEMS],
-        F.coalesce("has_income", F.lit(False)).alias("has_income"),
-        F.coalesce("has_balance", F.lit(False)).alias("has_balance"),
-    ).where(F.col("has_income") | F.col("has_balance"))
+    held = {
+        "has_income": F.col("statement") == "income",
+        "has_balance": balance,
+        "has_balance_items": balance & F.col("line_item").isin(BALANCE_ITEMS),
+        "has_share_item": balance & (F.col("line_item") == SHARES_ITEM),
+    }
+    flags = [F.coalesce(F.max(rows), F.lit(False)).alias(name) for name, rows in held.items()]
+    return statements.groupBy("symbol", "period_end").agg(*cells, *flags, *totals)
 
 
-def balance_item_flags(statements: DataFrame) -> DataFrame:
-    """Per symbol: whether it has any of the balance items, and the share count."""
-    balance = statements.where(
-        F.col("symbol").isNotNull() & (F.col("statement") == "balance") & F.col("line_item").isin(BALANCE_ITEMS)
-    )
-    return balance.groupBy("symbol").agg(
-        F.lit(True).alias("has_balance_items"),
-        F.max(F.col("line_item") == SHARES_ITEM).alias("has_share_item"),
+def pivot_statements(statements: DataFrame) -> DataFrame:
+    """One row per (symbol, period_end) with the six stored line items.
+
+    A cell is the largest non-NaN value of that item for the symbol and
+    period. ``has_income`` and ``has_balance`` record whether either
+    statement has any row for the period.
+    """
+    dated = statements.where(F.col("symbol").isNotNull() & F.col("period_end").isNotNull())
+    return (
+        _statement_periods(dated)
+        .select("symbol", "period_end", *[name for _, _, name in STATEMENT_ITEMS], "has_income", "has_balance")
+        .where(F.col("has_income") | F.col("has_balance"))
     )
 
 
-def aligned_quarters(statements: DataFrame) -> DataFrame:
-    """Quarters kept from the income statement, still as doubles.
+def _judged_quarters(periods: DataFrame) -> DataFrame:
+    """The ``periods`` as quarters, still as doubles, and whether each is ``kept``.
 
-    Income quarters drive. A quarter is dropped when the symbol has any
-    balance item but no balance row for that period, or when the symbol has
-    the share-count item and that quarter's share cell is NULL. A symbol with
-    no balance items keeps its quarters with NULL balance fields.
+    What a symbol's other periods hold is looked up in a window over its
+    periods, of which there are no more than calendar dates.
     """
-    pivoted = pivot_statements(statements).where(F.col("has_income"))
-    flags = balance_item_flags(statements)
-    joined = pivoted.join(flags, "symbol", "left")
-    has_items = F.coalesce(F.col("has_balance_items"), F.lit(False))
-    has_shares = F.coalesce(F.col("has_share_item"), F.lit(False))
-    keep = ~(has_items & ~F.col("has_balance")) & ~(has_shares & F.col("ordinary_shares").isNull())
+    symbol = Window.partitionBy("symbol")
+    has_items, has_shares = (F.max(flag).over(symbol) for flag in ("has_balance_items", "has_share_item"))
+    dated = F.col("period_end").isNotNull() & F.col("has_income")
     shares = F.col("ordinary_shares").try_cast("bigint")
-    bvps = book_value_per_share(F.col("stockholders_equity"), shares)
-    return joined.where(keep).select(
-        "symbol",
+    return periods.select(
+        "*",
+        (dated & ~(has_items & ~F.col("has_balance")) & ~(has_shares & F.col("ordinary_shares").isNull())).alias("kept"),
         F.col("period_end").alias("fiscal_quarter"),
         F.col("total_revenue").alias("revenue"),
-        "net_income",
-        "total_assets",
         F.col("stockholders_equity").alias("total_equity"),
         F.col("ordinary_shares").alias("shares"),
         F.col("basic_eps").alias("eps"),
-        bvps.alias("bvps"),
+        book_value_per_share(F.col("stockholders_equity"), shares).alias("bvps"),
     )
 
 
+def aligned_quarters(statements: DataFrame) -> DataFrame:
+    """Quarters kept from the income statement, still as doubles.
+
+    Income quarters drive. A quarter is dropped when the symbol has any
+    balance item but no balance row for that period, or when the symbol has
+    the share-count item and that quarter's share cell is NULL. A symbol with
+    no balance items keeps its quarters with NULL balance fields.
+    """
+    judged = _judged_quarters(_statement_periods(statements.where(F.col("symbol").isNotNull())))
+    return judged.where("kept").select("symbol", "fiscal_quarter", *[name for name, _ in _STATEMENT_TYPES])
+
+
 _AMOUNT = schemas.AMOUNT.simpleString()
 _PER_SHARE = schemas.PER_SHARE.simpleString()
 _STATEMENT_TYPES = [
@@ -292,21 +297,25 @@ def align_statements(statements: DataFrame) -> DataFrame:
     Symbols with any kept value outside its stored type are left out whole.
     """
     quarters = aligned_quarters(statements)
-    bad = quarters.where(~aligned_fit(quarters)).select("symbol").distinct()
-    return typed_fundamentals(_without_symbols(quarters, bad))
+    fits = F.min(aligned_fit(quarters)).over(Window.partitionBy("symbol"))
+    return typed_fundamentals(quarters.withColumn("fits", fits).where("fits"))
 
 
 # Earnings.
 
 
+def earnings_quarter() -> Column:
+    """The quarter of a landed earnings row as a date; NULL unless it is a strict ISO date."""
+    iso = F.col("quarter").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return F.when(iso, F.try_to_date(F.col("quarter"), "yyyy-MM-dd"))
+
+
 def parsed_earnings(earnings: DataFrame) -> DataFrame:
     """Distinct landed rows with a strict ISO quarter date; values still doubles."""
-    iso = F.col("quarter").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    quarter = F.when(iso, F.try_to_date(F.col("quarter"), "yyyy-MM-dd"))
     return (
         earnings.where(F.col("symbol").isNotNull())
         .distinct()
-        .select("symbol", quarter.alias("fiscal_quarter"), "eps_estimate", "eps_actual")
+        .select("symbol", earnings_quarter().alias("fiscal_quarter"), "eps_estimate", "eps_actual")
         .where(F.col("fiscal_quarter").isNotNull())
     )
 
@@ -334,8 +343,52 @@ def normalize_earnings(earnings: DataFrame) -> DataFrame:
 # Validation of the batch.
 
 
-def _violations(df: DataFrame, feed: str, rule: str) -> DataFrame:
-    return df.select("symbol", F.lit(feed).alias("feed"), F.lit(rule).alias("rule"))
+def summarize_feeds(feeds: Feeds) -> DataFrame:
+    """What a batch holds: one row per symbol, NULL included, and feed, from one pass over each feed.
+
+    ``row_count`` and ``row_hash`` (the sum of the rows' hashes) identify the
+    batch; ``too_long`` says that a profile's name or sector exceeds its
+    stored length, ``misfit`` that a value does not fit its stored type.
+    """
+    limit = schemas.LENGTH_LIMITS
+
+    def totals(feed: DataFrame) -> tuple[Column, Column]:
+        return F.count(F.lit(1)).alias("row_count"), F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)")).alias("row_hash")
+
+    def any_row(condition: Column, name: str) -> Column:
+        return F.coalesce(F.max(condition), F.lit(False)).alias(name)
+
+    bars, earnings = feeds.price_bars, feeds.earnings
+    quarters = _judged_quarters(_statement_periods(feeds.statements, *totals(feeds.statements)))
+    too_long = (F.length("company_name") > limit[("securities", "company_name")]) | (F.length("sector_name") > limit[("sectors", "sector_name")])
+    found = {
+        "profiles": _one_profile(feeds.profiles, *totals(feeds.profiles)).withColumn("too_long", F.coalesce(too_long, F.lit(False))),
+        "price_bars": bars.groupBy("symbol").agg(*totals(bars), any_row(F.col("ts").isNotNull() & ~bars_fit(bars), "misfit")),
+        "statements": quarters.groupBy("symbol").agg(
+            F.sum("row_count").alias("row_count"), F.sum("row_hash").alias("row_hash"), any_row(F.col("kept") & ~aligned_fit(quarters), "misfit")
+        ),
+        "earnings": earnings.groupBy("symbol").agg(*totals(earnings), any_row(earnings_quarter().isNotNull() & ~earnings_fit(earnings), "misfit")),
+    }
+    parts = [
+        part.select("symbol", F.lit(feed).alias("feed"), "row_count", "row_hash", *[F.col(c) if c in part.columns else F.lit(False).alias(c) for c in ("too_long", "misfit")])
+        for feed, part in found.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def summary_violations(summary: DataFrame, securities: DataFrame) -> DataFrame:
+    """The rule violations of a batch (see :func:`validate_landed_batch`) from its summary alone."""
+    known = summary.where("feed = 'profiles' AND symbol IS NOT NULL").select("symbol").unionByName(securities.select(F.col("ticker").alias("symbol")))
+    judged = summary.join(known.distinct().withColumn("known", F.lit(True)), "symbol", "left")
+    named = F.col("symbol").isNotNull()
+    rules = {
+        "length": (F.length("symbol") > schemas.LENGTH_LIMITS[("securities", "ticker")]) | (named & F.col("too_long")),
+        "range": named & F.col("misfit"),
+        "no_security": named & F.col("known").isNull(),
+        "no_symbol": ~named,
+    }
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+    return judged.select("symbol", "feed", F.explode(broken).alias("rule"))
 
 
 def validate_landed_batch(feeds: Feeds, securities: DataFrame) -> DataFrame:
@@ -347,47 +400,7 @@ def validate_landed_batch(feeds: Feeds, securities: DataFrame) -> DataFrame:
     ``no_security`` (no profile and no stored ticker, in every feed it
     appears in) and ``no_symbol`` (rows whose symbol is NULL).
     """
-    limit = schemas.LENGTH_LIMITS
-    raw = {name: getattr(feeds, name) for name in FEED_NAMES}
-    appearances = [
-        raw[name].select("symbol", F.lit(name).alias("feed")).distinct() for name in FEED_NAMES
-    ]
-    present = appearances[0]
-    for a in appearances[1:]:
-        present = present.unionByName(a)
-    named = present.where(F.col("symbol").isNotNull())
-
-    parts = [
-        named.where(F.length("symbol") > limit[("securities", "ticker")]).withColumn("rule", F.lit("length")),
-    ]
-    profiles = normalize_profiles(raw["profiles"])
-    parts.append(
-        _violations(
-            profiles.where(
-                (F.length("company_name") > limit[("securities", "company_name")])
-                | (F.length("sector_name") > limit[("sectors", "sector_name")])
-            ),
-            "profiles",
-            "length",
-        )
-    )
-    bars = raw["price_bars"].where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
-    parts.append(_violations(bars.where(~bars_fit(bars)), "price_bars", "range"))
-    quarters = aligned_quarters(raw["statements"])
-    parts.append(_violations(quarters.where(~aligned_fit(quarters)), "statements", "range"))
-    earn = parsed_earnings(raw["earnings"])
-    parts.append(_violations(earn.where(~earnings_fit(earn)), "earnings", "range"))
-    known = raw["profiles"].where(F.col("symbol").isNotNull()).select("symbol").unionByName(
-        securities.select(F.col("ticker").alias("symbol"))
-    )
-    parts.append(named.join(known, "symbol", "left_anti").withColumn("rule", F.lit("no_security")))
-    nulls = present.where(F.col("symbol").isNull())
-    parts.append(nulls.withColumn("rule", F.lit("no_symbol")))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return summary_violations(summarize_feeds(feeds), securities)
 
 
 def rejected_symbols(violations: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlens.functions import months_before
+from factorlens.operators.lineage import materialize
 from factorlens.operators.ranking import rank_over
 from factorlens.plans import ingest
 from factorlens.sources import schemas
@@ -39,14 +40,17 @@ QUARANTINE = "quarantine"
 ADDED = ("prices_added", "fundamentals_added", "estimates_added")
 
 
+def summary_id(summary: DataFrame, as_of: dt.date) -> str:
+    """The id of the batch that ``summary`` describes (see :func:`batch_id_for`)."""
+    totals = summary.groupBy("feed").agg(F.sum("row_count").alias("rows"), F.sum("row_hash").alias("hash"))
+    sums = {row.feed: (row.rows, row.hash) for row in totals.collect()}
+    digests = [str(sums.get(name, (0, None))) for name in ingest.FEED_NAMES]
+    return f"{as_of.isoformat()}-{hashlib.sha1(' '.join(digests).encode()).hexdigest()[:12]}"
+
+
 def batch_id_for(feeds: Feeds, as_of: dt.date) -> str:
     """The batch's date and a digest of its rows: the same batch has the same id, another one of that date does not."""
-    digests = []
-    for name in ingest.FEED_NAMES:
-        feed = getattr(feeds, name)
-        hashed = F.xxhash64(*feed.columns).cast("decimal(38,0)")
-        digests.append(str(tuple(feed.agg(F.count(F.lit(1)), F.sum(hashed)).first())))
-    return f"{as_of.isoformat()}-{hashlib.sha1(' '.join(digests).encode()).hexdigest()[:12]}"
+    return summary_id(ingest.summarize_feeds(feeds), as_of)
 
 
 def only_tickers(feeds: Feeds, tickers: DataFrame) -> Feeds:
@@ -178,14 +182,6 @@ def append_facts(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
 # The batch.
 
 
-def batch_symbols(feeds: Feeds) -> DataFrame:
-    parts = [getattr(feeds, name).select("symbol") for name in ingest.FEED_NAMES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("symbol").isNotNull()).distinct()
-
-
 def _added_per_symbol(delta: DataFrame, securities: DataFrame, name: str) -> DataFrame:
     ids = securities.select("security_id", F.col("ticker").alias("symbol"))
     return delta.join(ids, "security_id").groupBy("symbol").agg(F.count(F.lit(1)).alias(name))
@@ -195,15 +191,19 @@ def load_market_batch(feeds: Feeds, store: Store, as_of: dt.date, batch_id: str
     """Load one batch into ``store`` and return its per-symbol status.
 
     A committed batch is not loaded again: its status is returned as written.
-    A batch is known by ``batch_id``, or else by its date and rows.
+    A batch is known by ``batch_id``, or else by its date and rows. One summary
+    of the feeds serves its id, its validation and its status.
     """
-    batch_id = batch_id or batch_id_for(feeds, as_of)
+    if batch_id is not None and store.is_committed(batch_id):
+        return store.read_batch(STATUS, batch_id, STATUS_SCHEMA)
+    summary = materialize(ingest.summarize_feeds(feeds))
+    batch_id = batch_id or summary_id(summary, as_of)
     if store.is_committed(batch_id):
         return store.read_batch(STATUS, batch_id, STATUS_SCHEMA)
     store = store.next_attempt()
     prior = store.tables()
 
-    violations = store.write_batch(ingest.validate_landed_batch(feeds, prior.securities), VIOLATIONS, batch_id)
+    violations = store.write_batch(ingest.summary_violations(summary, prior.securities), VIOLATIONS, batch_id)
     rejected = ingest.rejected_symbols(violations)
     for feed, rows in ingest.held_rows(feeds, rejected).items():
         store.write_batch(rows, f"{QUARANTINE}/{feed}", batch_id)
@@ -223,7 +223,7 @@ def load_market_batch(feeds: Feeds, store: Store, as_of: dt.date, batch_id: str
         new_estimate_rows(accepted.earnings, securities, prior.analyst_estimates), "analyst_estimates", batch_id
     )
 
-    status = batch_symbols(feeds).join(rejected.withColumn("__rejected", F.lit(True)), "symbol", "left")
+    status = summary.where("symbol IS NOT NULL").select("symbol").distinct().join(rejected.withColumn("__rejected", F.lit(True)), "symbol", "left")
     for delta, name in zip((prices, fundamentals, estimates), ADDED, strict=True):
         status = status.join(_added_per_symbol(delta, securities, name), "symbol", "left")
     status = status.select(

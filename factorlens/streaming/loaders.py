@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,10 @@ from factorlens.sources import schemas
 from factorlens.sources.store import complete_attempts, is_file, new_attempt, path_exists, write_once
 
 EPOCH = "epoch"
+SNAPSHOT = "upto"
+SNAPSHOT_EPOCHS = 16
+# Staged statement rows lie in folders by a hash of their symbol. Another number needs a new output folder.
+STAGING_BUCKETS = 64
 STREAM_PRICE_FLOOR = dt.date(2024, 12, 31)
 
 
@@ -70,6 +74,23 @@ def _epochs(spark: SparkSession, out: str, schema: T.StructType, before: int | N
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(STAGING_BUCKETS)).cast("int").alias("bucket")
+
+
+def _stage(batch: DataFrame, out: str, epoch: int) -> None:
+    """Write a micro-batch's rows by bucket. Spark evens out the tasks, so a symbol with many rows fills several."""
+    batch.select("*", _bucket()).hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(_epoch_folder(out, epoch))
+
+
+def _staged(spark: SparkSession, out: str, schema: T.StructType, upto: int, buckets: list[int]) -> DataFrame:
+    """The rows staged up to and with epoch ``upto`` in ``buckets``; no other folder is read."""
+    paths = [path for _, path in _epoch_paths(spark, out, before=upto + 1)]
+    bucketed = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+    rows = spark.read.schema(bucketed).option("basePath", out).parquet(*paths)
+    return rows.where(F.col("bucket").isin(buckets)).select(*schema.names)
+
+
 def _epoch_folder(out: str, epoch: int) -> str:
     return os.path.join(out, f"{EPOCH}={epoch}", f"attempt={new_attempt()}")
 
@@ -199,8 +220,9 @@ def stream_load_statements(
     Whether a quarter is kept, and its values, depend on every statement row
     of its symbol (balance items seen in any period, largest value of a
     cell), which may arrive in any later micro-batch. So each micro-batch
-    stages its raw rows (``staged/epoch=<id>``), then re-aligns the symbols it
-    touched over all rows staged so far and writes the quarters of these
+    stages its raw rows (``staged/epoch=<id>``) by a bucket of their symbol, then
+    re-aligns the symbols it touched over all rows staged so far, reading only
+    their buckets, and writes the quarters of these
     symbols only (``added/epoch=<id>``); a symbol left without any has one row
     without a quarter. Readers take each symbol's latest epoch, which is a pure
     function of all its rows, so the result does not depend on how the rows
@@ -213,9 +235,13 @@ def stream_load_statements(
     added_schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("version", T.LongType()), *schemas.FUNDAMENTALS.fields])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_once(batch, _epoch_folder(staged_dir, epoch))
-        staged = _epochs(spark, staged_dir, schemas.STATEMENTS, before=epoch + 1)
-        touched = batch.where(F.col("symbol").isNotNull()).select("symbol").distinct()
+        named = batch.where(F.col("symbol").isNotNull())
+        buckets = [row.bucket for row in named.select(_bucket()).distinct().collect()]
+        if not buckets:
+            return
+        _stage(named, staged_dir, epoch)
+        staged = _staged(spark, staged_dir, schemas.STATEMENTS, epoch, buckets)
+        touched = named.select("symbol").distinct()
         aligned = ingest.align_statements(staged.join(touched, "symbol", "left_semi"))
         fresh = aligned.join(ids, "symbol").join(stored_keys, ["security_id", "fiscal_quarter"], "left_anti")
         version = touched.join(fresh, "symbol", "left").withColumn("version", F.lit(epoch).cast("long"))
@@ -237,7 +263,8 @@ def stream_latest_prices(spark: SparkSession, source: str, out: str, checkpoint:
     row per symbol in the state store; a late bar with an older date cannot
     win the ``max``, so it changes nothing. Each micro-batch writes the
     symbols it updated to ``updates/epoch=<id>``; the live table is, per
-    symbol, the greatest of those rows.
+    symbol, the greatest of those rows. Every ``SNAPSHOT_EPOCHS`` micro-batches
+    the live table is written as a snapshot, from which later reads start.
     """
     bars = read_feed_stream(spark, source, "price_bars", files_per_trigger)
     rows = ingest.normalize_price_bars(bars).select("symbol", "date", "close")
@@ -246,6 +273,9 @@ def stream_latest_prices(spark: SparkSession, source: str, out: str, checkpoint:
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_once(batch, _epoch_folder(updates_dir, epoch))
+        if (epoch + 1) % SNAPSHOT_EPOCHS == 0:
+            live = _greatest_updates(spark, out, upto=epoch)
+            write_once(live, os.path.join(out, "snapshots", f"{SNAPSHOT}={epoch}", f"attempt={new_attempt()}"))
 
     query = (
         latest.writeStream.outputMode("update")
@@ -258,20 +288,25 @@ def stream_latest_prices(spark: SparkSession, source: str, out: str, checkpoint:
     return live_latest_prices(spark, out)
 
 
-def live_latest_prices(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField(
-                "latest",
-                T.StructType([T.StructField("date", T.DateType()), T.StructField("close", schemas.PRICE)]),
-            ),
-        ]
-    )
-    updates = _epochs(spark, os.path.join(out, "updates"), schema)
-    if updates is None:
-        return spark.createDataFrame([], "symbol string, latest_date date, close decimal(12,4)")
-    return updates.groupBy("symbol").agg(F.max("latest").alias("latest")).select(
-        "symbol", F.col("latest.date").alias("latest_date"), F.col("latest.close").alias("close")
-    )
+LATEST_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("latest", T.StructType([T.StructField("date", T.DateType()), T.StructField("close", schemas.PRICE)])),
+    ]
+)
+
 
+def _greatest_updates(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Each symbol's greatest update (of the epochs up to ``upto``), from the last snapshot and the updates after it."""
+    snapshots = {int(epoch): path for epoch, path in complete_attempts(spark, os.path.join(out, "snapshots"), SNAPSHOT).items()}
+    last = max((epoch for epoch in snapshots if upto is None or epoch < upto), default=-1)
+    before = None if upto is None else upto + 1
+    paths = [path for epoch, path in _epoch_paths(spark, os.path.join(out, "updates"), before) if epoch > last]
+    paths += [snapshots[last]] if last >= 0 else []
+    updates = spark.read.schema(LATEST_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LATEST_SCHEMA)
+    return updates.groupBy("symbol").agg(F.max("latest").alias("latest"))
+
+
+def live_latest_prices(spark: SparkSession, out: str) -> DataFrame:
+    """Each symbol's latest bar date and close in what the stream has written under ``out``."""
+    return _greatest_updates(spark, out).select("symbol", F.col("latest.date").alias("latest_date"), F.col("latest.close").alias("close"))

@@ -110,3 +110,24 @@ def test_price_revision_report(spark):
     t = tables(spark, prices=[(1, "2025-01-02", 100), (1, "2025-01-03", 100)])
     got = rows(ingest.ignored_price_revisions(f.price_bars, t.securities, t.daily_prices))
     assert len(got) == 1 and got[0][1] == dt.date(2025, 1, 2) and math.isclose(got[0][4], 0.5)
+
+
+def test_summary_counts_every_row_and_finds_its_misfits(spark):
+    batch = feeds(
+        spark,
+        profiles=[("AAA", "x" * 101, None, NAN), ("AAA", "y", None, 1.0), (None, None, None, None)],
+        bars=[("AAA", dt.datetime(2026, 1, 2), 1.0, 1.0, 1.0, 1.0, 1.0), ("AAA", None, 1e12, 1.0, 1.0, 1.0, 1.0), ("BBB", dt.datetime(2026, 1, 2), 1e12, 1.0, 1.0, 1.0, 1.0)],
+        statements=[("AAA", "income", dt.date(2026, 3, 31), "Basic EPS", 1e9), ("AAA", "balance", None, "Total Assets", 1.0), ("BBB", "income", dt.date(2026, 3, 31), "Basic EPS", 1e9)],
+        earnings=[("AAA", "soon", 1e9, None), ("AAA", "2026-03-31", 1.0, NAN), ("BBB", "2026-03-31", 1e9, None)],
+    )
+    got = {(r.symbol, r.feed): (r.row_count, r.too_long, r.misfit) for r in ingest.summarize_feeds(batch).collect()}
+    assert got == {
+        ("AAA", "profiles"): (2, True, False),
+        (None, "profiles"): (1, False, False),
+        ("AAA", "price_bars"): (2, False, False),  # the bar that does not fit has no date and is never stored
+        ("BBB", "price_bars"): (1, False, True),
+        ("AAA", "statements"): (2, False, False),  # its quarter lacks a balance row and is never stored
+        ("BBB", "statements"): (1, False, True),
+        ("AAA", "earnings"): (2, False, False),
+        ("BBB", "earnings"): (1, False, True),
+    }

@@ -43,3 +43,8 @@ def test_rolling_volatility_uses_one_shuffle(spark, data_dir):
     text = plan(jobs.rolling_volatility(spark, os.path.join(data_dir, "sf0.001")))
     shuffles = [line for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line]
     assert len(shuffles) == 1 and "rangepartitioning(ticker" in shuffles[0]
+
+
+def test_validation_reads_each_bar_once(spark, data_dir):
+    text = plan(jobs.validate_landed_batch(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(scans(text, "price_bars")) == len(scans(text, "statements")) == len(scans(text, "earnings")) == 1

@@ -1,14 +1,17 @@
 """Streaming loaders: split arrival, restart, and agreement with the batch result."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from factorlens.plans import ingest
+from factorlens.sources import schemas
 from factorlens.sources.tables import Feeds, Tables
 from factorlens.streaming import loaders
+from tests.builders import day, feeds
 
 
 def land_in_parts(src: str, feed: str, dest: str, parts: int, reverse: bool = False, prefix: str = "part") -> list[str]:
@@ -86,6 +89,31 @@ def test_latest_price_stream_ignores_late_older_bars(spark, scratch, data_dir):
     assert got == want
 
 
+def test_latest_prices_start_from_the_last_snapshot(spark, scratch, data_dir, monkeypatch):
+    monkeypatch.setattr(loaders, "SNAPSHOT_EPOCHS", 2)
+    folder = os.path.join(data_dir, "sf0.001")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "o")
+    land_in_parts(folder, "price_bars", landing, 5, reverse=True)
+    got = loaders.stream_latest_prices(spark, landing, out, os.path.join(scratch, "c"), files_per_trigger=1)
+    bars = ingest.normalize_price_bars(Feeds.load(spark, folder).price_bars)
+    want = bars.groupBy("symbol").agg(F.max(F.struct("date", "close")).alias("latest")).select("symbol", "latest.*")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    read = {path.split(out)[1].split("/attempt")[0] for path in got.inputFiles()}
+    assert read == {"/snapshots/upto=3", "/updates/epoch=4"}
+
+
+def test_statements_are_read_from_the_buckets_of_a_micro_batch(spark, scratch):
+    rows = [(f"S{n}", "income", day("2025-03-31"), "Basic EPS", float(n)) for n in range(200)]
+    staged = feeds(spark, statements=rows).statements
+    loaders._stage(staged, scratch, 0)
+    loaders._stage(staged.where("symbol = 'S7'"), scratch, 1)
+    bucket = staged.where("symbol = 'S7'").select(loaders._bucket()).first().bucket
+    found = loaders._staged(spark, scratch, schemas.STATEMENTS, 1, [bucket])
+    assert found.where("symbol = 'S7'").count() == 2
+    assert found.select("symbol").distinct().count() < 20
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_earnings_stream_keeps_stored_rows(spark, scratch, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     t = Tables.load(spark, folder)
