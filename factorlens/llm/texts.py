@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 IS_BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from factorlens.llm import cells, hard_negatives, near_duplicates, ngram_join, resampling, shingles, texts
+from factorlens.llm import cells, hard_negatives, near_duplicates, ngram_join, resampling, shingles, texts, toxicity
 from tests.llm.conftest import prose
 from tests.llm.test_documents import shingles as plain_shingles
 
@@ -61,6 +62,17 @@ def test_near_duplicates_of_rows_without_ids(spark, unnamed):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_scoring_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array([prose(i, 2000) for i in range(200)])], ["text"])
+    model = toxicity.ToxicityModel(b"ordinary", b"toxic")
+    tracemalloc.start()
+    for block in texts.text_blocks([batch]):
+        model.score(block.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
 def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
     """Made-up texts, half of each the same licence: twice the texts make about twice the comparisons."""
     monkeypatch.setattr(cells, "CELL_MEMBERS", 50)
