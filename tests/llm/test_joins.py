@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from factorlens.llm import cells, hard_negatives, near_duplicates, ngram_join, resampling, shingles, texts, toxicity
+from factorlens.llm import cells, components, hard_negatives, near_duplicates, ngram_join, resampling, shingles, texts, toxicity
 from tests.llm.conftest import prose
 from tests.llm.test_documents import shingles as plain_shingles
 
@@ -62,6 +62,21 @@ def test_near_duplicates_of_rows_without_ids(spark, unnamed):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("at_once", [1 << 18, 50])
+def test_components_of_long_paths_take_few_writes(spark, monkeypatch, at_once):
+    """A path in mixed order, a hub with the largest id and links that lead to themselves, dealt over many tasks."""
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", at_once)
+    path = np.random.default_rng(1).permutation(1000).tolist()
+    links = [*zip(path, path[1:]), *((5000, i) for i in range(2000, 2300)), (7000, 7000), (8001, 8000), (8001, 8000)]
+    writes, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: writes.append(df) or stored(df))
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(12))
+    want = [(i, 0) for i in range(1000)] + [(i, 2000) for i in (*range(2000, 2300), 5000)] + [(8000, 8000), (8001, 8000)]
+    assert sorted(map(tuple, found.collect())) == want
+    if at_once > len(links):
+        assert len(writes) <= 6
+
+
 def test_scoring_many_texts_takes_little_memory():
     batch = pa.RecordBatch.from_arrays([pa.array([prose(i, 2000) for i in range(200)])], ["text"])
     model = toxicity.ToxicityModel(b"ordinary", b"toxic")
