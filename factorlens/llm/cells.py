@@ -33,6 +33,11 @@ def first_cells(members: DataFrame) -> DataFrame:
     return members.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), F.col("parts"))).alias("cell"), "id")
 
 
+def placed_sets(sets: DataFrame) -> DataFrame:
+    """(cell, id, shingles): each of ``sets`` (id, cells, shingles) in all its first cells, without a join that moves the shingles once more."""
+    return sets.select(F.explode("cells").alias("cell"), "id", "shingles")
+
+
 def members_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``members`` of nodes that ``groups`` (id, component) leaves apart, with the node's largest group and the number outside it.
 
@@ -65,7 +70,10 @@ def cells_apart(apart: DataFrame) -> DataFrame:
 
 
 def link_cells(cells: DataFrame, sets: DataFrame, linker: Linker) -> DataFrame:
-    """Links (a, b) that ``linker`` finds within each cell of ``cells`` (cell, id), with ``sets`` (id, shingles)."""
+    """Links (a, b) that ``linker`` finds within each cell of ``cells`` (cell, id), with ``sets`` (id, shingles).
+
+    ``cells`` may have the shingles already, as ``placed_sets`` gives them.
+    """
 
     def links(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(waiting)
@@ -94,4 +102,5 @@ def link_cells(cells: DataFrame, sets: DataFrame, linker: Linker) -> DataFrame:
         if waiting:
             yield links(waiting)
 
-    return stored(cells.join(sets, "id").select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long"))
+    placed = cells if "shingles" in cells.columns else cells.join(sets, "id")
+    return stored(placed.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long"))

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlens.llm import cells
-from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of
+from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of, placed_sets
 from factorlens.llm.components import connected_components
 from factorlens.llm.shingles import SET_KEYS, SHINGLE_WORDS, Shingles, least_shingles, named_groups, whole_sets
-from factorlens.llm.tables import stored
+from factorlens.llm.tables import sifted, stored
 from factorlens.llm.texts import STEP, mixed, text_blocks
 
 SIMILAR_PERCENT = 80
@@ -89,13 +89,14 @@ def linked_groups(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percen
 
 
 def tree_nodes(reached: DataFrame) -> DataFrame:
-    """(node, id, parts) of the nodes in ``reached`` (node, id, n_shingles) with two members or more, one for each combination of members."""
-    reached, mark = stored(reached), F.xxhash64("id")
-    nodes = reached.groupBy("node").agg(
-        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(mark).alias("mark1"), F.sum(F.pmod(mark, F.lit(1 << 40))).alias("mark2")
-    )
-    once = nodes.where("n > 1").groupBy("n", "shingles", "mark1", "mark2").agg(F.min("node").alias("node"))
-    return stored(reached.join(stored(once.select("node", parts_of("n", "shingles").alias("parts"))), "node").select("node", "id", "parts"))
+    """(node, id, parts) of the nodes in ``reached`` (node, id, n_shingles) with two members or more, one for each combination of members.
+
+    Most nodes have one member only, whose rows a filter leaves out before the join.
+    """
+    nodes = reached.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("id").alias("lead"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    once = nodes.where("n > 1").groupBy("n", "shingles", "lead", "mark").agg(F.min("node").alias("node"))
+    once = stored(once.select("node", parts_of("n", "shingles").alias("parts")))
+    return stored(sifted(reached, F.col("node"), once, F.col("node")).join(once, "node").select("node", "id", "parts"))
 
 
 def branch(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -121,14 +122,14 @@ def branch(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_groups(members: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(id, component) of the sets that are linked to others within the nodes ``members`` (node, id, parts).
+    """(id, component) of the ``sets`` (id, cells, shingles) that are linked to others within the nodes ``members`` (node, id, parts).
 
     Large nodes are compared in parts first, which joins a group of near copies. The few members that
     this leaves apart then meet every part. Where they are many, as among texts that share
     a passage, the node branches on; what is large even at the last level is compared part against part.
     """
     linker = partial(linked_groups, percent=percent)
-    links, large = link_cells(first_cells(members), sets, linker), members.where("parts > 1")
+    links, large = link_cells(placed_sets(sets), sets, linker), members.where("parts > 1")
     if large.isEmpty():
         return connected_components(links)
     apart = members_apart(large, connected_components(links))
@@ -137,7 +138,7 @@ def similar_groups(members: DataFrame, sets: DataFrame, percent: int = SIMILAR_P
     for _ in range(FURTHER_LEVELS):
         if large.isEmpty():
             return connected_components(links)
-        members = tree_nodes(branch(large.select("node", "id"), sets))
+        members = tree_nodes(stored(branch(large.select("node", "id"), sets)))
         links, large = links.unionByName(link_cells(first_cells(members), sets, linker)), members.where("parts > 1")
     apart = members_apart(large, connected_components(links))
     return connected_components(links.unionByName(link_cells(cells_apart(apart), sets, linker)))
@@ -157,7 +158,8 @@ def near_duplicate_groups(documents: DataFrame, recall: float = RECALL, depth: i
     filled = sketched.where("n_shingles > 0")
     sets = stored(filled.groupBy(*SET_KEYS).agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.first("nodes").alias("nodes")))
     members = tree_nodes(sets.select("id", "n_shingles", F.explode("nodes").alias("node")))
-    wanted = sets.join(members.select("id").distinct(), "id").select("id", "doc_id", *SET_KEYS)
+    placed = first_cells(members).groupBy("id").agg(F.collect_list("cell").alias("cells"))
+    wanted = sets.join(placed, "id").select("id", "doc_id", "cells", *SET_KEYS)
     groups = similar_groups(members, whole_sets(documents, stored(wanted), words))
     return named_groups(sketched, sets, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

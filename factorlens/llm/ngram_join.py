@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlens.llm import cells
-from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of
+from factorlens.llm.cells import cells_apart, first_cells, link_cells, members_apart, parts_of, placed_sets
 from factorlens.llm.components import connected_components
 from factorlens.llm.shingles import SET_KEYS, Shingles, named_groups, whole_sets
 from factorlens.llm.tables import sifted, stored
@@ -204,9 +204,10 @@ def link_similar(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
     sets = stored(sets)
     members = sharing_sets(sets)
     cut = stored(clusters(members).select("node", "id", "parts"))
-    wanted = sets.join(cut.select("id"), "id").select("id", "doc_id", *SET_KEYS)
+    placed = first_cells(cut).select("id", F.array("cell").alias("cells"))
+    wanted = sets.join(placed, "id").select("id", "doc_id", "cells", *SET_KEYS)
     whole, linker = whole_sets(documents, stored(wanted), words), partial(linked_documents, percent=percent)
-    links = link_cells(first_cells(cut), whole, linker)
+    links = link_cells(placed_sets(whole), whole, linker)
     groups, large = connected_components(links), cut.where("parts > 1")
     if not large.isEmpty():
         apart, few = members_apart(large, groups), F.col("strangers") <= FEW_CELLS * cells.CELL_MEMBERS

@@ -93,7 +93,7 @@ class Shingles:
 
 
 def whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of the sets in ``wanted`` (id, doc_id and the set's keys), from the ``documents`` that hold them.
+    """(id, cells, shingles) of the sets in ``wanted`` (id, doc_id, cells and the set's keys), from the ``documents`` that hold them.
 
     A set is told by its keys and not by its document, whose id may be NULL or shared.
     """
@@ -109,7 +109,7 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
         return F.coalesce(F.col(column).cast("long"), F.lit(-1))
 
     found = sifted(documents.select("doc_id", "text"), known(), wanted, known()).select("text").mapInArrow(run, "n_shingles long, key1 long, key2 long, shingles array<long>")
-    return stored(found.join(wanted.select("id", *SET_KEYS), SET_KEYS).dropDuplicates(SET_KEYS).select("id", "shingles"))
+    return stored(found.join(wanted.select("id", "cells", *SET_KEYS), SET_KEYS).dropDuplicates(SET_KEYS).select("id", "cells", "shingles"))
 
 
 def named_groups(rows: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:

@@ -77,6 +77,15 @@ def test_components_of_long_paths_take_few_writes(spark, monkeypatch, at_once):
         assert len(writes) <= 6
 
 
+def test_sets_move_to_their_first_cells_at_once(spark, unnamed, monkeypatch):
+    """Joining the cells to the written sets would shuffle all shingles once more."""
+    for module, group in ((near_duplicates, near_duplicates.near_duplicate_groups), (ngram_join, ngram_join.link_similar)):
+        given, link_cells = [], module.link_cells
+        monkeypatch.setattr(module, "link_cells", lambda rows, sets, linker, given=given, link=link_cells: given.append(rows.columns) or link(rows, sets, linker))
+        group(unnamed)
+        assert "shingles" in given[0]
+
+
 def test_scoring_many_texts_takes_little_memory():
     batch = pa.RecordBatch.from_arrays([pa.array([prose(i, 2000) for i in range(200)])], ["text"])
     model = toxicity.ToxicityModel(b"ordinary", b"toxic")
